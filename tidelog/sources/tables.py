@@ -38,3 +38,25 @@ def load_records(spark: SparkSession, base_dir: str, *names: str) -> DataFrame:
     for f in frames[1:]:
         df = df.unionByName(f)
     return records(df)
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                mode: str = "overwrite") -> None:
+    """Write a DataFrame as a Parquet table (optionally partitioned)."""
+    w = df.write.mode(mode)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+
+
+def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a table and return it read back; this also cuts the lineage."""
+    write_table(df, path, partition_by)
+    return df.sparkSession.read.parquet(path)
+
+
+def union_all(*frames: DataFrame) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
