@@ -36,7 +36,8 @@ def hot_keys_approx(records: DataFrame, min_share: float = 0.01, max_items: int
     k = int(2 / min_share)
     agg = records.groupBy("topic").agg(
         F.count(F.lit(1)).alias("_all"),
-        F.approx_top_k(F.when(F.col("key").isNotNull(), F.hex("key")), F.lit(k), F.lit(max_items)).alias("_top"))
+        F.call_function("approx_top_k", F.when(F.col("key").isNotNull(), F.hex("key")), F.lit(k),
+                        F.lit(max_items)).alias("_top"))
     ex = agg.select("topic", "_all", F.explode("_top").alias("t"))
     return ex.where(F.col("t.item").isNotNull() & (F.col("t.count") >= F.col("_all") * (0.75 * min_share))) \
         .select("topic", F.unhex("t.item").alias("key"), F.col("t.count").cast("long").alias("records"))

@@ -38,7 +38,10 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """(Re)write one micro-batch's folder; replays overwrite the same rows."""
+    """(Re)write one micro-batch's folder; replays overwrite the same rows.
+    Empty batches write nothing, so every batch folder has the same layout."""
+    if df.isEmpty():
+        return
     target = os.path.join(path, f"{BATCH_COL}={batch_id}")
     w = df.write.mode("overwrite")
     if partition_by:
@@ -96,7 +99,6 @@ def stock_levels_stream(spark: SparkSession, source: str, stock: DataFrame, chec
     stream = subscribe_archive_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     seen_path, updates_path = os.path.join(out, "seen"), os.path.join(out, "updates")
     totals = SnapshotTable(spark, os.path.join(out, "totals"))
-    opening = stock.select("product_id", F.col("quantity").alias("opening"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         recs = new_records(batch, seen_path, batch_id).persist()
@@ -106,8 +108,8 @@ def stock_levels_stream(spark: SparkSession, source: str, stock: DataFrame, chec
         merged = cur.unionByName(delta).groupBy("product_id").agg(F.sum("ordered").cast("long").alias("ordered"))
         totals.replace(merged)
         changed = totals.read().join(delta.select("product_id"), "product_id", "left_semi")
-        write_batch(orders.stock_levels(changed, opening).join(delta.select("product_id"), "product_id",
-                                                               "left_semi"), updates_path, batch_id)
+        levels = orders.stock_levels(changed, stock)
+        write_batch(levels.join(delta.select("product_id"), "product_id", "left_semi"), updates_path, batch_id)
         recs.unpersist()
 
     run(stream.writeStream.foreachBatch(handle), checkpoint, "stock_levels_stream")
