@@ -29,7 +29,15 @@ def murmur2(key: Column) -> Column:
     Every intermediate is kept as an unsigned 32-bit value inside a 64-bit
     long, so ANSI overflow checks never fire.
     """
-    b = byte_array(key)
+    return F.when(key.isNotNull(), _let(byte_array(key), _murmur2_of_bytes))
+
+
+def _let(value: Column, fn) -> Column:
+    """Bind an expression once for use several times inside `fn`."""
+    return F.element_at(F.transform(F.array(value), fn), 1)
+
+
+def _murmur2_of_bytes(b: Column) -> Column:
     n = F.size(b)
     n4 = (n / 4).cast("int")
     h0 = F.lit(_SEED).bitwiseXOR(n.cast("long"))
@@ -54,11 +62,10 @@ def murmur2(key: Column) -> Column:
     t2 = F.when(rem >= 3, F.shiftleft(b[tail_at + 2].cast("long"), 16)).otherwise(F.lit(0))
     t1 = F.when(rem >= 2, F.shiftleft(b[tail_at + 1].cast("long"), 8)).otherwise(F.lit(0))
     t0 = F.when(rem >= 1, b[tail_at].cast("long")).otherwise(F.lit(0))
-    h = F.when(rem > 0, _mul32(body.bitwiseXOR(t2).bitwiseXOR(t1).bitwiseXOR(t0))).otherwise(body)
-    h = h.bitwiseXOR(F.shiftright(h, 13))
-    h = _mul32(h)
-    h = h.bitwiseXOR(F.shiftright(h, 15))
-    return F.when(key.isNotNull(), h)
+    mixed = _let(body, lambda h: F.when(rem > 0, _mul32(h.bitwiseXOR(t2).bitwiseXOR(t1).bitwiseXOR(t0)))
+                 .otherwise(h))
+    return _let(_let(mixed, lambda h: _mul32(h.bitwiseXOR(F.shiftright(h, 13)))),
+                lambda h: h.bitwiseXOR(F.shiftright(h, 15)))
 
 
 def murmur2_partition(key: Column, partitions: Column | int) -> Column:

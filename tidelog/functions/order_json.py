@@ -130,8 +130,20 @@ def parse_order_columns(df: DataFrame, text: Column, case_insensitive: bool = Tr
             .withColumn("items", F.when(ok, F.coalesce(
                 items, F.array().cast("array<struct<product_id:string,quantity:bigint,price:double>>"))))
             .withColumn("total_price", F.when(ok, _as_double(F.col(f"{p}_tot")))))
-    return df.drop(f"{p}_arr", f"{p}_isjson", f"{p}_obj", f"{p}_oid", f"{p}_uid", f"{p}_items_v",
-                   f"{p}_tot", f"{p}_items_a", f"{p}_items_m", f"{p}_items_f")
+    df = df.drop(f"{p}_arr", f"{p}_isjson", f"{p}_obj", f"{p}_oid", f"{p}_uid", f"{p}_items_v",
+                 f"{p}_tot", f"{p}_items_a", f"{p}_items_m", f"{p}_items_f")
+    return evaluate_once(df, [*ORDER_FIELDS, f"{p}_status"])
+
+
+def evaluate_once(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Pass `cols` through a generator so they are computed once per row.
+
+    Later filters on these columns cannot be pushed below a generator, so
+    the optimizer never copies the expressions that define them into a
+    filter condition (which would evaluate a decoder several times).
+    """
+    keep = [c for c in df.columns if c not in cols]
+    return df.select(*keep, F.inline(F.array(F.struct(*[F.col(c) for c in cols]))))
 
 
 def decode_order_values(df: DataFrame, value_col: str = "value", case_insensitive: bool = True) -> DataFrame:

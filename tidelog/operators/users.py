@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ..functions.order_json import _SENTINEL
+from ..functions.order_json import _SENTINEL, evaluate_once
 from ..functions.registry import (WriterSchema, decode_frames, decode_with_schema, encode_user_body, frame,
                                   frame_body, frame_schema_id)
 from ..schemas import RECORD_ID, USER_AVRO_FIELDS, USER_FIELDS
@@ -100,10 +100,11 @@ def user_json_decode_strict(docs: DataFrame) -> DataFrame:
     def s(k):
         return F.when(ok, F.coalesce(F.try_variant_get(val(k), "$", "string"), F.lit("")))
 
-    return df.select("doc_id", s("name").alias("name"),
-                     F.when(ok, F.coalesce(F.try_variant_get(val("favorite_number"), "$", "bigint"),
-                                           F.lit(0).cast("long"))).alias("favorite_number"),
-                     s("favorite_color").alias("favorite_color"), "error")
+    out = df.select("doc_id", s("name").alias("name"),
+                    F.when(ok, F.coalesce(F.try_variant_get(val("favorite_number"), "$", "bigint"),
+                                          F.lit(0).cast("long"))).alias("favorite_number"),
+                    s("favorite_color").alias("favorite_color"), "error")
+    return evaluate_once(out, [*USER_FIELDS, "error"])
 
 
 def avro_decode(records: DataFrame, schema_id: int = 1) -> DataFrame:

@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..schemas import RECORD_ID
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -23,12 +22,15 @@ def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def records(archive: DataFrame) -> DataFrame:
     """One row per record of a topic archive.
 
-    An archive may hold a record several times as exact copies; (topic,
-    partition, offset) names a record, so duplicates collapse on that key.
-    This is a hash shuffle on a high-cardinality key with map-side partial
-    dedupe, so it stays balanced even when one partition is hot.
+    An archive may hold a record several times as exact copies: rows equal
+    in (topic, partition, offset) are equal in every column. So a distinct
+    over all columns collapses them with a hash aggregate (map-side partial
+    dedupe, then a shuffle on the whole row's hash, balanced even when one
+    partition or key is hot). Deduplicating on the three key columns alone
+    would need first() buffers for binary and array columns, which forces a
+    sort-based aggregate.
     """
-    return archive.dropDuplicates(RECORD_ID)
+    return archive.distinct()
 
 
 def load_records(spark: SparkSession, base_dir: str, *names: str) -> DataFrame:
