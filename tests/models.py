@@ -167,3 +167,85 @@ def murmur2(data: bytes) -> int:
 
 def murmur2_partition(key: bytes, n: int) -> int:
     return (murmur2(key) & 0x7FFFFFFF) % n
+
+
+def _varint(buf, pos, limit):
+    shift, acc = 0, 0
+    for i in range(limit):
+        if pos >= len(buf):
+            return None, pos
+        b = buf[pos]
+        pos += 1
+        acc |= (b & 0x7F) << shift
+        shift += 7
+        if b < 0x80:
+            return (acc >> 1) ^ -(acc & 1), pos
+    return None, pos
+
+
+def avro_fields(body: bytes, fields):
+    """Values of a flat Avro record body, or None when the body is bad."""
+    pos, out = 0, {}
+    for name, typ in fields:
+        if typ in ("long", "int"):
+            v, pos = _varint(body, pos, 10 if typ == "long" else 5)
+            if v is None:
+                return None
+            out[name] = v
+        elif typ == "string":
+            n, pos = _varint(body, pos, 10)
+            if n is None or n < 0 or pos + n > len(body):
+                return None
+            try:
+                out[name] = body[pos:pos + n].decode("utf-8")
+            except UnicodeDecodeError:
+                return None
+            pos += n
+        elif typ == "double":
+            if pos + 8 > len(body):
+                return None
+            pos += 8
+        else:
+            return None
+    return out if pos == len(body) else None
+
+
+READER = [("name", "string"), ("favorite_number", "long"), ("favorite_color", "string")]
+
+
+def decode_frame(value: bytes, writers: dict):
+    """(schema_id, (name, number, color) or None, reason) of a framed value."""
+    if len(value) < 5:
+        return None, None, "short frame"
+    if value[0] != 0:
+        return None, None, "bad magic byte"
+    sid = int.from_bytes(value[1:5], "big")
+    if sid not in writers:
+        return sid, None, "unknown schema id"
+    fields = [(f["name"], f["type"]) for f in json.loads(writers[sid])["fields"]]
+    vals = avro_fields(value[5:], fields)
+    if vals is None:
+        return sid, None, "bad body"
+    types = dict(fields)
+    for n, t in READER:
+        if n not in types or not (types[n] == t or (t == "long" and types[n] == "int")):
+            return sid, None, "incompatible schema"
+    return sid, tuple(vals[n] for n, _ in READER), None
+
+
+def header_map(headers):
+    if not headers:
+        return None
+    out = {}
+    for h in headers:
+        if h["key"] is None:
+            continue
+        out.pop(h["key"], None)
+        out[h["key"]] = None if h["value"] is None else h["value"].decode("utf-8", errors="replace")
+    return out
+
+
+def header_text(headers):
+    parts = [f'{h["key"] or ""}="{"" if h["value"] is None else h["value"].decode("utf-8", errors="replace")}"'
+             for h in (headers or [])]
+    return "[" + " ".join(parts) + "]"
