@@ -14,19 +14,19 @@ from ..sources.tables import load, load_records, records, union_all, write_and_r
 AS_OF = "2025-03-31T00:00:00Z"
 
 
-def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def _orders(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     apply_defaults(spark)
-    return load_records(spark, data_dir, "order_log")
+    return load_records(spark, data_dir, "order_log", columns=columns)
 
 
-def _users(spark: SparkSession, data_dir: str) -> DataFrame:
+def _users(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     apply_defaults(spark)
-    return load_records(spark, data_dir, "user_log")
+    return load_records(spark, data_dir, "user_log", columns=columns)
 
 
-def _both(spark: SparkSession, data_dir: str) -> DataFrame:
+def _both(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     apply_defaults(spark)
-    return load_records(spark, data_dir, "order_log", "user_log")
+    return load_records(spark, data_dir, "order_log", "user_log", columns=columns)
 
 
 def _configs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def log_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renumber order records from 2025-03-20 on as a batch appended after
     the earlier records."""
-    recs = _orders(spark, data_dir)
+    recs = _orders(spark, data_dir, ["timestamp"])
     cut = F.timestamp_micros(F.lit(log_ops.to_micros("2025-03-20T00:00:00Z")))
     return log_ops.sequence_append(recs.where(F.col("timestamp") < cut), recs.where(F.col("timestamp") >= cut))
 
@@ -104,15 +104,15 @@ def replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_from_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_ops.replay_from_time(_orders(spark, data_dir), "orders", "2025-03-20T00:00:00Z")
+    return log_ops.replay_from_time(_orders(spark, data_dir, ["timestamp", "value"]), "orders", "2025-03-20T00:00:00Z")
 
 
 def offset_gap_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_ops.offset_gap_report(_both(spark, data_dir))
+    return log_ops.offset_gap_report(_both(spark, data_dir, ["offset"]))
 
 
 def late_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_ops.late_records(_orders(spark, data_dir))
+    return log_ops.late_records(_orders(spark, data_dir, ["timestamp"]))
 
 
 def topic_partition_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,11 +120,11 @@ def topic_partition_summary_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def partition_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_ops.partition_balance(_orders(spark, data_dir), _configs(spark, data_dir))
+    return log_ops.partition_balance(_orders(spark, data_dir, ["offset"]), _configs(spark, data_dir))
 
 
 def hot_keys_top_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_ops.hot_keys_top(_orders(spark, data_dir), 20)
+    return log_ops.hot_keys_top(_orders(spark, data_dir, ["key"]), 20)
 
 
 def header_key_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def topic_throughput_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_keys_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.distinct_keys_approx(_both(spark, data_dir))
+    return sketches.distinct_keys_approx(_both(spark, data_dir, ["key"]))
 
 
 def message_size_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def message_size_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_keys_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.hot_keys_approx(_orders(spark, data_dir))
+    return sketches.hot_keys_approx(_orders(spark, data_dir, ["key"]))
 
 
 def message_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,19 +184,19 @@ def topic_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_by_key_crc32_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return partitioning.partition_by_key_crc32(_orders(spark, data_dir), _configs(spark, data_dir))
+    return partitioning.partition_by_key_crc32(_orders(spark, data_dir, ["key"]), _configs(spark, data_dir))
 
 
 def partition_by_key_murmur2_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return partitioning.partition_by_key_murmur2(_orders(spark, data_dir), _configs(spark, data_dir))
+    return partitioning.partition_by_key_murmur2(_orders(spark, data_dir, ["key"]), _configs(spark, data_dir))
 
 
 def partition_keyless_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return partitioning.partition_keyless(_orders(spark, data_dir), 6)
+    return partitioning.partition_keyless(_orders(spark, data_dir, ["key", "timestamp"]), 6)
 
 
 def partition_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return partitioning.partition_audit(_both(spark, data_dir), _configs(spark, data_dir))
+    return partitioning.partition_audit(_both(spark, data_dir, ["key"]), _configs(spark, data_dir))
 
 
 def compacted_table_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:

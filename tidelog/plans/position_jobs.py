@@ -20,7 +20,7 @@ def commit_positions_job(spark: SparkSession, data_dir: str, group_id: str = "bi
     2025-03-15; written to a positions table and returned."""
     apply_defaults(spark)
     names = ["orders", "orders-backfill"]
-    recs = load_records(spark, data_dir, "order_log").where(F.col("topic").isin(*names))
+    recs = load_records(spark, data_dir, "order_log", columns=["timestamp"]).where(F.col("topic").isin(*names))
     consumed = recs.where(F.col("timestamp") < F.timestamp_micros(F.lit(log_ops.to_micros("2025-03-15T00:00:00Z"))))
     parts = log_ops.topic_partitions(load(spark, data_dir, "topic_configs").where(F.col("topic").isin(*names)))
     out = positions.commit_positions(consumed, parts, group_id)
@@ -33,26 +33,26 @@ def current_positions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumer_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
     commits = _commits(spark, data_dir)
-    recs = load_records(spark, data_dir, "order_log", "user_log")
+    recs = load_records(spark, data_dir, "order_log", "user_log", columns=["timestamp"])
     return positions.consumer_lag(recs, commits, load(spark, data_dir, "topic_configs"))
 
 
 def consumer_time_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
     commits = _commits(spark, data_dir)
-    recs = load_records(spark, data_dir, "order_log", "user_log")
+    recs = load_records(spark, data_dir, "order_log", "user_log", columns=["timestamp"])
     return positions.consumer_time_lag(recs, commits, "2025-03-31T00:00:00Z")
 
 
 def resume_from_positions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     commits = _commits(spark, data_dir)
-    return positions.resume_from_positions(load_records(spark, data_dir, "order_log"), commits)
+    return positions.resume_from_positions(load_records(spark, data_dir, "order_log", columns=["offset"]), commits)
 
 
 def positions_reset_to_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """New positions for group 'billing' re-reading 'orders' from 2025-03-10,
     written as commits and returned."""
     apply_defaults(spark)
-    recs = load_records(spark, data_dir, "order_log")
+    recs = load_records(spark, data_dir, "order_log", columns=["timestamp"])
     out = positions.positions_reset_to_time(recs, load(spark, data_dir, "topic_configs"), "billing", "orders",
                                             "2025-03-10T00:00:00Z")
     return write_and_read(out, new_work_dir(spark, "reset-commits"))

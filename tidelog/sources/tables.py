@@ -19,7 +19,7 @@ def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def records(archive: DataFrame) -> DataFrame:
+def records(archive: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per record of a topic archive.
 
     An archive may hold a record several times as exact copies: rows equal
@@ -29,17 +29,26 @@ def records(archive: DataFrame) -> DataFrame:
     partition or key is hot). Deduplicating on the three key columns alone
     would need first() buffers for binary and array columns, which forces a
     sort-based aggregate.
+
+    `columns` limits the result to the record id and those columns before
+    the distinct (copies are equal in every column, so this still gives one
+    row per record) and lets the Parquet scan skip the rest, such as values
+    and headers.
     """
+    if columns:
+        keep = list(dict.fromkeys(["topic", "partition", "offset", *columns]))
+        archive = archive.select(*keep)
     return archive.distinct()
 
 
-def load_records(spark: SparkSession, base_dir: str, *names: str) -> DataFrame:
-    """Records of one or more topic archives, unioned by column name."""
+def load_records(spark: SparkSession, base_dir: str, *names: str, columns: list[str] | None = None) -> DataFrame:
+    """Records of one or more topic archives, unioned by column name
+    (optionally only the record id and `columns`)."""
     frames = [load(spark, base_dir, n) for n in names]
     df = frames[0]
     for f in frames[1:]:
         df = df.unionByName(f)
-    return records(df)
+    return records(df, columns)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
