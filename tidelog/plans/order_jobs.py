@@ -14,13 +14,14 @@ from ..sources import jsonl, topics
 from ..sources.tables import load, load_records, write_and_read, write_table
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+def _records(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     apply_defaults(spark)
-    return load_records(spark, data_dir, "order_log")
+    return load_records(spark, data_dir, "order_log", columns=columns)
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.decoded_orders(_records(spark, data_dir))
+    """Decodable order records with their timestamp (values and time only are read)."""
+    return orders.decoded_orders(_records(spark, data_dir, ["timestamp", "value"]))
 
 
 def assembled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def order_assemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_json_decode_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every order message; rejected records also go to a quarantine
     table. Returns one row per record with a value."""
-    dec = orders.order_json_decode(_records(spark, data_dir))
+    dec = orders.order_json_decode(_records(spark, data_dir, ["value"]))
     out = new_work_dir(spark, "order-decode")
     dec = write_and_read(dec, f"{out}/decoded")
     write_table(dec.where("rejected").select(*RECORD_ID), f"{out}/quarantine")
@@ -60,7 +61,7 @@ def order_dedupe_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_order_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write undecodable order messages (raw bytes and reason) to a table."""
-    rej = orders.order_rejects(_records(spark, data_dir))
+    rej = orders.order_rejects(_records(spark, data_dir, ["value"]))
     return write_and_read(rej, new_work_dir(spark, "order-quarantine"))
 
 
@@ -164,7 +165,7 @@ def order_topic_consume_job(spark: SparkSession, data_dir: str, group_id: str =
     the next positions."""
     from ..functions.order_json import decode_order_values
     names = ["orders", "orders-backfill"]
-    recs = _records(spark, data_dir).where(F.col("topic").isin(*names))
+    recs = _records(spark, data_dir, ["value"]).where(F.col("topic").isin(*names))
     commits = load(spark, data_dir, "consumer_commits").where(F.col("group_id") == group_id)
     pos = positions.current_positions(commits).select("topic", "partition", "next_offset")
     todo = recs.join(pos, ["topic", "partition"], "left").where(
