@@ -92,12 +92,16 @@ def order_dedupe(decoded: DataFrame) -> DataFrame:
 
 def counted_orders(decoded: DataFrame) -> DataFrame:
     """Undo redelivery: one record per non-empty order_id (lowest topic,
-    partition, offset); orders with an empty id are each counted."""
+    partition, offset); orders with an empty id are each counted.
+
+    One aggregate: an empty id groups by its own record id, so the decoded
+    input is read once.
+    """
     cols = [c for c in decoded.columns if c != "order_id"]
-    firsts = decoded.where(F.col("order_id") != "").groupBy("order_id").agg(
-        F.min_by(F.struct(*cols), F.struct(*RECORD_ID)).alias("r")).select("order_id", "r.*")
-    empties = decoded.where(F.col("order_id") == "")
-    return firsts.unionByName(empties.select("order_id", *cols))
+    empty = F.col("order_id") == ""
+    group = [F.col("order_id")] + [F.when(empty, F.col(c)).alias(f"_g_{c}") for c in RECORD_ID]
+    firsts = decoded.groupBy(*group).agg(F.min_by(F.struct(*cols), F.struct(*RECORD_ID)).alias("r"))
+    return firsts.select("order_id", "r.*")
 
 
 def order_items(decoded: DataFrame) -> DataFrame:
