@@ -176,3 +176,17 @@ def test_file_log_produce_and_append_read_back(spark, sf001, model):
     produced = order_jobs.order_file_produce_job(spark, sf001)
     assert sorted(map(norm, produced.collect()), key=repr) == \
         sorted(map(norm, order_jobs.order_assemble_job(spark, sf001).collect()), key=repr)
+
+
+def test_revenue_by_day(spark, sf001, model):
+    _, decoded, _ = model
+    want = {}
+    for rid, order, ts in _counted(decoded):
+        d = want.setdefault(ts.date(), [0, 0, 0.0])
+        d[0] += 1
+        d[1] += sum(q for _, q, _ in order[2])
+        d[2] += _total(order[2])
+    got = {r.day: r for r in order_jobs.revenue_by_day_job(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for day, (n, u, rev) in want.items():
+        assert (got[day].orders, got[day].units) == (n, u) and _close(got[day].revenue, rev)

@@ -37,6 +37,7 @@ CASES = {
     "commit_positions": (position_jobs.commit_positions_job, position_sql.COMMITTED_AFTER_READ_SQL),
     "positions_reset_to_time": (position_jobs.positions_reset_to_time_job, position_sql.RESET_TO_TIME_SQL),
     "order_assemble": (order_jobs.order_assemble_job, order_sql.ASSEMBLED_ORDERS_SQL),
+    "group_lag_overview": (position_jobs.group_lag_overview_job, position_sql.GROUP_LAG_OVERVIEW_SQL),
 }
 
 

@@ -170,3 +170,14 @@ def order_fanout(decoded: DataFrame, routes=FANOUT_ROUTES) -> DataFrame:
         F.col("offset").alias("source_offset"), "order_id", F.explode(r).alias("route"))
     return ex.select("source_topic", "source_partition", "source_offset", F.col("route.topic").alias("topic"),
                      F.col("route.event").alias("event"), F.encode("order_id", "UTF-8").alias("key"))
+
+
+def revenue_by_day(decoded: DataFrame) -> DataFrame:
+    """Per UTC day of record time: orders (once per order id), item units and
+    revenue (sum of price * quantity)."""
+    c = counted_orders(decoded)
+    day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("int"))
+    units = F.aggregate(F.col("items"), F.lit(0).cast("long"), lambda a, x: a + x["quantity"])
+    return c.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(units).cast("long").alias("units"),
+        F.sum(items_total(F.col("items"))).alias("revenue"))

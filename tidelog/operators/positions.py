@@ -124,3 +124,15 @@ def merge_positions(existing: DataFrame, batch: DataFrame) -> DataFrame:
     same batch again gives the same table."""
     cols = [*POSITION_KEY, "next_offset", "committed_at"]
     return current_positions(existing.select(*cols).unionByName(batch.select(*cols)))
+
+
+def group_lag_overview(lag: DataFrame) -> DataFrame:
+    """Per group and topic, from consumer_lag rows: partitions, partitions
+    without a position, total lag and the partition with the largest lag
+    (smallest partition number on ties)."""
+    return lag.groupBy("group_id", "topic").agg(
+        F.count(F.lit(1)).alias("partitions"),
+        F.sum(F.when(F.col("next_offset").isNull(), 1).otherwise(0)).cast("long").alias("unset"),
+        F.sum("lag").cast("long").alias("total_lag"),
+        F.max_by("partition", F.struct(F.col("lag"), -F.col("partition"))).alias("worst_partition"),
+        F.max("lag").alias("worst_lag"))

@@ -203,3 +203,8 @@ def jsonl_to_topic_bridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
                           envelopes.headers_literal([("source", "file-log")]).alias("headers"))
     written = write_and_read(out, new_work_dir(spark, "bridge"))
     return written.select("source_file", "source_line", "key", "value", "topic", "partition", "offset")
+
+
+def revenue_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily orders, units and revenue from the order messages."""
+    return orders.revenue_by_day(_decoded(spark, data_dir))

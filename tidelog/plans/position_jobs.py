@@ -70,3 +70,8 @@ def positions_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         t.replace(positions.merge_positions(t.read(), batch))
     return t.read()
+
+
+def group_lag_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag per consumer group and topic, with the most lagging partition."""
+    return positions.group_lag_overview(consumer_lag_job(spark, data_dir))

@@ -64,3 +64,10 @@ s AS (SELECT topic, "partition", min("offset") FILTER (WHERE "timestamp" >= TIME
 SELECT 'billing' AS group_id, p.topic, p."partition", coalesce(s.start, s."end") AS next_offset
 FROM p LEFT JOIN s USING (topic, "partition")
 """
+
+GROUP_LAG_OVERVIEW_SQL = f"""
+WITH lag AS ({CONSUMER_LAG_SQL})
+SELECT group_id, topic, count(*) AS partitions, count(*) FILTER (WHERE next_offset IS NULL) AS unset,
+       sum(lag) AS total_lag, arg_max("partition", (lag, -"partition")) AS worst_partition, max(lag) AS worst_lag
+FROM lag GROUP BY ALL
+"""
