@@ -20,19 +20,15 @@ from ..operators import log_ops, orders, users
 from ..schemas import ENVELOPE_COLUMNS, ORDER_FIELDS, RECORD_ID, USER_FIELDS
 from ..session import apply_defaults
 from ..sources.jsonl import decode_lines, stream_file_lines
-from ..sources.snapshots import SnapshotTable
+from ..sources.snapshots import SnapshotTable, list_dirs
 from ..sources.topics import subscribe_archive_stream
 
 BATCH_COL = "batch_id"
 
 
-def _exists(path: str) -> bool:
-    return os.path.isdir(path) and any(n.startswith(f"{BATCH_COL}=") for n in os.listdir(path))
-
-
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     """All batches written so far to a batch-folder table, or None."""
-    if not _exists(path):
+    if not any(n.startswith(f"{BATCH_COL}=") for n in list_dirs(spark, path)):
         return None
     return spark.read.parquet(path)
 
@@ -42,7 +38,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     Empty batches write nothing, so every batch folder has the same layout."""
     if df.isEmpty():
         return
-    target = os.path.join(path, f"{BATCH_COL}={batch_id}")
+    target = f"{path.rstrip('/')}/{BATCH_COL}={batch_id}"
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
