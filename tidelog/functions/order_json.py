@@ -44,15 +44,6 @@ def _integer_ok(v: Column) -> Column:
     return _is_null(v) | (_vtype(v) == "BIGINT")
 
 
-def _field(obj: Column, name: str, case_insensitive: bool) -> Column:
-    """Variant value of a key of a map<string,variant> object."""
-    exact = F.try_element_at(obj, F.lit(name))
-    if not case_insensitive:
-        return exact
-    folded = F.filter(F.map_entries(obj), lambda e: F.lower(e["key"]) == F.lit(name))
-    return F.coalesce(exact, F.try_element_at(folded, F.lit(-1))["value"])
-
-
 def _as_string(v: Column) -> Column:
     return F.coalesce(F.try_variant_get(v, "$", "string"), F.lit(""))
 
@@ -66,73 +57,94 @@ def _as_long(v: Column) -> Column:
     return F.coalesce(F.try_variant_get(v, "$", "bigint"), F.lit(0).cast("long"))
 
 
+_TOP = "struct<order_id:variant,user_id:variant,items:variant,total_price:variant>"
+_ITEMS = "array<struct<product_id:variant,quantity:variant,price:variant>>"
+
+
+def _fallback(v: Column, name: str, case_insensitive: bool) -> Column:
+    """Value of a key that is not present in exact case: its last case
+    variant in key order (only looked up when the exact key is absent)."""
+    if not case_insensitive:
+        return F.lit(None).cast("variant")
+    obj = F.try_variant_get(v, "$", "map<string,variant>")
+    folded = F.filter(F.map_entries(obj), lambda e: F.lower(e["key"]) == F.lit(name))
+    return F.try_element_at(folded, F.lit(-1))["value"]
+
+
+def _let(value: Column, fn) -> Column:
+    """Bind an expression once for use several times inside `fn`."""
+    return F.element_at(F.transform(F.array(value), fn), 1)
+
+
+def _item(e: Column, st: Column, case_insensitive: bool) -> Column:
+    def fld(name):
+        return F.coalesce(st[name], _fallback(e, name, case_insensitive))
+    return F.struct(F.is_variant_null(e).alias("is_null"), st.isNotNull().alias("is_obj"),
+                    fld("product_id").alias("pid"), fld("quantity").alias("qty"), fld("price").alias("price"))
+
+
+def _decode_doc(doc: Column, case_insensitive: bool) -> Column:
+    """struct<status, order_id, user_id, items, total_price> of a parsed
+    JSON value (status null when decoded)."""
+    empty_items = F.array().cast("array<struct<product_id:string,quantity:bigint,price:double>>")
+
+    def with_top(top):
+        def with_fields(f):
+            def with_items(parts):
+                items_f = F.zip_with(parts["elems"], parts["structs"],
+                                     lambda e, st: _item(e, st, case_insensitive))
+                items_ok = (_is_null(f["items"])
+                            | (parts["elems"].isNotNull()
+                               & F.forall(items_f, lambda x: x["is_null"] | (
+                                   x["is_obj"] & _string_ok(x["pid"]) & _integer_ok(x["qty"])
+                                   & _number_ok(x["price"])))))
+                ok = (_string_ok(f["order_id"]) & _string_ok(f["user_id"]) & _number_ok(f["total_price"])
+                      & items_ok)
+                items = F.coalesce(F.transform(items_f, lambda x: F.struct(
+                    _as_string(x["pid"]).alias("product_id"), _as_long(x["qty"]).alias("quantity"),
+                    _as_double(x["price"]).alias("price"))), empty_items)
+                return F.when(~ok, F.struct(F.lit("wrong type").alias("status"),
+                                            *[F.lit(None).alias(n) for n in ORDER_FIELDS])) \
+                    .otherwise(F.struct(F.lit(None).cast("string").alias("status"),
+                                        _as_string(f["order_id"]).alias("order_id"),
+                                        _as_string(f["user_id"]).alias("user_id"), items.alias("items"),
+                                        _as_double(f["total_price"]).alias("total_price")))
+            return _let(F.struct(F.try_variant_get(f["items"], "$", "array<variant>").alias("elems"),
+                                 F.try_variant_get(f["items"], "$", _ITEMS).alias("structs")), with_items)
+        fields = F.struct(*[F.coalesce(top[n], _fallback(doc, n, case_insensitive)).alias(n)
+                            for n in ("order_id", "user_id", "items", "total_price")])
+        return _let(fields, with_fields)
+    return _let(F.try_variant_get(doc, "$", _TOP), lambda top: F.when(top.isNull(), F.struct(
+        F.lit("not an object").alias("status"), *[F.lit(None).alias(n) for n in ORDER_FIELDS]))
+        .otherwise(with_top(top)))
+
+
+_RESULT = ("struct<status:string,order_id:string,user_id:string,"
+           "items:array<struct<product_id:string,quantity:bigint,price:double>>,total_price:double>")
+
+
 def parse_order_columns(df: DataFrame, text: Column, case_insensitive: bool = True,
                         prefix: str = "_oj") -> DataFrame:
     """Add decoded order columns plus `<prefix>_status` to `df`.
 
     status is one of: None (decoded), 'not json', 'not an object',
-    'wrong type'. Order columns are null unless decoded.
+    'wrong type'. Order columns are null unless decoded. Exact-case keys are
+    read with one struct cast per object; other case variants are only
+    searched for when a key is absent. The whole decode is one expression
+    with let-bound intermediates, evaluated once per row.
     """
-    p = prefix
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit('\n,"' + _SENTINEL + '"]')))
-    df = df.withColumn(f"{p}_arr", F.try_variant_get(wrapped, "$", "array<variant>"))
-    arr = F.col(f"{p}_arr")
-    is_json = (arr.isNotNull() & (F.size(arr) == 2)
-               & (F.try_variant_get(F.try_element_at(arr, F.lit(2)), "$", "string") == F.lit(_SENTINEL)))
-    df = df.withColumn(f"{p}_isjson", is_json)
-    df = df.withColumn(
-        f"{p}_obj",
-        F.when(F.col(f"{p}_isjson"),
-               F.try_variant_get(F.try_element_at(arr, F.lit(1)), "$", "map<string,variant>")))
-    obj = F.col(f"{p}_obj")
-    df = df.withColumn(f"{p}_oid", _field(obj, "order_id", case_insensitive)) \
-        .withColumn(f"{p}_uid", _field(obj, "user_id", case_insensitive)) \
-        .withColumn(f"{p}_items_v", _field(obj, "items", case_insensitive)) \
-        .withColumn(f"{p}_tot", _field(obj, "total_price", case_insensitive))
-    items_v = F.col(f"{p}_items_v")
-    df = df.withColumn(f"{p}_items_a", F.try_variant_get(items_v, "$", "array<variant>"))
-    items_a = F.col(f"{p}_items_a")
-    # Each element: null (a zero item) or an object; each object typed.
-    df = df.withColumn(
-        f"{p}_items_m",
-        F.transform(items_a, lambda e: F.struct(
-            (e.isNull() | F.is_variant_null(e)).alias("is_null"),
-            F.try_variant_get(e, "$", "map<string,variant>").alias("m"))))
-    items_m = F.col(f"{p}_items_m")
-    df = df.withColumn(
-        f"{p}_items_f",
-        F.transform(items_m, lambda s: F.struct(
-            s["is_null"].alias("is_null"),
-            (s["m"].isNotNull()).alias("is_obj"),
-            _field(s["m"], "product_id", case_insensitive).alias("pid"),
-            _field(s["m"], "quantity", case_insensitive).alias("qty"),
-            _field(s["m"], "price", case_insensitive).alias("price"))))
-    items_f = F.col(f"{p}_items_f")
-    items_ok = (_is_null(items_v)
-                | (items_a.isNotNull()
-                   & F.forall(items_f, lambda s: s["is_null"] | (
-                       s["is_obj"] & _string_ok(s["pid"]) & _integer_ok(s["qty"])
-                       & _number_ok(s["price"])))))
-    types_ok = (_string_ok(F.col(f"{p}_oid")) & _string_ok(F.col(f"{p}_uid"))
-                & _number_ok(F.col(f"{p}_tot")) & items_ok)
-    df = df.withColumn(
-        f"{p}_status",
-        F.when(~F.col(f"{p}_isjson"), F.lit("not json"))
-        .when(obj.isNull(), F.lit("not an object"))
-        .when(~types_ok, F.lit("wrong type")))
-    ok = F.col(f"{p}_status").isNull()
-    items = F.transform(items_f, lambda s: F.struct(
-        _as_string(s["pid"]).alias("product_id"),
-        _as_long(s["qty"]).alias("quantity"),
-        _as_double(s["price"]).alias("price")))
-    df = (df.withColumn("order_id", F.when(ok, _as_string(F.col(f"{p}_oid"))))
-            .withColumn("user_id", F.when(ok, _as_string(F.col(f"{p}_uid"))))
-            .withColumn("items", F.when(ok, F.coalesce(
-                items, F.array().cast("array<struct<product_id:string,quantity:bigint,price:double>>"))))
-            .withColumn("total_price", F.when(ok, _as_double(F.col(f"{p}_tot")))))
-    df = df.drop(f"{p}_arr", f"{p}_isjson", f"{p}_obj", f"{p}_oid", f"{p}_uid", f"{p}_items_v",
-                 f"{p}_tot", f"{p}_items_a", f"{p}_items_m", f"{p}_items_f")
-    return evaluate_once(df, [*ORDER_FIELDS, f"{p}_status"])
+
+    def on_arr(arr):
+        is_json = (arr.isNotNull() & (F.size(arr) == 2)
+                   & (F.try_variant_get(F.try_element_at(arr, F.lit(2)), "$", "string") == F.lit(_SENTINEL)))
+        return F.when(~F.coalesce(is_json, F.lit(False)), F.struct(
+            F.lit("not json").alias("status"), *[F.lit(None).alias(n) for n in ORDER_FIELDS]).cast(_RESULT)) \
+            .otherwise(_decode_doc(F.try_element_at(arr, F.lit(1)), case_insensitive).cast(_RESULT))
+
+    res = _let(F.try_variant_get(wrapped, "$", "array<variant>"), on_arr)
+    keep = [c for c in df.columns if c not in (*ORDER_FIELDS, f"{prefix}_status")]
+    return df.select(*keep, F.inline(F.array(res.alias("r")))).withColumnRenamed("status", f"{prefix}_status")
 
 
 def evaluate_once(df: DataFrame, cols: list[str]) -> DataFrame:
