@@ -4,9 +4,10 @@ Every job reads a source as micro-batches (`availableNow` runs that stop
 when caught up), keeps its progress in a checkpoint folder and writes each
 micro-batch through foreachBatch into a folder named by the batch id. A
 retried batch overwrites its own folder, so the output is idempotent.
-Archives can hold a record several times; records already written are
-removed with an anti-join on (topic, partition, offset) against the output,
-which is exact however far apart the copies arrive.
+Archives can hold a record several times; a streaming dropDuplicates on
+(topic, partition, offset) drops copies however far apart they arrive. Its
+state (one small row per record id, sharded by key across tasks) lives in
+the RocksDB state store and in the checkpoint, so restarts keep it.
 """
 
 from __future__ import annotations
@@ -45,14 +46,16 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     w.parquet(target)
 
 
-def new_records(batch: DataFrame, written: str, batch_id: int, key=RECORD_ID) -> DataFrame:
-    """Records of a micro-batch not yet written by an earlier batch."""
-    b = batch.dropDuplicates(key)
-    prev = read_batches(batch.sparkSession, written)
-    if prev is None:
-        return b
-    seen = prev.where(F.col(BATCH_COL) != batch_id).select(*key)
-    return b.join(seen, key, "left_anti")
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def unique_records(stream: DataFrame) -> DataFrame:
+    """Each record of a stream once, exactly, across batches and restarts."""
+    spark = stream.sparkSession
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or \
+            "HDFSBackedStateStoreProvider" in spark.conf.get("spark.sql.streaming.stateStore.providerClass"):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    return stream.dropDuplicates(RECORD_ID)
 
 
 def run(query_writer, checkpoint: str, name: str) -> None:
@@ -70,12 +73,11 @@ def decode_orders_stream(spark: SparkSession, source: str, checkpoint: str, out:
     """Decode order envelopes as they arrive: decoded and rejected rows go to
     `out/decoded`, rejected ones also to the side output `out/rejected`."""
     apply_defaults(spark)
-    stream = subscribe_archive_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    stream = unique_records(subscribe_archive_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
     decoded_path, rejected_path = os.path.join(out, "decoded"), os.path.join(out, "rejected")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = new_records(batch.where(F.col("value").isNotNull()), decoded_path, batch_id)
-        dec = orders.order_json_decode(recs).persist()
+        dec = orders.order_json_decode(batch.where(F.col("value").isNotNull())).persist()
         write_batch(dec, decoded_path, batch_id)
         write_batch(dec.where("rejected"), rejected_path, batch_id)
         dec.unpersist()
@@ -87,26 +89,24 @@ def stock_levels_stream(spark: SparkSession, source: str, stock: DataFrame, chec
                         max_files_per_trigger: int = 1) -> None:
     """Keep stock levels per product as order messages arrive.
 
-    Each batch decodes its new records, adds their ordered units to the
+    Each batch decodes its records, adds their ordered units to the
     running totals (a snapshot table) and writes the products it changed
-    to `out/updates`. Record ids already counted are kept in `out/seen`.
+    to `out/updates`. Copies of a record are dropped by the stream state.
     """
     apply_defaults(spark)
-    stream = subscribe_archive_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    seen_path, updates_path = os.path.join(out, "seen"), os.path.join(out, "updates")
+    stream = unique_records(subscribe_archive_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
+    updates_path = os.path.join(out, "updates")
     totals = SnapshotTable(spark, os.path.join(out, "totals"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = new_records(batch, seen_path, batch_id).persist()
-        write_batch(recs.select(*RECORD_ID), seen_path, batch_id)
-        delta = orders.ordered_units(orders.decoded_orders(recs))
+        delta = orders.ordered_units(orders.decoded_orders(batch)).persist()
         cur = totals.read() if totals.current() else delta.limit(0)
         merged = cur.unionByName(delta).groupBy("product_id").agg(F.sum("ordered").cast("long").alias("ordered"))
         totals.replace(merged)
         changed = totals.read().join(delta.select("product_id"), "product_id", "left_semi")
         levels = orders.stock_levels(changed, stock)
         write_batch(levels.join(delta.select("product_id"), "product_id", "left_semi"), updates_path, batch_id)
-        recs.unpersist()
+        delta.unpersist()
 
     run(stream.writeStream.foreachBatch(handle), checkpoint, "stock_levels_stream")
     if totals.current() is None:
@@ -151,11 +151,10 @@ def consume_users_stream(spark: SparkSession, source: str, schemas: list[WriterS
     """Decode registry-framed user messages as they arrive, each record once
     across restarts (reject mode: failures keep their reason)."""
     apply_defaults(spark)
-    stream = subscribe_archive_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    stream = unique_records(subscribe_archive_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = new_records(batch.where(F.col("value").isNotNull()), out, batch_id)
-        dec = users.registry_decode(recs, schemas, "reject")
+        dec = users.registry_decode(batch.where(F.col("value").isNotNull()), schemas, "reject")
         write_batch(dec.select(*RECORD_ID, *USER_FIELDS, "reason"), out, batch_id)
 
     run(stream.writeStream.foreachBatch(handle), checkpoint, "user_consume_stream")
@@ -166,11 +165,11 @@ def archive_sink_stream(spark: SparkSession, source: str, checkpoint: str, out:
     """Copy topic records into a table partitioned by topic and UTC day,
     each record exactly once across restarts."""
     apply_defaults(spark)
-    stream = subscribe_archive_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    stream = unique_records(subscribe_archive_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = new_records(batch.select(*ENVELOPE_COLUMNS), out, batch_id)
-        write_batch(recs.withColumn("day", log_ops.utc_day()), out, batch_id, ["topic", "day"])
+        write_batch(batch.select(*ENVELOPE_COLUMNS).withColumn("day", log_ops.utc_day()), out, batch_id,
+                    ["topic", "day"])
 
     run(stream.writeStream.foreachBatch(handle), checkpoint, "topic_archive_sink")
 
@@ -180,18 +179,15 @@ def throughput_stream(spark: SparkSession, source: str, checkpoint: str, out: st
     """Records and bytes per topic per minute of record time. Late records
     update the minute they belong to, however late they arrive."""
     apply_defaults(spark)
-    stream = subscribe_archive_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    seen_path = os.path.join(out, "seen")
+    stream = unique_records(subscribe_archive_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
     table = SnapshotTable(spark, os.path.join(out, "minutes"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = new_records(batch, seen_path, batch_id).persist()
-        write_batch(recs.select(*RECORD_ID), seen_path, batch_id)
-        delta = log_ops.topic_throughput_per_minute(recs)
+        delta = log_ops.topic_throughput_per_minute(batch).persist()
         base = table.read() if table.current() else delta.limit(0)
         table.replace(base.unionByName(delta).groupBy("topic", "minute").agg(
             F.sum("records").cast("long").alias("records"), F.sum("bytes").cast("long").alias("bytes")))
-        recs.unpersist()
+        delta.unpersist()
 
     run(stream.writeStream.foreachBatch(handle), checkpoint, "topic_throughput")
 
