@@ -1,4 +1,4 @@
-"""Each job against its reference SQL over the same tables."""
+"""Each job against SQL over the same tables that states its result."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect, tables as views under their names) stating
+"""SQL (DuckDB dialect, tables as views under their names) stating
 what the archive jobs return. Tests run it next to the Spark jobs."""
 
 # Records: an archive row per (topic, partition, offset); copies are equal rows.

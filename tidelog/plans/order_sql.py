@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what order jobs built from the
+"""SQL (DuckDB dialect) stating what order jobs built from the
 order tables return."""
 
 ASSEMBLED_ORDERS_SQL = """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the position jobs return."""
+"""SQL (DuckDB dialect) stating what the position jobs return."""
 
 _POSITIONS = """
 c AS (SELECT DISTINCT group_id, topic, "partition", next_offset, committed_at FROM consumer_commits),
