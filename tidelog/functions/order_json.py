@@ -133,6 +133,26 @@ def parse_order_columns(df: DataFrame, text: Column, case_insensitive: bool = Tr
     searched for when a key is absent. The whole decode is one expression
     with let-bound intermediates, evaluated once per row.
     """
+    res = _decoder(df.sparkSession, case_insensitive)
+    keep = [c for c in df.columns if c not in (*ORDER_FIELDS, f"{prefix}_status")]
+    return df.withColumn(_TEXT, text).select(*keep, F.inline(F.array(res.alias("r")))) \
+        .withColumnRenamed("status", f"{prefix}_status")
+
+
+_TEXT = "_oj_text"
+_DECODERS: dict = {}
+
+
+def _decoder(spark, case_insensitive: bool) -> Column:
+    """The decoding expression over column `_oj_text`, built once per Spark
+    context (building it takes thousands of calls into the JVM)."""
+    key = (id(spark.sparkContext), case_insensitive)
+    if key not in _DECODERS:
+        _DECODERS[key] = _build_decoder(F.col(_TEXT), case_insensitive)
+    return _DECODERS[key]
+
+
+def _build_decoder(text: Column, case_insensitive: bool) -> Column:
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit('\n,"' + _SENTINEL + '"]')))
 
     def on_arr(arr):
@@ -142,9 +162,7 @@ def parse_order_columns(df: DataFrame, text: Column, case_insensitive: bool = Tr
             F.lit("not json").alias("status"), *[F.lit(None).alias(n) for n in ORDER_FIELDS]).cast(_RESULT)) \
             .otherwise(_decode_doc(F.try_element_at(arr, F.lit(1)), case_insensitive).cast(_RESULT))
 
-    res = _let(F.try_variant_get(wrapped, "$", "array<variant>"), on_arr)
-    keep = [c for c in df.columns if c not in (*ORDER_FIELDS, f"{prefix}_status")]
-    return df.select(*keep, F.inline(F.array(res.alias("r")))).withColumnRenamed("status", f"{prefix}_status")
+    return _let(F.try_variant_get(wrapped, "$", "array<variant>"), on_arr)
 
 
 def evaluate_once(df: DataFrame, cols: list[str]) -> DataFrame:
