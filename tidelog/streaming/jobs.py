@@ -21,7 +21,7 @@ from ..operators import log_ops, orders, users
 from ..schemas import ENVELOPE_COLUMNS, ORDER_FIELDS, RECORD_ID, USER_FIELDS
 from ..session import apply_defaults
 from ..sources.jsonl import decode_lines, stream_file_lines
-from ..sources.snapshots import SnapshotTable, list_dirs
+from ..sources.snapshots import list_dirs
 from ..sources.topics import subscribe_archive_stream
 
 BATCH_COL = "batch_id"
@@ -49,12 +49,16 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _use_rocksdb(spark: SparkSession) -> None:
+    """Keep large streaming state in RocksDB (the default store keeps it on the heap)."""
+    current = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    if not current or "HDFSBackedStateStoreProvider" in current:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
+
 def unique_records(stream: DataFrame) -> DataFrame:
     """Each record of a stream once, exactly, across batches and restarts."""
-    spark = stream.sparkSession
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or \
-            "HDFSBackedStateStoreProvider" in spark.conf.get("spark.sql.streaming.stateStore.providerClass"):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    _use_rocksdb(stream.sparkSession)
     return stream.dropDuplicates(RECORD_ID)
 
 
@@ -89,61 +93,72 @@ def stock_levels_stream(spark: SparkSession, source: str, stock: DataFrame, chec
                         max_files_per_trigger: int = 1) -> None:
     """Keep stock levels per product as order messages arrive.
 
-    Each batch decodes its records, adds their ordered units to the
-    running totals (a snapshot table) and writes the products it changed
-    to `out/updates`. Copies of a record are dropped by the stream state.
+    Records are deduplicated, decoded and their item quantities summed per
+    product by a streaming aggregation (state kept across restarts); in
+    update mode each micro-batch writes the levels of the products it
+    changed to its own folder under `out`.
     """
     apply_defaults(spark)
-    stream = unique_records(subscribe_archive_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
-    updates_path = os.path.join(out, "updates")
-    totals = SnapshotTable(spark, os.path.join(out, "totals"))
+    recs = unique_records(subscribe_archive_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
+    ordered = orders.ordered_units(orders.decoded_orders(recs))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = orders.ordered_units(orders.decoded_orders(batch)).persist()
-        cur = totals.read() if totals.current() else delta.limit(0)
-        merged = cur.unionByName(delta).groupBy("product_id").agg(F.sum("ordered").cast("long").alias("ordered"))
-        totals.replace(merged)
-        changed = totals.read().join(delta.select("product_id"), "product_id", "left_semi")
-        levels = orders.stock_levels(changed, stock)
-        write_batch(levels.join(delta.select("product_id"), "product_id", "left_semi"), updates_path, batch_id)
-        delta.unpersist()
+        changed = batch.select("product_id", "ordered")
+        levels = orders.stock_levels(changed, stock).join(changed.select("product_id"), "product_id", "left_semi")
+        write_batch(levels, out, batch_id)
 
-    run(stream.writeStream.foreachBatch(handle), checkpoint, "stock_levels_stream")
-    if totals.current() is None:
-        totals.replace(spark.createDataFrame([], "product_id string, ordered bigint"))
+    run(ordered.writeStream.outputMode("update").foreachBatch(handle), checkpoint, "stock_levels_stream")
+
+
+def latest_per_key(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
+    """Rows of the newest batch that updated each key."""
+    df = read_batches(spark, out)
+    if df is None:
+        raise FileNotFoundError(f"no output in {out}")
+    cols = [c for c in df.columns if c not in keys and c != BATCH_COL]
+    return df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(BATCH_COL)).alias("r")).select(*keys, "r.*")
 
 
 def stock_levels_state(spark: SparkSession, out: str, stock: DataFrame) -> DataFrame:
-    """Current stock levels from a stock_levels_stream output folder."""
-    totals = SnapshotTable(spark, os.path.join(out, "totals")).read()
-    return orders.stock_levels(totals, stock)
+    """Current stock levels: products updated by the stream with their
+    latest level, plus stocked products never ordered."""
+    updated = latest_per_key(spark, out, ["product_id"])
+    never = orders.stock_levels(spark.createDataFrame([], "product_id string, ordered bigint"), stock) \
+        .join(updated.select("product_id"), "product_id", "left_anti")
+    return updated.select("product_id", "opening", "ordered", "remaining").unionByName(never)
 
 
 def compact_stream(spark: SparkSession, source: str, checkpoint: str, state: str,
                    max_files_per_trigger: int = 1) -> None:
     """Maintain the last record per (topic, partition, key) as records arrive.
 
-    The state keeps deletes as tombstones so that a later batch carrying a
-    lower offset can never bring a deleted key back; the highest offset
-    always wins.
+    A streaming max_by aggregation keeps, per key, the record with the
+    highest offset seen so far (deletes included, so a later batch carrying
+    a lower offset can never bring a deleted key back). In update mode each
+    micro-batch writes only the keys it changed to its own folder, so the
+    work per batch follows the batch, not the table.
     """
     apply_defaults(spark)
     stream = subscribe_archive_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    table = SnapshotTable(spark, state)
+    _use_rocksdb(spark)
+    latest = (stream.where(F.col("key").isNotNull()).groupBy("topic", "partition", "key")
+              .agg(F.max_by(F.struct(*ENVELOPE_COLUMNS), F.col("offset")).alias("r")).select("r.*"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.where(F.col("key").isNotNull()).select(*ENVELOPE_COLUMNS)
-        base = table.read() if table.current() else keyed.limit(0)
-        merged = base.unionByName(keyed).groupBy("topic", "partition", "key").agg(
-            F.max_by(F.struct(*ENVELOPE_COLUMNS), F.col("offset")).alias("r")).select("r.*")
-        table.replace(merged)
+        write_batch(batch.select(*ENVELOPE_COLUMNS), state, batch_id)
 
-    run(stream.writeStream.foreachBatch(handle), checkpoint, "compact_latest_stream")
+    run(latest.writeStream.outputMode("update").foreachBatch(handle), checkpoint, "compact_latest_stream")
 
 
 def compacted_view(spark: SparkSession, state: str) -> DataFrame:
-    """The current-state table: the state without tombstones."""
-    return SnapshotTable(spark, state).read().where(F.col("value").isNotNull()).select(*ENVELOPE_COLUMNS)
+    """The current-state table from the changed keys written per batch: the
+    newest row of each key, without deletes."""
+    updates = read_batches(spark, state)
+    if updates is None:
+        raise FileNotFoundError(f"no compaction state in {state}")
+    latest = updates.groupBy("topic", "partition", "key").agg(
+        F.max_by(F.struct(*ENVELOPE_COLUMNS), F.col("offset")).alias("r")).select("r.*")
+    return latest.where(F.col("value").isNotNull()).select(*ENVELOPE_COLUMNS)
 
 
 def consume_users_stream(spark: SparkSession, source: str, schemas: list[WriterSchema], checkpoint: str,
@@ -176,24 +191,21 @@ def archive_sink_stream(spark: SparkSession, source: str, checkpoint: str, out:
 
 def throughput_stream(spark: SparkSession, source: str, checkpoint: str, out: str,
                       max_files_per_trigger: int = 1) -> None:
-    """Records and bytes per topic per minute of record time. Late records
-    update the minute they belong to, however late they arrive."""
+    """Records and bytes per topic per minute of record time. There is no
+    watermark: a late record updates the minute it belongs to, however late
+    it arrives; each micro-batch writes the minutes it changed."""
     apply_defaults(spark)
-    stream = unique_records(subscribe_archive_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
-    table = SnapshotTable(spark, os.path.join(out, "minutes"))
+    recs = unique_records(subscribe_archive_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
+    counts = log_ops.topic_throughput_per_minute(recs)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = log_ops.topic_throughput_per_minute(batch).persist()
-        base = table.read() if table.current() else delta.limit(0)
-        table.replace(base.unionByName(delta).groupBy("topic", "minute").agg(
-            F.sum("records").cast("long").alias("records"), F.sum("bytes").cast("long").alias("bytes")))
-        delta.unpersist()
+        write_batch(batch, out, batch_id)
 
-    run(stream.writeStream.foreachBatch(handle), checkpoint, "topic_throughput")
+    run(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint, "topic_throughput")
 
 
 def throughput_table(spark: SparkSession, out: str) -> DataFrame:
-    return SnapshotTable(spark, os.path.join(out, "minutes")).read()
+    return latest_per_key(spark, out, ["topic", "minute"]).select("topic", "minute", "records", "bytes")
 
 
 def file_log_stream(spark: SparkSession, log_dir: str, checkpoint: str, out: str,
