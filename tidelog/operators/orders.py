@@ -39,11 +39,23 @@ def order_assemble(orders: DataFrame, lines: DataFrame) -> DataFrame:
         items_total(items_col).alias("total_price"))
 
 
-def order_json_decode(records: DataFrame) -> DataFrame:
+def order_json_decode(records: DataFrame, on_error: str = "reject") -> DataFrame:
     """One row per record with a value: decoded order fields and rejected
-    false, or null fields and rejected true. Tombstones give no row."""
+    false, or null fields and rejected true. Tombstones give no row.
+
+    on_error 'reject' (the default of topic readers) keeps undecodable
+    messages as rejected rows; 'fail' aborts the job at the first one.
+    """
     dec = decode_order_values(records.where(F.col("value").isNotNull()))
-    return dec.select(*RECORD_ID, *ORDER_COLUMNS, F.col("reason").isNotNull().alias("rejected"))
+    rejected = F.col("reason").isNotNull()
+    if on_error == "fail":
+        rejected = F.when(rejected, F.raise_error(F.concat(
+            F.lit("undecodable order at "), F.col("topic"), F.lit("["), F.col("partition").cast("string"),
+            F.lit("]@"), F.col("offset").cast("string"), F.lit(": "), F.col("reason"))).cast("boolean")) \
+            .otherwise(F.lit(False))
+    elif on_error != "reject":
+        raise ValueError("on_error must be 'reject' or 'fail'")
+    return dec.select(*RECORD_ID, *ORDER_COLUMNS, rejected.alias("rejected"))
 
 
 def decoded_orders(records: DataFrame, keep=("timestamp",)) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.running import offset_bucket, row_numbers
 from ..schemas import ENVELOPE, ENVELOPE_COLUMNS
+from .snapshots import list_dirs
 
 
 def kafka_read_options(bootstrap: str, topics: list[str], starting: str = "earliest") -> dict:
@@ -53,13 +54,7 @@ def subscribe_archive_stream(spark: SparkSession, path: str, topics: list[str] |
 
 
 def _has_table(spark: SparkSession, path: str) -> bool:
-    if "://" in path:
-        try:
-            spark.read.parquet(path).schema
-            return True
-        except Exception:
-            return False
-    return os.path.isdir(path) and any(not n.startswith(("_", ".")) for n in os.listdir(path))
+    return bool(list_dirs(spark, path))
 
 
 def publish_to_archive(envelopes: DataFrame, path: str, timestamp_type: int = 0) -> DataFrame:
