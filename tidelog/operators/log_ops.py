@@ -42,7 +42,9 @@ def compact_latest(records: DataFrame) -> DataFrame:
     Null keys give no row; a key whose last record has a null value (a
     delete) gives no row. Keys compare as exact bytes. max_by is a partial
     aggregate, so a hot key is combined map-side before the shuffle.
-    Idempotent: compacting the output returns it unchanged.
+    Idempotent: compacting the output returns it unchanged. Exact copies of
+    a record pick the same row, so the input may be a raw archive with
+    copies; no dedupe shuffle is needed first.
     """
     latest = (records.where(F.col("key").isNotNull())
               .groupBy("topic", "partition", "key")

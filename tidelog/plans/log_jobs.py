@@ -41,9 +41,15 @@ def archive_dedupe_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(records(archive).select(*ENVELOPE_COLUMNS), out, ["topic"]).select(*ENVELOPE_COLUMNS)
 
 
+def _raw(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """Archive rows as stored, copies included (for idempotent operators)."""
+    apply_defaults(spark)
+    return union_all(*[load(spark, data_dir, n).select(*ENVELOPE_COLUMNS) for n in names])
+
+
 def compact_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of the users topics: last record per key."""
-    return log_ops.compact_latest(_users(spark, data_dir))
+    return log_ops.compact_latest(_raw(spark, data_dir, "user_log"))
 
 
 def compaction_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +88,7 @@ def log_retention_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
 def log_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact every topic whose cleanup policy includes 'compact' and write
     the compacted table; other topics are left as they are."""
-    recs = _both(spark, data_dir)
+    recs = _raw(spark, data_dir, "order_log", "user_log")
     compact_topics = _configs(spark, data_dir).where(
         F.array_contains(F.transform(F.split("cleanup_policy", ","), lambda s: F.trim(s)), "compact")) \
         .select("topic")

@@ -92,7 +92,8 @@ def schema_version_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_current_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the users topics, decode each key's last value and write the
     profile table (undecodable last values keep their reason)."""
-    latest = log_ops.compact_latest(_user_records(spark, data_dir))
+    apply_defaults(spark)
+    latest = log_ops.compact_latest(load(spark, data_dir, "user_log").select(*ENVELOPE_COLUMNS))
     dec = users.registry_decode(latest, _schemas(spark, data_dir), "reject")
     prof = dec.select("topic", utf8_text(F.col("key")).alias("user_id"), "offset", *USER_FIELDS, "reason")
     return write_and_read(prof, new_work_dir(spark, "user-profile"))
