@@ -15,10 +15,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from .bytes import byte_array
 
-def _shl(c: Column, bits: Column) -> Column:
-    return F.call_function("shiftleft", c, bits)
-
-
 def _shru(c: Column, bits: Column) -> Column:
     return F.call_function("shiftrightunsigned", c, bits)
 

@@ -23,11 +23,6 @@ def utf8_text(col: Column) -> Column:
     return F.make_valid_utf8(col.cast("string"))
 
 
-def is_utf8(col: Column) -> Column:
-    """True when a binary column holds valid UTF-8."""
-    return F.is_valid_utf8(col.cast("string"))
-
-
 def octets(col: Column) -> Column:
     """Byte length of a binary column, with null counted as 0."""
     return F.coalesce(F.octet_length(col), F.lit(0)).cast("long")
@@ -36,8 +31,3 @@ def octets(col: Column) -> Column:
 def be_uint32(col: Column, start: int) -> Column:
     """Unsigned big-endian 32-bit integer from 4 bytes at 1-based `start`."""
     return F.conv(F.hex(F.substring(col, start, 4)), 16, 10).cast("long")
-
-
-def utf8_bytes(text: Column) -> Column:
-    """String -> its UTF-8 bytes."""
-    return F.encode(text, "UTF-8")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions.hashing import crc32_partition
 from ..functions.order_json import encode_order_json, items_total, order_struct
 from ..operators import envelopes, orders, positions
+from ..operators.partitioning import keyed_or_round_robin
 from ..operators.running import row_numbers
 from ..schemas import ENVELOPE_COLUMNS, ORDER_FIELDS, RECORD_ID
 from ..session import apply_defaults, new_work_dir
@@ -193,8 +194,7 @@ def jsonl_to_topic_bridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     # computed per file plus a prefix count over files.
     keyed = row_numbers(lines, [], F.col("file_name"), ["file_name", "line_no"], "_seq") \
         .withColumn("key", envelopes.text_key("order_id"))
-    part = F.when(F.col("key").isNotNull(), crc32_partition(F.col("key"), 6)) \
-        .otherwise(F.pmod(F.col("_seq") - 1, F.lit(6)).cast("int"))
+    part = keyed_or_round_robin(F.col("key"), F.col("_seq") - 1, 6)
     env = keyed.select("file_name", "line_no", "key", F.encode("_text", "UTF-8").alias("value"),
                        F.lit("orders-from-files").alias("topic"), part.alias("partition"))
     numbered = row_numbers(env, ["topic", "partition"], F.col("file_name"), ["file_name", "line_no"], "_n")
