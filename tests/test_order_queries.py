@@ -11,6 +11,12 @@ from tests.compare import norm
 from tidelog.plans import order_jobs
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request, data_root):
+    """Both the regular tables and the ones with nulls and repeated keys."""
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
 def model(sf001):
     rows = pq.read_table(os.path.join(sf001, "order_log.parquet")).to_pylist()

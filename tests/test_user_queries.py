@@ -24,6 +24,12 @@ def _records(d, name):
     return out
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request, data_root):
+    """Both the regular tables and the ones with nulls and repeated keys."""
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
 def writers(sf001):
     return {r["schema_id"]: r["schema_json"] for r in _rows(sf001, "schema_registry")}

@@ -10,6 +10,12 @@ from ..schemas import ORDER_FIELDS, RECORD_ID
 ORDER_COLUMNS = ORDER_FIELDS
 
 
+def _padded(col, width: int):
+    """Decimal text padded with zeros to at least `width` digits (never
+    truncated); null stays null."""
+    return F.when(col.isNotNull(), F.format_string(f"%0{width}d", col))
+
+
 def order_assemble(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Nested orders from order and line tables.
 
@@ -23,7 +29,7 @@ def order_assemble(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """
     items = lines.select(
         "l_orderkey",
-        F.struct(F.format_string("%03d", F.col("l_partkey")).alias("product_id"),
+        F.struct(_padded(F.col("l_partkey"), 3).alias("product_id"),
                  F.col("l_quantity").cast("long").alias("quantity"),
                  F.try_divide(F.col("l_extendedprice"), F.col("l_quantity")).cast("double").alias("price"))
         .alias("item"))
@@ -33,8 +39,8 @@ def order_assemble(orders: DataFrame, lines: DataFrame) -> DataFrame:
     items_col = F.coalesce(F.col("items"), F.array().cast(
         "array<struct<product_id:string,quantity:bigint,price:double>>"))
     return out.select(
-        F.format_string("%04d", F.col("o_orderkey")).alias("order_id"),
-        F.format_string("%05d", F.col("o_custkey")).alias("user_id"),
+        _padded(F.col("o_orderkey"), 4).alias("order_id"),
+        _padded(F.col("o_custkey"), 5).alias("user_id"),
         items_col.alias("items"),
         items_total(items_col).alias("total_price"))
 
