@@ -30,7 +30,8 @@ def typed_ingest(entries: DataFrame) -> DataFrame:
     bits. The first failing field, in that order, gives the reason; rejected
     rows carry null typed fields.
     """
-    e = entries.dropDuplicates(["entry_id"])
+    # Entries sharing an entry_id are exact copies: a hash distinct keeps one.
+    e = entries.distinct()
     name, num, color = (_trim_form(F.col(c)) for c in USER_FIELDS)
     number = F.when(num.rlike("^[+-]?[0-9]+$"), num.try_cast("long"))
     df = e.select("entry_id", "entered_at", name.alias("_n"), num.alias("_s"), color.alias("_c"),
