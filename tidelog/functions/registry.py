@@ -50,7 +50,9 @@ def frame_body(value: Column) -> Column:
 def frame_schema_id(value: Column) -> Column:
     """Schema id of a well-formed frame (>= 5 bytes, first byte 0x00), else null."""
     ok = (F.octet_length(value) >= 5) & (F.hex(F.substring(value, 1, 1)) == "00")
-    return F.when(ok, be_uint32(value, 2).cast("int"))
+    u = be_uint32(value, 2)
+    # A signed big-endian int, as frame readers read it; no overflowing cast.
+    return F.when(ok, F.when(u >= 2 ** 31, u - 2 ** 32).otherwise(u).cast("int"))
 
 
 def frame(schema_id: Column | int, body: Column) -> Column:
