@@ -114,8 +114,10 @@ def apply_retention(records: DataFrame, configs: DataFrame, as_of) -> DataFrame:
         F.col("retention_ms").alias("_rms"), F.col("retention_bytes").alias("_rbytes"))
     df = records.join(cfg, "topic", "left")
     delete = F.coalesce(F.col("_del"), F.lit(False))
-    cutoff_us = F.lit(to_micros(as_of)) - F.col("_rms") * 1000
-    time_ok = ~delete | (F.col("_rms") == -1) | (F.unix_micros("timestamp") >= cutoff_us)
+    # Compared in whole milliseconds (as_of is a whole millisecond), so large
+    # retention settings cannot overflow.
+    cutoff_ms = F.lit(to_micros(as_of) // 1000) - F.col("_rms")
+    time_ok = ~delete | (F.col("_rms") == -1) | (F.unix_millis("timestamp") >= cutoff_ms)
     df = df.withColumn("_time_ok", time_ok)
     df = running(df, PARTITION_KEY, offset_bucket(), ["offset"],
                  F.when(F.col("_time_ok"), record_size()).otherwise(F.lit(0)).cast("long"),

@@ -30,7 +30,7 @@ def order_assemble(orders: DataFrame, lines: DataFrame) -> DataFrame:
     items = lines.select(
         "l_orderkey",
         F.struct(_padded(F.col("l_partkey"), 3).alias("product_id"),
-                 F.col("l_quantity").cast("long").alias("quantity"),
+                 F.col("l_quantity").try_cast("long").alias("quantity"),
                  F.try_divide(F.col("l_extendedprice"), F.col("l_quantity")).cast("double").alias("price"))
         .alias("item"))
     grouped = items.groupBy("l_orderkey").agg(F.sort_array(F.collect_list("item")).alias("items"))
