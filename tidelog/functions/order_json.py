@@ -23,6 +23,19 @@ _SENTINEL = "~end-of-message~9d2f41~"
 _NUMERIC = ("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT")
 
 
+def _is_single(arr: Column) -> Column:
+    return (arr.isNotNull() & (F.size(arr) == 2)
+            & (F.try_variant_get(F.try_element_at(arr, F.lit(2)), "$", "string") == F.lit(_SENTINEL)))
+
+
+def single_json_value(text: Column) -> Column:
+    """The parsed value of a text that is exactly one JSON value (white
+    space around it allowed), else null. A JSON null gives a variant null."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit('\n,"' + _SENTINEL + '"]')))
+    return _let(F.try_variant_get(wrapped, "$", "array<variant>"),
+                lambda arr: F.when(_is_single(arr), F.try_element_at(arr, F.lit(1))))
+
+
 def _vtype(v: Column) -> Column:
     return F.schema_of_variant(v)
 
@@ -156,8 +169,7 @@ def _build_decoder(text: Column, case_insensitive: bool) -> Column:
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit('\n,"' + _SENTINEL + '"]')))
 
     def on_arr(arr):
-        is_json = (arr.isNotNull() & (F.size(arr) == 2)
-                   & (F.try_variant_get(F.try_element_at(arr, F.lit(2)), "$", "string") == F.lit(_SENTINEL)))
+        is_json = _is_single(arr)
         return F.when(~F.coalesce(is_json, F.lit(False)), F.struct(
             F.lit("not json").alias("status"), *[F.lit(None).alias(n) for n in ORDER_FIELDS]).cast(_RESULT)) \
             .otherwise(_decode_doc(F.try_element_at(arr, F.lit(1)), case_insensitive).cast(_RESULT))

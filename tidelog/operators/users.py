@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ..functions.order_json import _SENTINEL, evaluate_once
+from ..functions.order_json import evaluate_once, single_json_value
 from ..functions.registry import (WriterSchema, decode_frames, decode_with_schema, encode_user_body, frame,
                                   frame_body, frame_schema_id)
 from ..schemas import RECORD_ID, USER_AVRO_FIELDS, USER_FIELDS
@@ -72,13 +72,7 @@ def user_json_decode_strict(docs: DataFrame) -> DataFrame:
     favorite_color are checked in that order. An absent key fails with 'no
     value specified for <key>', a wrong type with 'wrong type for <key>'; a
     null value is accepted as '' or 0."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit('\n,"' + _SENTINEL + '"]')))
-    df = docs.withColumn("_arr", F.try_variant_get(wrapped, "$", "array<variant>"))
-    arr = F.col("_arr")
-    is_json = arr.isNotNull() & (F.size(arr) == 2) & (
-        F.try_variant_get(F.try_element_at(arr, F.lit(2)), "$", "string") == F.lit(_SENTINEL))
-    df = df.withColumn("_obj", F.when(is_json, F.try_variant_get(F.try_element_at(arr, F.lit(1)), "$",
-                                                                 "map<string,variant>")))
+    df = docs.withColumn("_obj", F.try_variant_get(single_json_value(F.col("body")), "$", "map<string,variant>"))
     obj = F.col("_obj")
 
     def val(k):
