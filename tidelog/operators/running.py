@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 # Default bucket width in offsets; data-independent, so the number of
 # buckets (and the parallelism) grows with the log.
 OFFSET_BUCKET = 1 << 20
-# Default bucket width for time-ordered numbering: one hour in microseconds.
-TIME_BUCKET_US = 3_600_000_000
+# Default bucket width for time-ordered numbering: one second in
+# microseconds, so even a burst of traffic spreads over many buckets.
+TIME_BUCKET_US = 1_000_000
 
 
 def offset_bucket(col: str = "offset", width: int = OFFSET_BUCKET) -> Column:
