@@ -41,8 +41,8 @@ def partition_keyless(records: DataFrame, n: int) -> DataFrame:
     """Keyless records numbered 0, 1, ... by (timestamp, topic, partition,
     offset), spread round-robin: target = number mod n.
 
-    The global numbering is computed per hour of record time plus a prefix
-    count over hours, so no single task numbers every row.
+    The global numbering is computed per second of record time plus a prefix
+    count over seconds, so no single task numbers every row.
     """
     keyless = records.where(F.col("key").isNull()).select("topic", "partition", "offset", "timestamp")
     numbered = row_numbers(keyless, [], time_bucket(), ["timestamp", "topic", "partition", "offset"], "_n")
