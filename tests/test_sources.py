@@ -60,3 +60,17 @@ def test_file_lines_are_numbered_per_file(spark, tmp_path):
     assert got[:3] == [("d/f.jsonl", 1, "﻿{\"order_id\":\"1\"}\r"), ("d/f.jsonl", 2, ""), ("d/f.jsonl", 3, "x")]
     dec = jsonl.decode_lines(lines).select("line_no", "order_id", "error").orderBy("line_no").collect()
     assert [(r.line_no, r.order_id, r.error) for r in dec] == [(1, "1", None), (3, None, "malformed")]
+
+
+def test_report_stream_resumes_without_repeats(spark, tmp_path):
+    from tidelog.streaming import jobs
+    # Made-up archive files arriving in two runs; the second repeats a record.
+    src, ckpt, out = str(tmp_path / "src"), str(tmp_path / "ckpt"), str(tmp_path / "out")
+    first = [(b"k", b"v", "orders", 1, 6, T0, 0, [("h", b"x")]), (None, b"v", "orders", 0, 4, T0, 0, None)]
+    second = [(b"k", b"v", "orders", 1, 6, T0, 0, [("h", b"x")]), (None, b"w", "orders", 0, 5, T0, 0, [])]
+    spark.createDataFrame(first, ENVELOPE).write.mode("append").parquet(src)
+    jobs.report_stream(spark, src, ckpt, out)
+    spark.createDataFrame(second, ENVELOPE).write.mode("append").parquet(src)
+    jobs.report_stream(spark, src, ckpt, out)
+    got = sorted((r.report, r.header_text) for r in jobs.read_output(spark, out, ["report", "header_text"]).collect())
+    assert got == [("orders[0]@4", "[]"), ("orders[0]@5", "[]"), ("orders[1]@6", '[h="x"]')]

@@ -229,3 +229,18 @@ def read_output(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
         raise FileNotFoundError(f"no output in {out}")
     return df.select(*columns)
 
+
+
+def report_stream(spark: SparkSession, source: str, checkpoint: str, out: str,
+                  max_files_per_trigger: int | None = None) -> None:
+    """Write one report line per arriving message (its topic[partition]@offset
+    label and its headers as text) to a table, each record once."""
+    from ..operators.envelopes import message_report
+    apply_defaults(spark)
+    stream = unique_records(subscribe_archive_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
+    reports = message_report(stream)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out, batch_id)
+
+    run(reports.writeStream.foreachBatch(handle), checkpoint, "message_report_stream")
