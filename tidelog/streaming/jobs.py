@@ -62,12 +62,21 @@ def unique_records(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(RECORD_ID)
 
 
-def run(query_writer, checkpoint: str, name: str) -> None:
-    """Run a stream until it has caught up with its source, then stop."""
-    q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).queryName(name).start()
+def run(query_writer, checkpoint: str, name: str, processing_time: str | None = None):
+    """Start a stream on its checkpoint.
+
+    Without `processing_time` it runs until caught up with its source and
+    stops (availableNow); with one (e.g. "2 seconds") it keeps running on
+    that trigger and the started query is returned.
+    """
+    w = query_writer.option("checkpointLocation", checkpoint).queryName(name)
+    if processing_time:
+        return w.trigger(processingTime=processing_time).start()
+    q = w.trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
+    return None
 
 
 # ------------------------------------------------------------------ jobs
@@ -209,7 +218,7 @@ def throughput_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 def file_log_stream(spark: SparkSession, log_dir: str, checkpoint: str, out: str,
-                    max_files_per_trigger: int | None = None) -> None:
+                    max_files_per_trigger: int | None = None, processing_time: str | None = None):
     """Decode new files of a JSON-lines order log into a table. The
     checkpoint remembers processed files, so a restart resumes without loss
     or repeats and a rerun with no new files adds nothing."""
@@ -220,7 +229,7 @@ def file_log_stream(spark: SparkSession, log_dir: str, checkpoint: str, out: str
         dec = decode_lines(batch)
         write_batch(dec.select("file_name", "line_no", *ORDER_FIELDS, "error"), out, batch_id)
 
-    run(lines.writeStream.foreachBatch(handle), checkpoint, "file_log_consume")
+    return run(lines.writeStream.foreachBatch(handle), checkpoint, "file_log_consume", processing_time)
 
 
 def read_output(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
