@@ -82,7 +82,7 @@ def run(query_writer, checkpoint: str, name: str, processing_time: str | None =
 # ------------------------------------------------------------------ jobs
 
 def decode_orders_stream(spark: SparkSession, source: str, checkpoint: str, out: str,
-                         max_files_per_trigger: int = 1) -> None:
+                         max_files_per_trigger: int = 1, processing_time: str | None = None):
     """Decode order envelopes as they arrive: decoded and rejected rows go to
     `out/decoded`, rejected ones also to the side output `out/rejected`."""
     apply_defaults(spark)
@@ -95,11 +95,12 @@ def decode_orders_stream(spark: SparkSession, source: str, checkpoint: str, out:
         write_batch(dec.where("rejected"), rejected_path, batch_id)
         dec.unpersist()
 
-    run(stream.writeStream.foreachBatch(handle), checkpoint, "orders_stream_decode")
+    query = stream.writeStream.foreachBatch(handle)
+    return run(query, checkpoint, "orders_stream_decode", processing_time)
 
 
 def stock_levels_stream(spark: SparkSession, source: str, stock: DataFrame, checkpoint: str, out: str,
-                        max_files_per_trigger: int = 1) -> None:
+                        max_files_per_trigger: int = 1, processing_time: str | None = None):
     """Keep stock levels per product as order messages arrive.
 
     Records are deduplicated, decoded and their item quantities summed per
@@ -116,7 +117,8 @@ def stock_levels_stream(spark: SparkSession, source: str, stock: DataFrame, chec
         levels = orders.stock_levels(changed, stock).join(changed.select("product_id"), "product_id", "left_semi")
         write_batch(levels, out, batch_id)
 
-    run(ordered.writeStream.outputMode("update").foreachBatch(handle), checkpoint, "stock_levels_stream")
+    query = ordered.writeStream.outputMode("update").foreachBatch(handle)
+    return run(query, checkpoint, "stock_levels_stream", processing_time)
 
 
 def latest_per_key(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
@@ -138,7 +140,7 @@ def stock_levels_state(spark: SparkSession, out: str, stock: DataFrame) -> DataF
 
 
 def compact_stream(spark: SparkSession, source: str, checkpoint: str, state: str,
-                   max_files_per_trigger: int = 1) -> None:
+                   max_files_per_trigger: int = 1, processing_time: str | None = None):
     """Maintain the last record per (topic, partition, key) as records arrive.
 
     A streaming max_by aggregation keeps, per key, the record with the
@@ -156,7 +158,8 @@ def compact_stream(spark: SparkSession, source: str, checkpoint: str, state: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select(*ENVELOPE_COLUMNS), state, batch_id)
 
-    run(latest.writeStream.outputMode("update").foreachBatch(handle), checkpoint, "compact_latest_stream")
+    query = latest.writeStream.outputMode("update").foreachBatch(handle)
+    return run(query, checkpoint, "compact_latest_stream", processing_time)
 
 
 def compacted_view(spark: SparkSession, state: str) -> DataFrame:
@@ -171,7 +174,7 @@ def compacted_view(spark: SparkSession, state: str) -> DataFrame:
 
 
 def consume_users_stream(spark: SparkSession, source: str, schemas: list[WriterSchema], checkpoint: str,
-                         out: str, max_files_per_trigger: int = 1) -> None:
+                         out: str, max_files_per_trigger: int = 1, processing_time: str | None = None):
     """Decode registry-framed user messages as they arrive, each record once
     across restarts (reject mode: failures keep their reason)."""
     apply_defaults(spark)
@@ -181,11 +184,12 @@ def consume_users_stream(spark: SparkSession, source: str, schemas: list[WriterS
         dec = users.registry_decode(batch.where(F.col("value").isNotNull()), schemas, "reject")
         write_batch(dec.select(*RECORD_ID, *USER_FIELDS, "reason"), out, batch_id)
 
-    run(stream.writeStream.foreachBatch(handle), checkpoint, "user_consume_stream")
+    query = stream.writeStream.foreachBatch(handle)
+    return run(query, checkpoint, "user_consume_stream", processing_time)
 
 
 def archive_sink_stream(spark: SparkSession, source: str, checkpoint: str, out: str,
-                        max_files_per_trigger: int = 1) -> None:
+                        max_files_per_trigger: int = 1, processing_time: str | None = None):
     """Copy topic records into a table partitioned by topic and UTC day,
     each record exactly once across restarts."""
     apply_defaults(spark)
@@ -195,11 +199,12 @@ def archive_sink_stream(spark: SparkSession, source: str, checkpoint: str, out:
         write_batch(batch.select(*ENVELOPE_COLUMNS).withColumn("day", log_ops.utc_day()), out, batch_id,
                     ["topic", "day"])
 
-    run(stream.writeStream.foreachBatch(handle), checkpoint, "topic_archive_sink")
+    query = stream.writeStream.foreachBatch(handle)
+    return run(query, checkpoint, "topic_archive_sink", processing_time)
 
 
 def throughput_stream(spark: SparkSession, source: str, checkpoint: str, out: str,
-                      max_files_per_trigger: int = 1) -> None:
+                      max_files_per_trigger: int = 1, processing_time: str | None = None):
     """Records and bytes per topic per minute of record time. There is no
     watermark: a late record updates the minute it belongs to, however late
     it arrives; each micro-batch writes the minutes it changed."""
@@ -210,7 +215,8 @@ def throughput_stream(spark: SparkSession, source: str, checkpoint: str, out: st
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
 
-    run(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint, "topic_throughput")
+    query = counts.writeStream.outputMode("update").foreachBatch(handle)
+    return run(query, checkpoint, "topic_throughput", processing_time)
 
 
 def throughput_table(spark: SparkSession, out: str) -> DataFrame:
@@ -229,7 +235,8 @@ def file_log_stream(spark: SparkSession, log_dir: str, checkpoint: str, out: str
         dec = decode_lines(batch)
         write_batch(dec.select("file_name", "line_no", *ORDER_FIELDS, "error"), out, batch_id)
 
-    return run(lines.writeStream.foreachBatch(handle), checkpoint, "file_log_consume", processing_time)
+    query = lines.writeStream.foreachBatch(handle)
+    return run(query, checkpoint, "file_log_consume", processing_time)
 
 
 def read_output(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
@@ -241,7 +248,7 @@ def read_output(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
 
 
 def report_stream(spark: SparkSession, source: str, checkpoint: str, out: str,
-                  max_files_per_trigger: int | None = None) -> None:
+                  max_files_per_trigger: int | None = None, processing_time: str | None = None):
     """Write one report line per arriving message (its topic[partition]@offset
     label and its headers as text) to a table, each record once."""
     from ..operators.envelopes import message_report
@@ -252,4 +259,5 @@ def report_stream(spark: SparkSession, source: str, checkpoint: str, out: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
 
-    run(reports.writeStream.foreachBatch(handle), checkpoint, "message_report_stream")
+    query = reports.writeStream.foreachBatch(handle)
+    return run(query, checkpoint, "message_report_stream", processing_time)
