@@ -197,11 +197,6 @@ SELECT topic, make_timestamptz(epoch_us("timestamp") - epoch_us("timestamp") % 6
 FROM r GROUP BY ALL
 """
 
-ARCHIVE_BY_DAY_SQL = f"""
-WITH {_BOTH_RECORDS}
-SELECT {_COLS}, CAST(timezone('UTC', "timestamp") AS DATE) AS day FROM r
-"""
-
 PUBLISHED_COPY_SQL = f"""
 WITH {_ORDER_RECORDS}
 SELECT key, value, 'orders-copy' AS topic, "partition",
