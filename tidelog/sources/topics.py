@@ -37,6 +37,14 @@ def publish_kafka(envelopes: DataFrame, bootstrap: str) -> None:
         .option("kafka.bootstrap.servers", bootstrap).save()
 
 
+def publish_kafka_stream(envelopes: DataFrame, bootstrap: str, checkpoint: str):
+    """Continuously write a streaming DataFrame of envelopes to live topics;
+    the checkpoint keeps the progress, and the returned query runs until
+    stopped."""
+    return (envelopes.select("topic", "partition", "key", "value", "headers").writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap).option("checkpointLocation", checkpoint).start())
+
+
 def subscribe_archive(archive: DataFrame, topics: list[str]) -> DataFrame:
     """Records of the listed topics from an archive (a filter that reaches
     the Parquet scan)."""
