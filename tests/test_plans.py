@@ -32,3 +32,11 @@ def test_partition_windows_are_split_by_offset_range(spark, sf001):
     plan = _plan(log_jobs.retain_by_bytes_job(spark, sf001))
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("_run_bucket" in w or "_run_total" in w for w in windows)
+
+
+def test_topic_lookups_are_broadcast(spark, sf001):
+    # Joins on a topic or partition go to broadcast lookups, never a shuffle on those few keys.
+    for df in (log_jobs.partition_by_key_crc32_job(spark, sf001), log_jobs.replay_from_time_job(spark, sf001),
+               log_jobs.sequence_append_job(spark, sf001)):
+        plan = _plan(df)
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

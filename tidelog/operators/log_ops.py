@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.bytes import octets
 from ..schemas import ENVELOPE_COLUMNS
+from .joins import broadcast_if_small
 from .running import offset_bucket, row_numbers, running, time_bucket
 
 PARTITION_KEY = ["topic", "partition"]
@@ -112,7 +113,7 @@ def apply_retention(records: DataFrame, configs: DataFrame, as_of) -> DataFrame:
         "topic",
         F.array_contains(F.transform(F.split("cleanup_policy", ","), lambda s: F.trim(s)), "delete").alias("_del"),
         F.col("retention_ms").alias("_rms"), F.col("retention_bytes").alias("_rbytes"))
-    df = records.join(cfg, "topic", "left")
+    df = records.join(broadcast_if_small(cfg), "topic", "left")
     delete = F.coalesce(F.col("_del"), F.lit(False))
     # Compared in whole milliseconds (as_of is a whole millisecond), so large
     # retention settings cannot overflow.
@@ -146,7 +147,7 @@ def sequence_append(existing: DataFrame, new: DataFrame) -> DataFrame:
     top = existing.groupBy("topic", "partition").agg(F.max("offset").alias("_max"))
     numbered = row_numbers(new.select("topic", "partition", F.col("offset").alias("old_offset"), "timestamp"),
                            PARTITION_KEY, time_bucket(), ["timestamp", "old_offset"], "_n")
-    out = numbered.join(top, PARTITION_KEY, "left")
+    out = numbered.join(broadcast_if_small(top), PARTITION_KEY, "left")
     return out.select("topic", "partition", "old_offset",
                       (F.coalesce(F.col("_max") + 1, F.lit(0)) + F.col("_n") - 1).cast("long").alias("offset"))
 
@@ -163,7 +164,7 @@ def replay(records: DataFrame, topic: str, ranges: DataFrame | None = None,
     if ranges is None:
         ranges = recs.groupBy("topic", "partition").agg((F.min("offset") + skip).alias("start")) \
             .withColumn("end", F.col("start") + length)
-    sel = recs.join(ranges, PARTITION_KEY).where(
+    sel = recs.join(broadcast_if_small(ranges), PARTITION_KEY).where(
         (F.col("offset") >= F.col("start")) & (F.col("offset") < F.col("end"))).drop("start", "end")
     out = row_numbers(sel, PARTITION_KEY, offset_bucket(), ["offset"], "seq")
     return out.select(*ENVELOPE_COLUMNS, F.col("seq").cast("long"))
@@ -180,7 +181,8 @@ def replay_from_time(records: DataFrame, topic: str, when) -> DataFrame:
     or after `when`, including later records whose own time is older."""
     recs = records.where(F.col("topic") == topic)
     starts = first_offset_at(recs, when)
-    return recs.join(starts, PARTITION_KEY).where(F.col("offset") >= F.col("start")) \
+    return recs.join(broadcast_if_small(starts), PARTITION_KEY) \
+        .where(F.col("offset") >= F.col("start")) \
         .select("topic", "partition", "offset", "timestamp", "value")
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.hashing import crc32_partition, murmur2_partition
+from .joins import broadcast_if_small
 from .running import row_numbers, time_bucket
 
 
 def with_partition_count(records: DataFrame, configs: DataFrame) -> DataFrame:
-    """Attach each record's topic partition count (one row per topic; the
-    join side is small and adaptive execution broadcasts it by size)."""
-    return records.join(configs.select("topic", F.col("partitions").alias("_parts")), "topic")
+    """Attach each record's topic partition count (one row per topic,
+    broadcast after a size check)."""
+    return records.join(broadcast_if_small(configs.select("topic", F.col("partitions").alias("_parts"))), "topic")
 
 
 def partition_by_key_crc32(records: DataFrame, configs: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from .joins import broadcast_if_small
 from .log_ops import _ts, first_offset_at, topic_partitions
 from .running import OFFSET_BUCKET, offset_bucket
 
@@ -41,9 +42,9 @@ def resume_from_positions(records: DataFrame, commits: DataFrame) -> DataFrame:
     offset >= position, or every record when the position is unset/missing.
     Groups are independent, so a record appears once per group."""
     pos = current_positions(commits).select(*POSITION_KEY, "next_offset")
-    gt = group_topics(commits)
+    gt = broadcast_if_small(group_topics(commits))
     df = records.select("topic", "partition", "offset").join(gt, "topic")
-    df = df.join(pos, POSITION_KEY, "left")
+    df = df.join(broadcast_if_small(pos), POSITION_KEY, "left")
     return df.where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))) \
         .select(*POSITION_KEY, "offset")
 
@@ -66,7 +67,7 @@ def _unread_stats(records: DataFrame, positions: DataFrame) -> DataFrame:
         .groupBy(*POSITION_KEY).agg(F.sum("n").alias("n_later"), F.min("t_min").alias("t_later"))
     # Records inside the position's own range.
     inside = records.select("topic", "partition", "offset", "timestamp", b.alias("pbucket")) \
-        .join(pos.where(F.col("next_offset").isNotNull()), ["topic", "partition", "pbucket"]) \
+        .join(broadcast_if_small(pos.where(F.col("next_offset").isNotNull())), ["topic", "partition", "pbucket"]) \
         .where(F.col("offset") >= F.col("next_offset")) \
         .groupBy(*POSITION_KEY).agg(F.count(F.lit(1)).alias("n_in"), F.min("timestamp").alias("t_in"))
     return positions.join(later, POSITION_KEY, "left").join(inside, POSITION_KEY, "left").select(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions.hashing import crc32_partition
 from ..functions.order_json import encode_order_json, items_total, order_struct
 from ..operators import envelopes, orders, positions
+from ..operators.joins import broadcast_if_small
 from ..operators.partitioning import keyed_or_round_robin
 from ..operators.running import row_numbers
 from ..schemas import ENVELOPE_COLUMNS, ORDER_FIELDS, RECORD_ID
@@ -169,7 +170,7 @@ def order_topic_consume_job(spark: SparkSession, data_dir: str, group_id: str =
     recs = _records(spark, data_dir, ["value"]).where(F.col("topic").isin(*names))
     commits = load(spark, data_dir, "consumer_commits").where(F.col("group_id") == group_id)
     pos = positions.current_positions(commits).select("topic", "partition", "next_offset")
-    todo = recs.join(pos, ["topic", "partition"], "left").where(
+    todo = recs.join(broadcast_if_small(pos), ["topic", "partition"], "left").where(
         F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))).drop("next_offset")
     dec = decode_order_values(todo)
     ok = F.col("reason").isNull()

@@ -8,6 +8,7 @@ from ..functions.bytes import utf8_text
 from ..functions.hashing import crc32_partition
 from ..functions.registry import encode_user_body, frame, load_writer_schemas, pick_schema_id
 from ..operators import envelopes, log_ops, positions, users
+from ..operators.joins import broadcast_if_small
 from ..operators.running import row_numbers, time_bucket
 from ..schemas import ENVELOPE_COLUMNS, RECORD_ID, USER_FIELDS
 from ..session import apply_defaults, new_work_dir
@@ -130,7 +131,7 @@ def user_produce_job(spark: SparkSession, data_dir: str, topic: str = "users") -
     existing = _user_records(spark, data_dir).where(F.col("topic") == topic)
     top = existing.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_base"))
     numbered = row_numbers(env, ["topic", "partition"], time_bucket(), ["timestamp", "entry_id"], "_n") \
-        .join(top, ["topic", "partition"], "left")
+        .join(broadcast_if_small(top), ["topic", "partition"], "left")
     out = numbered.select("key", "value", "topic", "partition",
                           (F.coalesce("_base", F.lit(0)) + F.col("_n") - 1).cast("long").alias("offset"),
                           "timestamp", F.col("timestampType").cast("int"), "headers")
@@ -149,7 +150,7 @@ def user_consume_job(spark: SparkSession, data_dir: str, group_id: str = "profil
     recs = _user_records(spark, data_dir).where(F.col("topic").isin(*topic_names) & F.col("value").isNotNull())
     commits = load(spark, data_dir, "consumer_commits").where(F.col("group_id") == group_id)
     pos = positions.current_positions(commits).select("topic", "partition", "next_offset")
-    todo = recs.join(pos, ["topic", "partition"], "left").where(
+    todo = recs.join(broadcast_if_small(pos), ["topic", "partition"], "left").where(
         F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))).drop("next_offset")
     dec = users.registry_decode(todo, _schemas(spark, data_dir), "fail" if mode == "fail" else "reject")
     work = new_work_dir(spark, "user-consume")

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..operators.joins import broadcast_if_small
 from ..operators.running import offset_bucket, row_numbers
 from ..schemas import ENVELOPE, ENVELOPE_COLUMNS
 from .snapshots import list_dirs
@@ -84,7 +85,7 @@ def publish_to_archive(envelopes: DataFrame, path: str, timestamp_type: int = 0)
     numbered = row_numbers(src.withColumnRenamed("offset", "_src_offset"), ["topic", "partition"],
                            offset_bucket("_src_offset"), ["_src_offset"], "_n")
     if top is not None:
-        numbered = numbered.join(top, ["topic", "partition"], "left")
+        numbered = numbered.join(broadcast_if_small(top), ["topic", "partition"], "left")
         base = F.coalesce(F.col("_base"), F.lit(0))
     else:
         base = F.lit(0)
