@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidelog.operators.joins import broadcast_if_small
 from tidelog.session import new_work_dir, ship_package
 from tidelog.sources.tables import load, write_and_read
 
@@ -32,3 +33,13 @@ def python_tasks(spark: SparkSession) -> None:
 def groups_for(rows: int, per_group: int) -> int:
     """How many groups of about `per_group` rows hold `rows` rows."""
     return max(1, math.ceil(rows / per_group))
+
+
+def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents whose doc_id isn't in `gone`, with their columns unchanged.
+
+    Few documents go as a rule, so their ids are sent to the texts, not the
+    texts through a shuffle; very many ids fall back to a shuffled join.
+    """
+    gone = materialise(gone.select("doc_id"), "dropped-ids")
+    return docs.join(broadcast_if_small(gone), "doc_id", "left_anti").select(*docs.columns)

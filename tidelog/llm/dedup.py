@@ -200,6 +200,11 @@ def earlier_half(docs: DataFrame) -> Column:
     return F.col("doc_id") <= ((low + high) // 2 if low is not None else 0)
 
 
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """The documents without repeats: of equal texts the smallest doc_id stays."""
+    return common.without(docs, deduplicate(docs, earlier_half(docs)).filter("not kept").select("doc_id"))
+
+
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact duplicates among all documents: the later half of the ids against the earlier."""
     docs = common.documents(spark, data_dir)

@@ -285,9 +285,9 @@ def _verified(docs: DataFrame, groups: DataFrame, entries: DataFrame) -> DataFra
 
 
 def first_of_each_class(docs: DataFrame) -> DataFrame:
-    """One document, that with the smallest id, of each class of near duplicates."""
-    stay = near_duplicates(docs).filter("doc_id = class_id").select("doc_id")
-    return docs.join(stay, "doc_id", "left_semi").select(*docs.columns)
+    """The documents without those that have a near duplicate of smaller doc_id in their class."""
+    gone = near_duplicates(docs).filter("doc_id != class_id").select("doc_id")
+    return common.without(docs, gone)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
