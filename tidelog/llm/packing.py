@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -24,8 +26,9 @@ END_OF_DOCUMENT = 1
 # that is not full, so a group should fill many hundred sequences.
 PIECES_PER_GROUP = 8192
 # Words whose ids a Python worker remembers; beyond that it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 700_000
 _BLOCK_CHARS = 1 << 20
+_MARKS = tuple(".,;:!?")
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = PIECES + ", sequence_id long, offset long"
@@ -36,15 +39,18 @@ _encoders: dict[int, "WordEncoder"] = {}
 class WordEncoder:
     """Token ids of texts, as little-endian 32-bit integers.
 
-    The tokenizer never joins characters across a space or a newline, so each
-    run of other characters is encoded once and looked up from then on.
+    The tokenizer never joins characters across a space or a newline, nor
+    letters with other characters, and it ignores case. So each run between
+    spaces is looked up, and only runs of letters that are new in any case and
+    before any mark have to be encoded.
     """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[str, bytes] = {"": b""}  # runs as they stand in texts
+        self.parts: dict[str, bytes] = {"": b""}  # lower-case letters, marks, and all other runs
 
     def encode(self, text: str) -> bytes:
         return b"".join(self._block(b) for b in _blocks(text))
@@ -55,12 +61,45 @@ class WordEncoder:
         if None in found:
             if len(self.known) > REMEMBERED_WORDS:
                 self.known = {"": b""}
-            new = list({w for w in words if w not in self.known})
-            for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.asarray(e.ids, dtype="<u4").tobytes()
+            new = {w: _parts(w) for w in words if w not in self.known}
+            self._learn({p for parts in new.values() for p in parts})
+            self.known |= {w: self.parts[a] + self.parts[b] for w, (a, b) in new.items()}
             found = [self.known[w] for w in words]
         return b"".join(found)
 
+    def _learn(self, parts: set[str]) -> None:
+        if len(self.parts) > REMEMBERED_WORDS:
+            self.parts = {"": b""}
+        others = []
+        for part in parts:
+            if part not in self.parts:
+                if part.isalpha() and part.islower() and is_normalized("NFC", part):
+                    # Already what the tokenizer makes of its input, but for the alphabet of bytes.
+                    tokens = self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(_BYTE_LETTERS))
+                    self.parts[part] = array("I", [t.id for t in tokens]).tobytes()
+                else:
+                    others.append(part)
+        for part, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.parts[part] = array("I", e.ids).tobytes()
+
+
+def _byte_letters() -> dict[int, int]:
+    """Byte-level tokenizers write printable bytes as they are and number the others from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in printable)}
+
+
+_BYTE_LETTERS = _byte_letters()
+
+
+def _parts(word: str) -> tuple[str, str]:
+    """A word's lower-case letters and the mark after them; any other run as it is.
+
+    Capital sigma is left to the tokenizer: Python writes it in two ways.
+    """
+    letters, mark = (word[:-1], word[-1]) if word[-1:] in _MARKS else (word, "")
+    return (letters.lower(), mark) if letters.isalpha() and "\u03a3" not in letters else (word, "")
+
 
 def _blocks(text: str) -> Iterator[str]:
     """Cut a very long text at spaces, so that its words are never all held at once."""
