@@ -151,7 +151,7 @@ def test_user_consume_job(spark, sf001, writers):
         want[rid] = (f"{rid[0]}[{rid[1]}]@{rid[2]}", vals, models.header_map(r["headers"]))
     got = {(r.topic, r.partition, r.offset): (r.report, None if r.name is None and r.favorite_number is None else
                                               (r.name, r.favorite_number, r.favorite_color), r.headers_map)
-           for r in user_jobs.user_consume_job(spark, sf001).collect()}
+           for r in user_jobs.user_consume_quarantine_job(spark, sf001).collect()}
     assert got == want
 
 

@@ -208,7 +208,7 @@ def order_struct(prefix: str = "") -> Column:
 
 def encode_order_json(order: Column) -> Column:
     """Order struct -> UTF-8 JSON bytes, keys in declaration order, no white space."""
-    return F.encode(F.to_json(order), "UTF-8")
+    return F.encode(F.to_json(order, {"ignoreNullFields": "false"}), "UTF-8")
 
 
 def items_total(items: Column) -> Column:

@@ -28,7 +28,7 @@ def headers_to_map(headers: Column) -> Column:
     """
     keys = F.transform(headers, lambda h: h["key"])
     last = F.filter(headers, lambda h, i: h["key"].isNotNull() & ~F.exists(
-        F.slice(keys, i + 2, F.size(headers) - i - 1), lambda k: k == h["key"]))
+        F.slice(keys, i + 2, F.size(headers) - i - 1), lambda k: k.eqNullSafe(h["key"])))
     entries = F.transform(last, lambda h: F.struct(h["key"].alias("key"), utf8_text(h["value"]).alias("value")))
     return F.when(F.size(headers) > 0, F.map_from_entries(entries))
 

@@ -32,6 +32,25 @@ def commit_positions(consumed: DataFrame, partitions: DataFrame, group_id: str)
         F.lit(group_id).alias("group_id"), "topic", F.col("partition").cast("int"), "next_offset")
 
 
+def unread_by_group(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """Records at or after one group's positions (topic, partition,
+    next_offset); without a position, all records of the partition."""
+    return records.join(broadcast_if_small(positions.select("topic", "partition", "next_offset")),
+                        ["topic", "partition"], "left") \
+        .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))).drop("next_offset")
+
+
+def advance_positions(read: DataFrame, positions: DataFrame, partitions: DataFrame, group_id: str) -> DataFrame:
+    """The group's positions after reading `read`: the last offset plus 1 per
+    partition. Where nothing was read the position stays as it was, and a
+    partition that was never read stays unset."""
+    known = partitions.select("topic", F.col("partition").cast("int")).unionByName(
+        positions.select("topic", "partition")).distinct()
+    old = positions.select("topic", "partition", F.col("next_offset").alias("_old"))
+    return commit_positions(read, known, group_id).join(old, ["topic", "partition"], "left").select(
+        *POSITION_KEY, F.coalesce("next_offset", "_old").alias("next_offset"))
+
+
 def group_topics(commits: DataFrame) -> DataFrame:
     """(group_id, topic) pairs a group has committed for."""
     return commits.select("group_id", "topic").distinct()

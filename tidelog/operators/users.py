@@ -33,7 +33,7 @@ def typed_ingest(entries: DataFrame) -> DataFrame:
     # Entries sharing an entry_id are exact copies: a hash distinct keeps one.
     e = entries.distinct()
     name, num, color = (_trim_form(F.col(c)) for c in USER_FIELDS)
-    number = F.when(num.rlike("^[+-]?[0-9]+$"), num.try_cast("long"))
+    number = F.when(num.rlike(r"^[+-]?[0-9]+\z"), num.try_cast("long"))
     df = e.select("entry_id", "entered_at", name.alias("_n"), num.alias("_s"), color.alias("_c"),
                   number.alias("_v"))
     reason = (F.when(~_token_ok(F.col("_n")), F.lit("reading name failed"))

@@ -207,11 +207,11 @@ def partition_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compacted_table_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a compacted users table from records below each partition's
-    median offset, then upsert the remaining records into it (twice, to show
+    approximate median offset, then upsert the remaining records into it (twice, to show
     the merge is idempotent); deletes remove keys."""
     from ..sources.snapshots import SnapshotTable
     recs = _users(spark, data_dir)
-    med = recs.groupBy("topic", "partition").agg(F.median("offset").alias("_median"))
+    med = recs.groupBy("topic", "partition").agg(F.percentile_approx("offset", 0.5).alias("_median"))
     split = recs.join(med, ["topic", "partition"])
     older = split.where(F.col("offset") < F.col("_median")).drop("_median")
     batch = split.where(F.col("offset") >= F.col("_median")).drop("_median")

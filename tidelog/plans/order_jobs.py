@@ -12,7 +12,7 @@ from ..operators.partitioning import keyed_or_round_robin
 from ..operators.running import row_numbers
 from ..schemas import ENVELOPE_COLUMNS, ORDER_FIELDS, RECORD_ID
 from ..session import apply_defaults, new_work_dir
-from ..sources import jsonl, topics
+from ..sources import commits, jsonl, topics
 from ..sources.tables import load, load_records, write_and_read, write_table
 
 
@@ -41,7 +41,7 @@ def order_json_decode_job(spark: SparkSession, data_dir: str) -> DataFrame:
     dec = orders.order_json_decode(_records(spark, data_dir, ["value"]))
     out = new_work_dir(spark, "order-decode")
     dec = write_and_read(dec, f"{out}/decoded")
-    write_table(dec.where("rejected").select(*RECORD_ID), f"{out}/quarantine")
+    write_table(orders.order_rejects(_records(spark, data_dir, ["value"])), f"{out}/quarantine")
     return dec
 
 
@@ -161,26 +161,30 @@ def order_topic_produce_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "key", "topic", "partition", "offset", *[F.col(f"o.{f}").alias(f) for f in ORDER_FIELDS])
 
 
-def order_topic_consume_job(spark: SparkSession, data_dir: str, group_id: str = "billing") -> DataFrame:
+def order_topic_consume_job(spark: SparkSession, data_dir: str, group_id: str = "billing",
+                            commits_path: str | None = None) -> DataFrame:
     """Read the order topics from the group's positions (earliest when none),
     decode, report each message, keep undecodable ones as errors, and commit
-    the next positions."""
+    the next positions.
+
+    Positions are read from consumer_commits and from `commits_path`, and
+    appended there, so the next run goes on where this one stopped.
+    """
     from ..functions.order_json import decode_order_values
-    names = ["orders", "orders-backfill"]
+    names, work = ["orders", "orders-backfill"], new_work_dir(spark, "order-consume")
+    commits_path = commits_path or f"{work}/commits"
     recs = _records(spark, data_dir, ["value"]).where(F.col("topic").isin(*names))
-    commits = load(spark, data_dir, "consumer_commits").where(F.col("group_id") == group_id)
-    pos = positions.current_positions(commits).select("topic", "partition", "next_offset")
-    todo = recs.join(broadcast_if_small(pos), ["topic", "partition"], "left").where(
-        F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))).drop("next_offset")
-    dec = decode_order_values(todo)
+    saved = commits.with_saved(load(spark, data_dir, "consumer_commits"), commits_path).where(
+        (F.col("group_id") == group_id) & F.col("topic").isin(*names))
+    pos = write_and_read(positions.current_positions(saved), f"{work}/positions")
+    dec = decode_order_values(positions.unread_by_group(recs, pos))
     ok = F.col("reason").isNull()
     out = dec.select(*RECORD_ID, envelopes.report_label().alias("report"),
                      *[F.when(ok, F.col(f)).alias(f) for f in ORDER_FIELDS],
                      F.when(~ok, F.lit("undecodable")).alias("error"))
-    work = new_work_dir(spark, "order-consume")
     out = write_and_read(out, f"{work}/consumed")
     parts = out.select("topic", "partition").distinct()
-    write_table(positions.commit_positions(out, parts, group_id), f"{work}/commits")
+    commits.save(positions.advance_positions(out, pos, parts, group_id), commits_path)
     return out
 
 

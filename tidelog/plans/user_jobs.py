@@ -12,7 +12,7 @@ from ..operators.joins import broadcast_if_small
 from ..operators.running import row_numbers, time_bucket
 from ..schemas import ENVELOPE_COLUMNS, RECORD_ID, USER_FIELDS
 from ..session import apply_defaults, new_work_dir
-from ..sources import topics
+from ..sources import commits, topics
 from ..sources.tables import load, load_records, write_and_read, write_table
 
 
@@ -106,7 +106,7 @@ def users_avro_to_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("reason").isNull())
     js = F.encode(F.to_json(F.struct("favorite_color", "favorite_number", "name")), "UTF-8")
     out = dec.select(F.col("topic").alias("source_topic"), "partition", F.col("offset").alias("source_offset"),
-                     "key", F.lit("users-json").alias("topic"), js.alias("value"), "headers")
+                     "key", F.lit("users-json").alias("topic"), js.alias("value"), "headers", "timestamp", "timestampType")
     written = write_and_read(out, new_work_dir(spark, "users-json"))
     return written.select("source_topic", "partition", "source_offset", "key", "topic", "value")
 
@@ -140,23 +140,34 @@ def user_produce_job(spark: SparkSession, data_dir: str, topic: str = "users") -
 
 
 def user_consume_job(spark: SparkSession, data_dir: str, group_id: str = "profile-cache",
-                     topic_names=("users",), mode: str = "quarantine") -> DataFrame:
+                     topic_names=("users",), mode: str = "fail", commits_path: str | None = None) -> DataFrame:
     """Read the users topics from the group's positions, decode frames,
     report each message with its headers and commit the next positions.
 
     mode 'fail' aborts on the first undecodable frame; 'quarantine' writes
     such frames to a quarantine table and returns them with null fields.
+    Positions are read from consumer_commits and from `commits_path`, and
+    appended there, so the next run goes on where this one stopped. Deletions
+    (null values) give no row but count as read.
     """
-    recs = _user_records(spark, data_dir).where(F.col("topic").isin(*topic_names) & F.col("value").isNotNull())
-    commits = load(spark, data_dir, "consumer_commits").where(F.col("group_id") == group_id)
-    pos = positions.current_positions(commits).select("topic", "partition", "next_offset")
-    todo = recs.join(broadcast_if_small(pos), ["topic", "partition"], "left").where(
-        F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))).drop("next_offset")
-    dec = users.registry_decode(todo, _schemas(spark, data_dir), "fail" if mode == "fail" else "reject")
     work = new_work_dir(spark, "user-consume")
-    dec = write_and_read(dec.select(*RECORD_ID, *USER_FIELDS, "reason", "headers"), f"{work}/decoded")
-    write_table(dec.where(F.col("reason").isNotNull()), f"{work}/quarantine")
+    commits_path = commits_path or f"{work}/commits"
+    recs = _user_records(spark, data_dir).where(F.col("topic").isin(*topic_names))
+    saved = commits.with_saved(load(spark, data_dir, "consumer_commits"), commits_path).where(
+        (F.col("group_id") == group_id) & F.col("topic").isin(*topic_names))
+    pos = write_and_read(positions.current_positions(saved), f"{work}/positions")
+    dec = users.registry_decode(positions.unread_by_group(recs, pos), _schemas(spark, data_dir),
+                                "fail" if mode == "fail" else "reject")
+    dec = write_and_read(dec.select(*RECORD_ID, "value", *USER_FIELDS, "reason", "headers"), f"{work}/decoded")
+    write_table(dec.where(F.col("reason").isNotNull()).select(*RECORD_ID, "value", "reason"), f"{work}/quarantine")
     cfg = load(spark, data_dir, "topic_configs").where(F.col("topic").isin(*topic_names))
-    write_table(positions.commit_positions(dec, log_ops.topic_partitions(cfg), group_id), f"{work}/commits")
+    seen = positions.unread_by_group(load(spark, data_dir, "user_log").where(F.col("topic").isin(*topic_names))
+                                     .select(*RECORD_ID), pos)
+    commits.save(positions.advance_positions(seen, pos, log_ops.topic_partitions(cfg), group_id), commits_path)
     return dec.select(*RECORD_ID, envelopes.report_label().alias("report"), *USER_FIELDS,
                       envelopes.headers_to_map(F.col("headers")).alias("headers_map"))
+
+
+def user_consume_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """user_consume_job for topics that hold undecodable frames."""
+    return user_consume_job(spark, data_dir, mode="quarantine")

@@ -61,9 +61,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a table and return it read back; this also cuts the lineage."""
+    """Write a table and return it read back; this also cuts the lineage.
+
+    Columns that become folder names keep their type: topic "0042" stays text.
+    """
     write_table(df, path, partition_by)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
