@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["order_log", "user_log", "schema_registry", "topic_configs", "order_lines", "user_entries",
+TABLES = ["order_log", "order_sends", "user_log", "schema_registry", "topic_configs", "order_lines", "user_entries",
           "user_documents", "consumer_commits", "stock", "orders", "lineitem", "customer", "part"]
 
 

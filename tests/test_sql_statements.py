@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same, duck, rows_of
-from tidelog.plans import log_jobs, log_sql, order_jobs, order_sql, position_jobs, position_sql
+from tidelog.plans import delivery_jobs, log_jobs, log_sql, order_jobs, order_sql, position_jobs, position_sql
 
 CASES = {
     "compact_latest": (log_jobs.compact_latest_job, log_sql.LAST_RECORD_PER_KEY_SQL),
@@ -37,6 +37,10 @@ CASES = {
     "commit_positions": (position_jobs.commit_positions_job, position_sql.COMMITTED_AFTER_READ_SQL),
     "positions_reset_to_time": (position_jobs.positions_reset_to_time_job, position_sql.RESET_TO_TIME_SQL),
     "order_assemble": (order_jobs.order_assemble_job, order_sql.ASSEMBLED_ORDERS_SQL),
+    "delivery_audit_job": (delivery_jobs.delivery_audit_job, delivery_jobs.DELIVERY_AUDIT_SQL),
+    "producer_retry_dedupe": (delivery_jobs.producer_retry_dedupe_job, delivery_jobs.RECORDS_WITHOUT_RETRIES_SQL),
+    "schema_evolution_timeline": (delivery_jobs.schema_evolution_timeline_job, delivery_jobs.SCHEMA_TIMELINE_SQL),
+    "consumer_group_rebalance_gaps": (delivery_jobs.consumer_group_rebalance_gaps_job, delivery_jobs.REBALANCE_GAPS_SQL),
     "group_lag_overview": (position_jobs.group_lag_overview_job, position_sql.GROUP_LAG_OVERVIEW_SQL),
 }
 
