@@ -23,10 +23,12 @@ from tidelog.llm import common
 
 SPACE = "▁"
 BEST = 3
-REMEMBERED_UNITS = 500_000
+REMEMBERED_UNITS = 1_000_000
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _YIELD_BYTES = 8 << 20
 _NEVER = float("-inf")
+_NO_BEGINNING = object()
+_MARKS = ".,;:!?"
 ENCODED = "doc_id long, rank int, score double, ids binary"
 
 _lattices: dict[int, "Lattice"] = {}
@@ -43,6 +45,9 @@ class Lattice:
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int], byte_score: float):
         self.pieces, self.byte_ids, self.byte_score = pieces, byte_ids, byte_score
         self.longest = max(map(len, pieces), default=1)
+        # Every beginning of a piece, with the piece if it is one itself.
+        self.beginnings = {p[:n]: pieces.get(p[:n]) for p in pieces for n in range(1, len(p) + 1)}
+        self.neighbours = {p[i:i + 2] for p in pieces for i in range(len(p) - 1)}
         # Where no piece goes on after a word, words are lattices of their own.
         self.by_word = not any(SPACE in p.lstrip(SPACE) for p in pieces)
         self.known: dict[str, tuple[bytes, float, float]] = {}
@@ -70,30 +75,28 @@ class Lattice:
             data = unit[end - 1].encode("utf-8", "replace")
             yield end - 1, self.byte_score * len(data), tuple(self.byte_ids[b] for b in data)
 
-    def forward(self, unit: str) -> tuple[list[float], list[float], list[tuple[int, float, tuple[int, ...]]]]:
-        """Best and second best score of every prefix, and the piece that the best ends with."""
-        get, best, second, last = self.pieces.get, [0.0], [_NEVER], [(0, 0.0, ())]
-        for end in range(1, len(unit) + 1):
-            one, two, edge = _NEVER, _NEVER, None
-            for start in range(max(0, end - self.longest), end):
-                if piece := get(unit[start:end]):
-                    score = best[start] + piece[1]
-                    if score > one:
-                        one, two, edge = score, one, (start, piece[1], piece[:1])
-                    elif score > two:
-                        two = score
-                    if (score := second[start] + piece[1]) > two:
-                        two = score
-            if unit[end - 1] not in self.pieces:
-                *_, spelled = self.edges(unit, end)
-                for score in (best[end - 1] + spelled[1], second[end - 1] + spelled[1]):
-                    if score > one:
-                        one, two, edge = score, one, spelled
-                    elif score > two:
-                        two = score
-            best.append(one)
-            second.append(two)
-            last.append(edge)
+    def forward(self, unit: str) -> tuple[list[float], list[float], list[tuple[int, tuple[int, ...]]]]:
+        """Best and second best score of every prefix, and the start and ids of the best's last piece."""
+        size, known, pieces = len(unit), self.beginnings, self.pieces
+        best, second, last = [0.0] + [_NEVER] * size, [_NEVER] * (size + 1), [(0, ())] * (size + 1)
+        for start in range(size):
+            first, next_best, found = best[start], second[start], []
+            if unit[start] not in pieces:
+                *_, (_, score, ids) = self.edges(unit, start + 1)
+                found.append((start + 1, score, ids))
+            for end in range(start + 1, size + 1):
+                piece = known.get(unit[start:end], _NO_BEGINNING)
+                if piece is _NO_BEGINNING:
+                    break
+                if piece:
+                    found.append((end, piece[1], piece[:1]))
+            for end, score, ids in found:
+                total = first + score
+                if total > best[end]:
+                    second[end] = max(best[end], next_best + score)
+                    best[end], last[end] = total, (start, ids)
+                elif total > second[end]:
+                    second[end] = total
         return best, second, last
 
     def n_best(self, unit: str, n: int) -> list[tuple[float, bytes]]:
@@ -120,12 +123,17 @@ class Lattice:
         if (known := self.known.get(unit)) is None:
             if len(self.known) >= REMEMBERED_UNITS:
                 self.known = {}
-            best, second, last = self.forward(unit)
-            ids, at = [], len(unit)
-            while at:
-                ids += reversed(last[at][2])
-                at = last[at][0]
-            known = self.known[unit] = (array("I", reversed(ids)).tobytes(), best[-1], best[-1] - second[-1])
+            if len(unit) > 1 and unit[-1] in _MARKS and unit[-2:] not in self.neighbours:  # no piece reaches over
+                word, mark = self.look_up(unit[:-1]), self.look_up(unit[-1])
+                known = (word[0] + mark[0], word[1] + mark[1], min(word[2], mark[2]))
+            else:
+                best, second, last = self.forward(unit)
+                ids, at = [], len(unit)
+                while at:
+                    ids += reversed(last[at][1])
+                    at = last[at][0]
+                known = (array("I", reversed(ids)).tobytes(), best[-1], best[-1] - second[-1])
+            self.known[unit] = known
         return known
 
     def encode(self, text: str, n: int) -> list[tuple[float, bytes]]:
@@ -136,11 +144,15 @@ class Lattice:
         """
         marked = (SPACE + text if text else "").replace(" ", SPACE)
         units = _UNIT.findall(marked) if self.by_word else [marked] if marked else []
-        parts = [self.look_up(u) for u in units]
-        score, ids = sum(p[1] for p in parts), [p[0] for p in parts]
-        close = nsmallest(n - 1, ((p[2], i) for i, p in enumerate(parts) if p[2] < -_NEVER))
+        get = self.known.get
+        parts = [get(u) or self.look_up(u) for u in units]
+        ids, scores, gaps = map(list, zip(*parts)) if parts else ([], [], [])
+        score, close = sum(scores), []
+        while gaps and len(close) < n - 1 and (least := min(gaps)) < -_NEVER:
+            close.append(gaps.index(least))
+            gaps[close[-1]] = -_NEVER
         chosen = [(0.0, ())]  # loss, and changes as (place, ids)
-        for _, i in close:
+        for i in close:
             options = self.n_best(units[i], n)
             chosen = nsmallest(n, ((loss + options[0][0] - s, changes + (((i, new),) if r else ()))
                                    for loss, changes in chosen for r, (s, new) in enumerate(options)), key=lambda x: x[0])
