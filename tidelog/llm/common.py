@@ -10,6 +10,8 @@ from tidelog.operators.joins import broadcast_if_small
 from tidelog.session import new_work_dir, ship_package
 from tidelog.sources.tables import load, write_and_read
 
+BATCH_BYTES = str(4 << 20)
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "documents")
@@ -26,7 +28,12 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
 
 
 def python_tasks(spark: SparkSession) -> None:
-    """Make this package importable in Python workers."""
+    """Make this package importable in Python workers, and hand them texts in small batches.
+
+    Workers keep the memory of their largest batch, so batches are bounded by
+    bytes: 10,000 long texts at once would fill an executor.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     ship_package(spark)
 
 
