@@ -40,3 +40,17 @@ def test_topic_lookups_are_broadcast(spark, sf001):
                log_jobs.sequence_append_job(spark, sf001)):
         plan = _plan(df)
         assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_reports_do_not_shuffle_message_values(spark, sf001):
+    for job in (log_jobs.message_report_job, log_jobs.headers_to_map_job, log_jobs.header_key_usage_job,
+                log_jobs.topic_partition_summary_job, log_jobs.retention_preview_job):
+        shuffles = [line for line in _plan(job(spark, sf001)).splitlines() if "Exchange hashpartitioning" in line]
+        assert shuffles and not any(" value#" in line or "(value#" in line for line in shuffles)
+
+
+def test_replay_selects_before_it_drops_copies(spark, sf001):
+    # Plans read from the result down to the scan: the range join comes below the shuffle of whole messages.
+    plan = _plan(log_jobs.replay_from_time_job(spark, sf001))
+    assert plan.index("value#") < plan.index("BroadcastHashJoin")
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")

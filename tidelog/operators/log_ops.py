@@ -35,6 +35,14 @@ def record_size(df_key: str = "key", df_value: str = "value") -> Column:
     return octets(F.col(df_key)) + octets(F.col(df_value))
 
 
+def sized(archive: DataFrame) -> DataFrame:
+    """One narrow row per record: its id, time and size, and whether key and
+    value are null. Exact copies are dropped after the messages are reduced to
+    these, so no message is shuffled."""
+    return archive.select(*PARTITION_KEY, "offset", "timestamp", record_size().alias("size"),
+                          F.col("key").isNull().alias("null_key"), F.col("value").isNull().alias("null_value")).distinct()
+
+
 # ------------------------------------------------------------ compaction
 
 def compact_latest(records: DataFrame) -> DataFrame:
@@ -100,14 +108,15 @@ def retain_by_bytes(records: DataFrame, max_bytes: int) -> DataFrame:
     return df.where(F.col("newest_bytes") <= F.lit(max_bytes)).drop("newest_bytes")
 
 
-def apply_retention(records: DataFrame, configs: DataFrame, as_of) -> DataFrame:
+def apply_retention(records: DataFrame, configs: DataFrame, as_of, size: Column | None = None) -> DataFrame:
     """Mark each record with `kept` under its topic's settings.
 
     For topics whose cleanup_policy contains 'delete': a record survives the
     time rule when retention_ms = -1 or timestamp >= as_of - retention_ms;
     then, if retention_bytes != -1, only the newest survivors of each
     partition whose running size stays within retention_bytes are kept.
-    Other topics keep everything.
+    Other topics keep everything. `size` is the bytes of a record, by default
+    those of its key and value.
     """
     cfg = configs.select(
         "topic",
@@ -121,7 +130,7 @@ def apply_retention(records: DataFrame, configs: DataFrame, as_of) -> DataFrame:
     time_ok = ~delete | (F.col("_rms") == -1) | (F.unix_millis("timestamp") >= cutoff_ms)
     df = df.withColumn("_time_ok", time_ok)
     df = running(df, PARTITION_KEY, offset_bucket(), ["offset"],
-                 F.when(F.col("_time_ok"), record_size()).otherwise(F.lit(0)).cast("long"),
+                 F.when(F.col("_time_ok"), record_size() if size is None else size).otherwise(F.lit(0)).cast("long"),
                  "sum", "_newest", descending=True)
     size_ok = ~delete | (F.col("_rbytes") == -1) | (F.col("_newest") <= F.col("_rbytes"))
     return df.withColumn("kept", F.col("_time_ok") & size_ok).drop("_del", "_rms", "_rbytes", "_time_ok", "_newest")
@@ -130,12 +139,12 @@ def apply_retention(records: DataFrame, configs: DataFrame, as_of) -> DataFrame:
 def retention_preview(records: DataFrame, configs: DataFrame, as_of) -> DataFrame:
     """Per partition: total and deleted records and bytes, and the smallest
     offset kept, without deleting anything."""
-    marked = apply_retention(records, configs, as_of).withColumn("_size", record_size())
+    marked = apply_retention(sized(records), configs, as_of, F.col("size"))
     return marked.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.when(~F.col("kept"), 1).otherwise(0)).cast("long").alias("deleted"),
-        F.sum("_size").cast("long").alias("bytes"),
-        F.sum(F.when(~F.col("kept"), F.col("_size")).otherwise(0)).cast("long").alias("deleted_bytes"),
+        F.sum("size").cast("long").alias("bytes"),
+        F.sum(F.when(~F.col("kept"), F.col("size")).otherwise(0)).cast("long").alias("deleted_bytes"),
         F.min(F.when(F.col("kept"), F.col("offset"))).alias("first_kept_offset"))
 
 
@@ -158,14 +167,15 @@ def replay(records: DataFrame, topic: str, ranges: DataFrame | None = None,
     `seq` 1, 2, ... in offset order within each partition.
 
     `ranges` (topic, partition, start, end) gives the ranges; by default
-    start = smallest offset + skip and end = start + length.
+    start = smallest offset + skip and end = start + length. `records` may be a
+    raw archive: exact copies are dropped, but only among the selected records.
     """
     recs = records.where(F.col("topic") == topic)
     if ranges is None:
         ranges = recs.groupBy("topic", "partition").agg((F.min("offset") + skip).alias("start")) \
             .withColumn("end", F.col("start") + length)
     sel = recs.join(broadcast_if_small(ranges), PARTITION_KEY).where(
-        (F.col("offset") >= F.col("start")) & (F.col("offset") < F.col("end"))).drop("start", "end")
+        (F.col("offset") >= F.col("start")) & (F.col("offset") < F.col("end"))).select(*ENVELOPE_COLUMNS).distinct()
     out = row_numbers(sel, PARTITION_KEY, offset_bucket(), ["offset"], "seq")
     return out.select(*ENVELOPE_COLUMNS, F.col("seq").cast("long"))
 
@@ -178,12 +188,13 @@ def first_offset_at(records: DataFrame, when) -> DataFrame:
 
 def replay_from_time(records: DataFrame, topic: str, when) -> DataFrame:
     """Per partition of `topic`, every record from the first one stamped at
-    or after `when`, including later records whose own time is older."""
+    or after `when`, including later records whose own time is older. Exact
+    copies in a raw archive are dropped among the selected records."""
     recs = records.where(F.col("topic") == topic)
     starts = first_offset_at(recs, when)
     return recs.join(broadcast_if_small(starts), PARTITION_KEY) \
         .where(F.col("offset") >= F.col("start")) \
-        .select("topic", "partition", "offset", "timestamp", "value")
+        .select("topic", "partition", "offset", "timestamp", "value").distinct()
 
 
 # ------------------------------------------------------------ log health
@@ -212,13 +223,13 @@ def late_records(records: DataFrame) -> DataFrame:
 
 def topic_partition_summary(records: DataFrame) -> DataFrame:
     """Per partition: count, offset and time range, bytes, null keys/values."""
-    return records.groupBy("topic", "partition").agg(
+    return sized(records).groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
         F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"),
-        F.sum(record_size()).cast("long").alias("bytes"),
-        F.sum(F.when(F.col("key").isNull(), 1).otherwise(0)).cast("long").alias("null_keys"),
-        F.sum(F.when(F.col("value").isNull(), 1).otherwise(0)).cast("long").alias("null_values"))
+        F.sum("size").cast("long").alias("bytes"),
+        F.sum(F.when(F.col("null_key"), 1).otherwise(0)).cast("long").alias("null_keys"),
+        F.sum(F.when(F.col("null_value"), 1).otherwise(0)).cast("long").alias("null_values"))
 
 
 def topic_partitions(configs: DataFrame, topics: DataFrame | None = None) -> DataFrame:

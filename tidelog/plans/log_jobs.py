@@ -67,7 +67,7 @@ def retain_by_bytes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_ops.retention_preview(_both(spark, data_dir), _configs(spark, data_dir), AS_OF)
+    return log_ops.retention_preview(_raw(spark, data_dir, "order_log", "user_log"), _configs(spark, data_dir), AS_OF)
 
 
 def log_retention_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -106,11 +106,11 @@ def sequence_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_ops.replay(_orders(spark, data_dir), "orders")
+    return log_ops.replay(_raw(spark, data_dir, "order_log"), "orders")
 
 
 def replay_from_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_ops.replay_from_time(_orders(spark, data_dir, ["timestamp", "value"]), "orders", "2025-03-20T00:00:00Z")
+    return log_ops.replay_from_time(_raw(spark, data_dir, "order_log"), "orders", "2025-03-20T00:00:00Z")
 
 
 def offset_gap_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def late_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_partition_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_ops.topic_partition_summary(_both(spark, data_dir))
+    return log_ops.topic_partition_summary(_raw(spark, data_dir, "order_log", "user_log"))
 
 
 def partition_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def hot_keys_top_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_key_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_ops.header_key_usage(_both(spark, data_dir))
+    return log_ops.header_key_usage(_both(spark, data_dir, ["headers"]))
 
 
 def redelivery_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,11 +158,11 @@ def hot_keys_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return envelopes.message_report(_orders(spark, data_dir))
+    return envelopes.message_report(_orders(spark, data_dir, ["headers"]))
 
 
 def headers_to_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = _orders(spark, data_dir)
+    recs = _orders(spark, data_dir, ["headers"])
     return recs.select("topic", "partition", "offset", envelopes.headers_to_map(F.col("headers")).alias("headers_map"))
 
 
