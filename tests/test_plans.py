@@ -44,7 +44,8 @@ def test_topic_lookups_are_broadcast(spark, sf001):
 
 def test_reports_do_not_shuffle_message_values(spark, sf001):
     for job in (log_jobs.message_report_job, log_jobs.headers_to_map_job, log_jobs.header_key_usage_job,
-                log_jobs.topic_partition_summary_job, log_jobs.retention_preview_job):
+                log_jobs.topic_partition_summary_job, log_jobs.retention_preview_job,
+                log_jobs.message_size_quantiles_job):
         shuffles = [line for line in _plan(job(spark, sf001)).splitlines() if "Exchange hashpartitioning" in line]
         assert shuffles and not any(" value#" in line or "(value#" in line for line in shuffles)
 

@@ -15,11 +15,12 @@ def distinct_keys_approx(records: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def message_size_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """p50/p95/p99 of value size per topic from a quantile sketch (rank error
-    about 1/accuracy), with exact count and maximum."""
-    size = F.octet_length("value").cast("long")
-    q = F.percentile_approx(size, [0.5, 0.95, 0.99], accuracy)
-    agg = records.where(F.col("value").isNotNull()).groupBy("topic").agg(
-        F.count(F.lit(1)).alias("records"), q.alias("q"), F.max(size).alias("max_size"))
+    about 1/accuracy), with exact count and maximum. Exact copies of a record
+    in a raw archive count once."""
+    sizes = records.where(F.col("value").isNotNull()).select(
+        "topic", "partition", "offset", F.octet_length("value").cast("long").alias("size")).distinct()
+    agg = sizes.groupBy("topic").agg(F.count(F.lit(1)).alias("records"), F.max("size").alias("max_size"),
+                                     F.percentile_approx("size", [0.5, 0.95, 0.99], accuracy).alias("q"))
     return agg.select("topic", "records", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
                       F.col("q")[2].alias("p99"), "max_size")
 

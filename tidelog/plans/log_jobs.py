@@ -150,7 +150,7 @@ def distinct_keys_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_size_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.message_size_quantiles(_both(spark, data_dir))
+    return sketches.message_size_quantiles(_raw(spark, data_dir, "order_log", "user_log"))
 
 
 def hot_keys_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
