@@ -93,19 +93,19 @@ def retain_by_age(records: DataFrame, as_of, max_age_ms: int) -> DataFrame:
     return records.where(F.col("timestamp") >= cutoff)
 
 
-def with_newest_bytes(records: DataFrame, out: str = "newest_bytes") -> DataFrame:
-    """Add the running sum of record sizes from the newest offset down,
-    including the row itself, per (topic, partition)."""
-    return running(records, PARTITION_KEY, offset_bucket(), ["offset"], record_size(), "sum", out,
-                   descending=True)
-
-
 def retain_by_bytes(records: DataFrame, max_bytes: int) -> DataFrame:
     """Newest records of each partition whose running size (key + value,
-    newest first, including the record) stays within max_bytes. Sizes are
-    non-negative, so once a record is dropped every older one is too."""
-    df = with_newest_bytes(records.withColumn("size", record_size()))
-    return df.where(F.col("newest_bytes") <= F.lit(max_bytes)).drop("newest_bytes")
+    newest first, including the record) stays within max_bytes.
+
+    Sizes are non-negative, so once a record is dropped every older one is
+    too: one first offset per partition, found from sizes alone, selects the
+    messages. Exact copies in a raw archive are dropped among those.
+    """
+    sizes = running(sized(records), PARTITION_KEY, offset_bucket(), ["offset"], F.col("size"), "sum", "_newest",
+                    descending=True)
+    first = sizes.where(F.col("_newest") <= max_bytes).groupBy(*PARTITION_KEY).agg(F.min("offset").alias("_first"))
+    return records.join(broadcast_if_small(first), PARTITION_KEY).where(F.col("offset") >= F.col("_first")) \
+        .select(*records.columns, record_size().alias("size")).distinct()
 
 
 def apply_retention(records: DataFrame, configs: DataFrame, as_of, size: Column | None = None) -> DataFrame:

@@ -63,7 +63,7 @@ def retain_by_age_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retain_by_bytes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest order records of each partition within 200,000 bytes."""
-    return log_ops.retain_by_bytes(_orders(spark, data_dir), 200_000).select(*ENVELOPE_COLUMNS, "size")
+    return log_ops.retain_by_bytes(_raw(spark, data_dir, "order_log"), 200_000).select(*ENVELOPE_COLUMNS, "size")
 
 
 def retention_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
