@@ -18,6 +18,16 @@ def test_spans_of_base_patterns():
     assert find_spans(TEXTS[9]) == [("hex", 32, 64)]
 
 
+def test_quoted_values_are_priced_whole():
+    for text, value in (('password = "violet kettle sparrow anchor"', "violet kettle sparrow anchor"),
+                        ("passphrase: 'Xk9 vvQ2 77pLm'", "Xk9 vvQ2 77pLm"), ("pwd: k$9Zq!v", "k$9Zq!v")):
+        start = text.index(value)
+        assert find_spans(text) == [("guess", start, start + len(value))]
+        assert masked(text) == text.replace(value, "[secret]")
+    assert masked('secret = "Zq8vTr5w kX2 p" # x') == 'secret = "[secret]" # x'  # an assignment up to the first space
+    assert find_spans('pwd = "password 2019"\npwd = "open\nxK9$mQ2!vL"') == []
+
+
 def test_cheapest_segmentation():
     easy = ["password", "P@ssw0rd", "qwertyuiop", "aaaaaaaaaaaa", "abcabcabc", "12/03/1999", "dragon2019"]
     assert all(guess_cost(v) < 7 for v in easy) and guess_cost("") == 0

@@ -26,9 +26,9 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 ASSIGNED_LENGTH = 8
-# Credential words of every sort, then a value of any visible characters.
+# Credential words of every sort, then a value: all up to the closing quote on the line, or visible characters.
 CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private|auth)[_-]?key)"""
-                     r"""["']?[\x20\t]*[:=][\x20\t]*(?:"([^"\s]+)"|'([^'\s]+)'|([^\s"'<>]+))""", re.IGNORECASE | re.ASCII)
+                     r"""["']?[\x20\t]*[:=][\x20\t]*(?:"([^"\r\n]+)"|'([^'\r\n]+)'|([^\s"'<>]+))""", re.IGNORECASE | re.ASCII)
 CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "credential", "key")
 # Values that take fewer guesses than ten to this power are no secrets.
 GUESSES_LOG10 = 9.0
@@ -113,7 +113,7 @@ def find_spans(text: str, guesses_log10: float = GUESSES_LOG10) -> list[tuple[st
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGNED_LENGTH]
         for m in CONTEXT.finditer(text):
             value = m[m.lastindex].rstrip(".,;:!?)]}|*#$&%") if m.lastindex == 3 else m[m.lastindex]
-            if len(value) >= ASSIGNED_LENGTH and guess_cost(value) >= guesses_log10:
+            if guess_cost(value) >= guesses_log10:
                 found.append(("guess", m.start(m.lastindex), m.start(m.lastindex) + len(value)))
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
