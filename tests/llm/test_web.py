@@ -50,6 +50,15 @@ def test_layout_of_blocks_lists_and_tables():
         "Name       No", "long name  3", "", "  x", "   y", "", "1 < 2"])
 
 
+def test_text_between_cells_stands_ahead_of_the_table():
+    html = """<p>top<table> <caption>Sizes</caption> stray <b>one</b> <tr> <td>a</td> <div>block <i>x</i> <i>y</i></div> <td>b</td></tr>
+      <tr><p>left open<td>c<td>d</table>end"""
+    assert visible_text(html) == "\n".join([
+        "top", "", "stray one", "block x y", "", "left open", "", "Sizes", "", "a  b", "c  d", "", "end"])
+    unclosed = "<body><table><tr><td>a</td></tr><p>rest</p>of <b>it</b><table><tr><td>b</table></body>"
+    assert visible_text(unclosed) == "rest\n\nof it\n\na\n\nb"
+
+
 def test_odd_pages(spark):
     assert [visible_text(h) for h in (None, "", "plain", "<p", "</p></td></table>", "<td>x<li>y")] == ["", "", "plain", "<p", "", "x\ny"]
     for deep in ("<div>" * 50_000 + "x", '<p "' * 20_000, "<table><tr><td>" * 300 + "x", "<b>" * 50_000 + "x"):

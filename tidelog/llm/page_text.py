@@ -3,7 +3,8 @@
 A page is read into open elements, with the end tags that HTML lets authors
 leave out. Hidden elements give nothing; blocks start on lines of their own,
 paragraphs are set apart by an empty line, list items keep their marks and
-depth, and the cells of a table are aligned in columns.
+depth, and the cells of a table are aligned in columns. What stands in a table
+but in none of its cells is shown ahead of the table.
 """
 
 from __future__ import annotations
@@ -33,7 +34,10 @@ IMPLIED_END = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr", "td", "th"}, {"table"}),
     "tbody": ({"thead", "tbody", "tr", "td", "th"}, {"table"}), "tfoot": ({"thead", "tbody", "tr", "td", "th"}, {"table"}),
-    "body": ({"head"}, set())}
+    "table": ({"table"}, {"td", "th", "caption"}), "body": ({"head"}, set())}
+# Between these and their cells blanks don't show; a new part of a table ends all that is open inside them.
+AROUND_CELLS = frozenset("table thead tbody tfoot tr".split())
+TABLE_PARTS = frozenset("thead tbody tfoot tr td th caption colgroup".split())
 _ENDS_PARAGRAPH = ({"p"}, {"td", "th", "li", "table", "button"})
 
 
@@ -85,7 +89,7 @@ class Page:
         self.hidden, self.preformatted = 0, 0
 
     def text(self, raw: str) -> None:
-        if self.hidden or not raw or self.tables and len(self.flows) == self.tables[-1][1]:  # between cells
+        if self.hidden or not raw or self.tables and self.open[-1][0] in AROUND_CELLS and not raw.strip(" \t\r\n\f"):
             return
         text = unescape(raw)
         if not self.preformatted:
@@ -100,6 +104,8 @@ class Page:
     def start(self, tag: str, attributes: str) -> None:
         ends, within = IMPLIED_END.get(tag, (set(), set()))
         self.close(ends, within)
+        while self.tables and tag in TABLE_PARTS and self.open[-1][0] not in AROUND_CELLS | NEVER_SHOWN:
+            self.end_innermost()
         if tag in BLOCKS:
             self.close(*_ENDS_PARAGRAPH)
         flow = self.flows[-1]
@@ -124,7 +130,7 @@ class Page:
         elif tag == "pre":
             self.preformatted += 1
         elif tag == "table":
-            self.tables.append(([], len(self.flows)))
+            self.tables.append(([], []))  # rows, caption
         elif tag == "tr" and self.tables:
             self.tables[-1][0].append([])
         elif tag in ("td", "th", "caption") and self.tables:
@@ -162,13 +168,14 @@ class Page:
             cell.end_line()
             rows = self.tables[-1][0]
             if tag == "caption":
-                self.flows[-1].put(cell.lines) if cell.lines else None
+                self.tables[-1][1].extend(cell.lines)
             else:
                 rows[-1].append(cell.lines) if rows else rows.append([cell.lines])
         elif tag == "table":
-            lines = aligned([r for r in self.tables.pop()[0] if any(r)])
-            self.flows[-1].put(lines) if lines else None
-            self.flows[-1].gap = True
+            rows, caption = self.tables.pop()
+            for lines in (caption, aligned([r for r in rows if any(r)])):
+                self.flows[-1].put(lines) if lines else None
+                self.flows[-1].gap = True
 
 
 def visible_text(html: str | None) -> str:
