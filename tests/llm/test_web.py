@@ -59,6 +59,17 @@ def test_text_between_cells_stands_ahead_of_the_table():
     assert visible_text(unclosed) == "rest\n\nof it\n\na\n\nb"
 
 
+def test_only_hidden_elements_are_left_out():
+    shown = """<div title="The hidden valley">a</div><div data-style="display:none" class='hidden'>b</div><div style="color:red">c</div>
+      <p>Size <select name=s><option>small<option selected>large</select> note <textarea>
+x <b>
+  y</textarea> sent</p><svg viewBox="0 0 1 1"><title/><defs><text>no</text></defs><path d="M0"/><text>north</text><text>south</text></svg>"""
+    assert visible_text(shown) == "\n".join([
+        "a", "b", "c", "", "Size", "small", "large", "note", "x <b>", "  y", "sent", "", "north", "south"])
+    for attributes in ("hidden", "HIDDEN=''", "id=x hidden", "style='color: red; Display : none'", 'style="font: \'x\'; visibility:hidden"'):
+        assert visible_text(f"<div {attributes}>no</div>yes") == "yes"
+
+
 def test_odd_pages(spark):
     assert [visible_text(h) for h in (None, "", "plain", "<p", "</p></td></table>", "<td>x<li>y")] == ["", "", "plain", "<p", "", "x\ny"]
     for deep in ("<div>" * 50_000 + "x", '<p "' * 20_000, "<table><tr><td>" * 300 + "x", "<b>" * 50_000 + "x"):

@@ -21,26 +21,41 @@ from tidelog.sources.tables import load
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S)
 _BLANKS = re.compile(r"[ \t\r\n\f]+")
-_HIDDEN_ATTRIBUTE = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|style\s*=\s*["']?[^"'>]*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+_MAY_HIDE = re.compile("hidden|style", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
+_DECLARATION = re.compile(r"(?:^|;)\s*([\w-]+)\s*:\s*([\w-]+)")
 
-NEVER_SHOWN = frozenset("head script style template noscript title iframe object svg select datalist textarea".split())
+NEVER_SHOWN = frozenset("head script style template noscript title iframe object datalist".split())
+NEVER_SHOWN_IN_SVG = frozenset("desc metadata defs symbol".split())
 RAW = frozenset("script style textarea title iframe".split())  # no tags inside
 NO_CONTENT = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr".split())
 BLOCKS = SPACED | frozenset("html body div article section nav header footer main aside address form fieldset li dt dd "
                             "figcaption center details summary caption".split())
+OWN_LINES = BLOCKS | frozenset("option textarea text".split())  # the last one is of SVG
 # Elements that end when another begins, and the elements that this doesn't reach beyond.
 IMPLIED_END = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr", "td", "th"}, {"table"}),
     "tbody": ({"thead", "tbody", "tr", "td", "th"}, {"table"}), "tfoot": ({"thead", "tbody", "tr", "td", "th"}, {"table"}),
-    "table": ({"table"}, {"td", "th", "caption"}), "body": ({"head"}, set())}
+    "option": ({"option"}, {"select", "datalist"}), "table": ({"table"}, {"td", "th", "caption"}), "body": ({"head"}, set())}
 # Between these and their cells blanks don't show; a new part of a table ends all that is open inside them.
 AROUND_CELLS = frozenset("table thead tbody tfoot tr".split())
 TABLE_PARTS = frozenset("thead tbody tfoot tr td th caption colgroup".split())
 _ENDS_PARAGRAPH = ({"p"}, {"td", "th", "li", "table", "button"})
 
 
+def hides(attributes: str) -> bool:
+    """Whether a start tag's attributes hide its element: by `hidden`, or by a style."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    found = {}
+    for name, value in _ATTRIBUTE.findall(attributes):
+        found.setdefault(name.lower(), value)  # of equal names the first counts
+    style = dict(_DECLARATION.findall(unescape(found.get("style", "").strip("\"'")).lower()))
+    return "hidden" in found or style.get("display") == "none" or style.get("visibility") == "hidden"
+
+
 class Flow:
     """Lines of text under construction."""
 
@@ -109,17 +124,17 @@ class Page:
         if tag in BLOCKS:
             self.close(*_ENDS_PARAGRAPH)
         flow = self.flows[-1]
-        if tag in NO_CONTENT:
+        if tag in NO_CONTENT or (tag == "svg" or self.opened["svg"]) and attributes.endswith("/"):
             if not self.hidden and tag in ("br", "hr"):
                 flow.end_line(tag == "hr")
             return
-        hidden = tag in NEVER_SHOWN or bool(attributes) and bool(_HIDDEN_ATTRIBUTE.search(attributes))
+        hidden = tag in NEVER_SHOWN or tag in NEVER_SHOWN_IN_SVG and self.opened["svg"] > 0 or hides(attributes)
         self.open.append((tag, hidden))
         self.opened[tag] += 1
         self.hidden += hidden
         if self.hidden:
             return
-        if tag in BLOCKS:
+        if tag in OWN_LINES:
             flow.end_line(tag in SPACED and not (tag in ("ul", "ol") and self.lists))
         if tag in ("ul", "ol"):
             self.lists.append([tag, 0])
@@ -127,7 +142,7 @@ class Page:
         elif tag == "li" and self.lists:
             self.lists[-1][1] += 1
             flow.mark = "- " if self.lists[-1][0] == "ul" else f"{self.lists[-1][1]}. "
-        elif tag == "pre":
+        elif tag in ("pre", "textarea"):
             self.preformatted += 1
         elif tag == "table":
             self.tables.append(([], []))  # rows, caption
@@ -156,12 +171,12 @@ class Page:
         shown, self.hidden = not self.hidden, self.hidden - hidden
         if not shown:
             return
-        if tag in BLOCKS:
+        if tag in OWN_LINES:
             self.flows[-1].end_line(tag in SPACED and not (tag in ("ul", "ol") and len(self.lists) > 1))
         if tag in ("ul", "ol"):
             self.lists.pop()
             self.flows[-1].depth -= 1
-        elif tag == "pre":
+        elif tag in ("pre", "textarea"):
             self.preformatted -= 1
         elif tag in ("td", "th", "caption") and self.tables:
             cell = self.flows.pop()
@@ -189,9 +204,11 @@ def visible_text(html: str | None) -> str:
             page.close({tag}, {"table"} if tag not in ("table", "html", "body") else set())
         elif tag:
             page.start(tag, m[3])
-            if tag in RAW:
+            if tag in RAW and page.open and page.open[-1][0] == tag:
                 end = re.compile(f"</{tag}", re.I).search(html, at)
-                at = end.start() if end else len(html)
+                start, at = at, end.start() if end else len(html)
+                if tag == "textarea":
+                    page.text(html[start:at].removeprefix("\n"))
     page.text(html[at:])
     while page.open:
         page.end_innermost()
