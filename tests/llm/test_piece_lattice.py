@@ -1,9 +1,10 @@
 import os
+from zlib import crc32
 
 import pytest
 
 from tests.llm.made_up import documents, words
-from tidelog.llm.piece_lattice import SPACE, Lattice, decode, encode_documents
+from tidelog.llm.piece_lattice import SPACE, Lattice, best_segmentations, decode, decode_documents, encode_documents
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 SMALL = {p: (i, s) for i, (p, s) in enumerate({"a": -2.0, "b": -2.5, "ab": -3.0, "ba": -3.1, "aba": -5.0, SPACE: -1.0,
@@ -36,3 +37,13 @@ def test_texts_come_back_from_every_segmentation(spark):
     assert {r["doc_id"] for r in rows} == set(range(len(texts)))
     for r in rows:
         assert decode(r["ids"], pieces) == (texts[r["doc_id"]] or "")
+
+
+def test_tables_of_ids_are_decoded(spark, tmp_path):
+    texts = [None, "", " ", "a  b \n c", "naïve 名前 \U0001F9FF", " ".join(words(2, 300))]
+    docs = documents(spark, texts)
+    rows = decode_documents(encode_documents(docs, PATH), PATH).collect()
+    assert len(rows) > len(texts) and all(r["text"] == (texts[r["doc_id"]] or "") for r in rows)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = best_segmentations(spark, str(tmp_path), PATH).collect()
+    assert len(found) == len(rows) and all(r["text_crc32"] == crc32((texts[r["doc_id"]] or "").encode()) for r in found)

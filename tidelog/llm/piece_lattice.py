@@ -165,11 +165,37 @@ class Lattice:
         return out
 
 
+def piece_bytes(pieces: list[str]) -> np.ndarray:
+    """What each of a model's pieces, given by id, adds to a text."""
+    return np.array([bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace(SPACE, " ").encode()
+                     for p in pieces], dtype=object)
+
+
+def joined(ids: bytes, data: np.ndarray) -> str:
+    """The text that ids stand for, without the space that encoding puts in front."""
+    return b"".join(data[np.frombuffer(ids, dtype="<u4")].tolist()).decode("utf-8", "replace")[1:]
+
+
 def decode(ids: bytes, pieces: list[str]) -> str:
     """The text that ids stand for; `pieces` are the model's pieces by id."""
-    data = b"".join(bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.encode()
-                    for p in (pieces[i] for i in np.frombuffer(ids, dtype="<u4")))
-    return data.decode("utf-8", "replace").replace(SPACE, " ")[1:]
+    return joined(ids, piece_bytes(pieces))
+
+
+def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
+    """Add `text`, what the `ids` of each row stand for; null ids give null."""
+    common.python_tasks(encoded.sparkSession)
+    with open(model_path, "rb") as f:
+        model = encoded.sparkSession.sparkContext.broadcast(f.read())
+
+    @F.pandas_udf("string")
+    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        from sentencepiece import SentencePieceProcessor
+        sp = SentencePieceProcessor(model_proto=model.value)
+        data = piece_bytes(["" if sp.is_control(i) else sp.id_to_piece(i) for i in range(sp.get_piece_size())])
+        for ids in batches:
+            yield ids.map(lambda x: joined(x, data), na_action="ignore")
+
+    return encoded.withColumn("text", text("ids"))
 
 
 def encode_documents(docs: DataFrame, model_path: str, n: int = BEST) -> DataFrame:
@@ -203,9 +229,11 @@ def encode_documents(docs: DataFrame, model_path: str, n: int = BEST) -> DataFra
 def best_segmentations(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The 3 best segmentations of all documents, with the length and checksum of their ids.
 
+    Each is decoded again; text_crc32 is the checksum of the text that comes back.
     `model_path` defaults to piece_bpe_32k.model in the folder that the
     environment variable TOKENIZER_DIR names.
     """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_documents(common.documents(spark, data_dir), path).select(
-        "doc_id", "rank", "score", (F.octet_length("ids") / 4).cast("long").alias("pieces"), F.crc32("ids").alias("ids_crc32"))
+    return decode_documents(encode_documents(common.documents(spark, data_dir), path), path).select(
+        "doc_id", "rank", "score", (F.octet_length("ids") / 4).cast("long").alias("pieces"), F.crc32("ids").alias("ids_crc32"),
+        F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
