@@ -1,4 +1,5 @@
 from tests.llm.made_up import documents, words
+from tidelog.llm import quality
 from tidelog.llm.quality import accepted, encode_passages, held_out, train, with_scores
 
 
@@ -30,3 +31,15 @@ def test_no_labels_and_no_documents(spark):
 def test_passages_cover_the_whole_text():
     assert len(encode_passages("a" * 1025)) == 2 and len(encode_passages(None)) == 1
     assert len(encode_passages("é" * 2_000_000)) == -(-4_000_000 // 1024)
+
+
+def test_training_sees_all_passages_of_its_documents(spark, monkeypatch):
+    seen, fit = [], quality.fit
+    monkeypatch.setattr(quality, "fit", lambda passages, *a, **k: seen.append(sorted(map(len, passages))) or fit(passages, *a, **k))
+    docs = documents(spark, ["a b " * 256 * n for n in range(1, 31)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(30)], "doc_id long, quality int")
+    sizes = [r["doc_id"] + 1 for r in docs.filter(~held_out()).orderBy("doc_id").collect()]
+    train(docs, labels)
+    train(docs, labels, max_passages=100)
+    assert seen[0] == sizes and max(sizes) > 20
+    assert 50 < sum(seen[1]) <= 100 and set(seen[1]) < set(sizes)

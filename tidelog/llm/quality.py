@@ -19,9 +19,9 @@ from tidelog.llm import common
 from tidelog.sources.tables import load
 
 PASSAGE_BYTES = 1024
-# Bounds of what is fitted on: labelled documents, and passages of each (evenly spaced).
+# Bounds of what is fitted on: labelled documents, each with all its passages, and passages of them all.
 TRAINING_DOCUMENTS = 3000
-TRAINING_PASSAGES = 8
+TRAINING_PASSAGES = 100_000
 ACCEPTED = 0.3
 _BLOCK = 1024 * PASSAGE_BYTES
 _SCORED_TOGETHER = 4096  # passages
@@ -128,6 +128,8 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCU
           max_passages: int = TRAINING_PASSAGES) -> AttentionModel:
     """Fit on at most `max_documents` labelled documents outside the held-out fifth.
 
+    Any passage may decide a label, so documents take part with all passages or
+    not at all: those that would exceed `max_passages` in total are left out.
     The sample is chosen by a hash of doc_id and so is the same in every run.
     Null labels take no part; without any label every text scores 0.5.
     """
@@ -138,11 +140,18 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCU
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [encode_passages(t) for t in batch["text"]]
-            rows = [r[np.unique(np.linspace(0, len(r) - 1, max_passages).round().astype(int))] for r in rows]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"], "passages": [r.tobytes() for r in rows]})
 
-    found = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id") \
-        .mapInPandas(encode, "doc_id long, quality long, passages binary").collect()
+    encoded = common.materialise(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").mapInPandas(
+        encode, "doc_id long, quality long, passages binary"), "training-passages")
+    sizes = encoded.groupBy("doc_id").agg((F.sum(F.octet_length("passages")) / (4 * FEATURES)).cast("long").alias("n")) \
+        .orderBy(F.xxhash64("doc_id"), "doc_id").collect()
+    left, chosen = max_passages, []
+    for doc_id, n in sizes:
+        if n <= left:
+            left -= n
+            chosen.append(doc_id)
+    found = (encoded if len(chosen) == len(sizes) else encoded.filter(F.col("doc_id").isin(chosen))).collect()
     if not found:
         return fit([encode_passages("")], np.array([0.5]), steps=1)
     found.sort(key=lambda r: r["doc_id"])
