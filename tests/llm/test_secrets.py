@@ -36,6 +36,14 @@ def test_cheapest_segmentation():
     assert guess_cost("Zq8/" * 5000) < 12  # a long repeat, and in linear time
 
 
+def test_repeats_and_walks_may_end_anywhere():
+    # The last letter of the repeat or walk is also the first of the word.
+    assert guess_cost("aaaaaaaaadmin") < guess_cost("aaaaaaaaa") + guess_cost("dmin")
+    assert guess_cost("aaaaaaaaadmin") <= guess_cost("aaaaaaaa") + guess_cost("admin") + 1e-9
+    assert guess_cost("zxcvbnmonkey") <= guess_cost("zxcvbn") + guess_cost("monkey") + 1e-9
+    assert guess_cost("abcabcabcabcookie") <= guess_cost("abcabcabcab") + guess_cost("cookie") + 1e-9
+
+
 def test_every_document_has_a_row(spark):
     rows = {r["doc_id"]: r for r in scan(documents(spark, TEXTS)).collect()}
     assert len(rows) == len(TEXTS)

@@ -57,7 +57,7 @@ def _character_cost(c: str) -> float:
 
 
 def _patterns(value: str, ranks: dict[str, int], longest: int) -> list[list[tuple[int, float]]]:
-    """For each start, the ends and costs of words, dates, repeats and keyboard walks."""
+    """For each start, the ends and costs of words and dates."""
     n, low = len(value), value.lower()
     plain, spans = low.translate(LOOKALIKES), [[] for _ in value]
     for i in range(n):
@@ -68,42 +68,86 @@ def _patterns(value: str, ranks: dict[str, int], longest: int) -> list[list[tupl
                 spans[i].append((j, log10(rank + 1) + changed * log10(j - i + 1)))
         if m := _DATE.match(value, i):
             spans[i].append((m.end(), log10(120) if m.end() == i + 4 else log10(120 * 366)))
-    for unit in range(1, _LONGEST_UNIT + 1):
-        same = 0  # characters from i that equal those a unit later
-        for i in range(n - unit - 1, -1, -1):
-            same = same + 1 if value[i] == value[i + unit] else 0
-            times = 1 + same // unit
-            if times * unit >= 3 and times > 1:
-                spans[i].append((i + times * unit, sum(map(_character_cost, value[i:i + unit])) + log10(times)))
-    end, turns, heading = n, 0, None
-    for i in range(n - 2, -1, -1):
-        a, b = _KEY_AT.get(low[i]), _KEY_AT.get(low[i + 1])
+    return spans
+
+
+class _Running:
+    """Spans that may end at any character and cost more by the logarithm of their length.
+
+    Only starts that can still be the cheapest are kept. A later start with no
+    higher cost beats an earlier one for good, and so does an earlier start
+    once it is cheaper, as its length grows more slowly in proportion.
+    """
+
+    def __init__(self) -> None:
+        self.starts: list[tuple[int, float]] = []
+
+    def add(self, start: int, cost: float) -> None:
+        while self.starts and self.starts[-1][1] >= cost:
+            self.starts.pop()
+        self.starts.append((start, cost))
+
+    def cheapest(self, end: int) -> float:
+        least, kept = float("inf"), []
+        for start, cost in self.starts:
+            if (total := cost + log10(end - start)) < least:
+                least = total
+                kept.append((start, cost))
+        self.starts = kept
+        return least
+
+
+def _repeats(value: str, best: list[float], unit: int) -> Iterator[float]:
+    """For each end from 1, the cost of the text up to there if a repeat of `unit` characters ends it."""
+    least, same, running = max(2 * unit, 3), 0, [_Running() for _ in range(unit)]
+    for end in range(1, len(value) + 1):
+        if end > unit and value[end - 1] == value[end - 1 - unit]:
+            same += 1
+        elif same:
+            same, running = 0, [_Running() for _ in range(unit)]
+        if same < least - unit:
+            yield float("inf")
+            continue
+        start, now = end - least, running[end % unit]
+        now.add(start, best[start] + _SWITCH + sum(map(_character_cost, value[start:start + unit])) - log10(unit))
+        yield now.cheapest(end)
+
+
+def _walks(value: str, best: list[float]) -> Iterator[float]:
+    """The same for walks over neighbouring keys, of three keys at least."""
+    keys, turns, heading, length, running = [_KEY_AT.get(c) for c in value.lower()], [0] * len(value), None, 1, _Running()
+    for end in range(1, len(value) + 1):
+        a, b = keys[end - 2] if end > 1 else None, keys[end - 1]
         step = (round(b[0] - a[0]), b[1] - a[1]) if a and b else None
         if step and max(map(abs, step)) == 1:
-            turns, heading = turns + (heading not in (None, step)), step
-            if end - i >= 3:
-                spans[i].append((end, log10(47 * (end - i)) + turns * log10(6)))
-        else:
-            end, turns, heading = i + 1, 0, None
-    return spans
+            turns[end - 1] = turns[end - 2] + (heading not in (None, step))
+            heading, length = step, length + 1
+        elif length > 1:
+            heading, length, running = None, 1, _Running()
+        if length < 3:
+            yield float("inf")
+            continue
+        running.add(end - 3, best[end - 3] + _SWITCH + log10(47) - turns[end - 2] * log10(6))
+        yield running.cheapest(end) + turns[end - 1] * log10(6)
 
 
 def guess_cost(value: str, words: list[str] = COMMON_WORDS) -> float:
     """log10 of the guesses for the cheapest segmentation of `value`.
 
     Costs of neighbouring spans multiply. Time grows with the value's length,
-    not its square: repeats and walks are only taken to their ends.
+    not its square: repeats and walks are carried along, and may end anywhere.
     """
     ranks = {w: r for r, w in enumerate(words, 1)}
     spans = _patterns(value, ranks, max(map(len, words), default=0))
     best = [0.0] + [float("inf")] * len(value)  # cost of the first i characters
-    forced = [float("inf")] * (len(value) + 1)  # the same, inside a brute-forced span
+    forced = float("inf")  # the same, inside a brute-forced span
+    running = zip(_walks(value, best), *(_repeats(value, best, unit) for unit in range(1, _LONGEST_UNIT + 1)))
     for i, c in enumerate(value):
-        best[i] = min(best[i], forced[i])
-        forced[i + 1] = min(forced[i], best[i] + _SWITCH) + _character_cost(c)
+        forced = min(forced, best[i] + _SWITCH) + _character_cost(c)
         for end, cost in spans[i]:
             best[end] = min(best[end], best[i] + _SWITCH + cost)
-    return min(best[-1], forced[-1]) if value else 0.0
+        best[i + 1] = min(best[i + 1], forced, *next(running))
+    return best[-1]
 
 
 def find_spans(text: str, guesses_log10: float = GUESSES_LOG10) -> list[tuple[str, int, int]]:
