@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidelog.operators.joins import broadcast_if_small
 from tidelog.session import new_work_dir, ship_package
 from tidelog.sources.tables import load, write_and_read
 
 BATCH_BYTES = str(4 << 20)
+# Rows of a narrow table that one task sorts or walks through.
+RANGE_ROWS = 50_000
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +52,25 @@ def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
     """
     gone = materialise(gone.select("doc_id"), "dropped-ids")
     return docs.join(broadcast_if_small(gone), "doc_id", "left_anti").select(*docs.columns)
+
+
+def numbered(df: DataFrame, keys: list[str], order: list[str], name: str, per_range: int = RANGE_ROWS) -> DataFrame:
+    """Number the rows of each key along `order`: `place` from 0, `of` rows in all.
+
+    All rows are cut into ranges of one global order, so the rows of a large
+    key lie in several ranges (`range`), and a row's place is the number of its
+    key's rows in earlier ranges plus its place in its own. Nulls come first;
+    a null key is a key like any other. `df` should be narrow and already
+    written, as finding the ranges reads it twice.
+    """
+    by = [*keys, *order]
+    cut = materialise(df.repartitionByRange(groups_for(df.count(), per_range), *by)
+                      .withColumn("range", F.spark_partition_id()), name)
+    earlier = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = cut.groupBy(*keys, "range").count().select(
+        *[F.col(c).alias(f"_{c}") for c in [*keys, "range"]], F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("count").over(Window.partitionBy(*keys)).alias("of"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*keys, "range"]]
+    within = Window.partitionBy(*keys, "range").orderBy(*order)
+    return cut.join(counts, same).withColumn("place", F.col("_before") + F.row_number().over(within) - 1) \
+        .select(*df.columns, "range", "place", "of")
