@@ -1,5 +1,6 @@
 """Consumer groups go on where their last run stopped."""
 
+import os
 import shutil
 
 import pytest
@@ -16,7 +17,10 @@ JOBS = {"users": (user_jobs.user_consume_job, "user_log", "profile-cache", {"mod
 def test_each_record_is_read_once(spark, sf001, tmp_path, name):
     job, log, group, options = JOBS[name]
     data, saved = tmp_path / "data", str(tmp_path / "commits")
-    shutil.copytree(sf001, data)
+    data.mkdir()
+    for table in os.listdir(sf001):
+        if os.path.isfile(os.path.join(sf001, table)):
+            shutil.copyfile(os.path.join(sf001, table), data / table)  # contents only: the source may be read-only
     options = options | {"commits_path": saved}
     first = job(spark, str(data), **options).count()
     assert first > 0 and job(spark, str(data), **options).count() == 0

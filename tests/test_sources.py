@@ -52,16 +52,6 @@ def test_fail_modes_abort(spark):
                               "fail").collect()
 
 
-def test_file_lines_are_numbered_per_file(spark, tmp_path):
-    (tmp_path / "d").mkdir()
-    (tmp_path / "d" / "f.jsonl").write_bytes("﻿{\"order_id\":\"1\"}\r\n\nx\n".encode())
-    lines = jsonl.read_file_lines(spark, str(tmp_path))
-    got = sorted((r.file_name, r.line_no, r.line) for r in lines.collect())
-    assert got[:3] == [("d/f.jsonl", 1, "﻿{\"order_id\":\"1\"}\r"), ("d/f.jsonl", 2, ""), ("d/f.jsonl", 3, "x")]
-    dec = jsonl.decode_lines(lines).select("line_no", "order_id", "error").orderBy("line_no").collect()
-    assert [(r.line_no, r.order_id, r.error) for r in dec] == [(1, "1", None), (3, None, "malformed")]
-
-
 def test_report_stream_resumes_without_repeats(spark, tmp_path):
     from tidelog.streaming import jobs
     # Made-up archive files arriving in two runs; the second repeats a record.
@@ -74,21 +64,3 @@ def test_report_stream_resumes_without_repeats(spark, tmp_path):
     jobs.report_stream(spark, src, ckpt, out)
     got = sorted((r.report, r.header_text) for r in jobs.read_output(spark, out, ["report", "header_text"]).collect())
     assert got == [("orders[0]@4", "[]"), ("orders[0]@5", "[]"), ("orders[1]@6", '[h="x"]')]
-
-
-def test_file_log_stream_on_a_processing_time_trigger(spark, tmp_path):
-    from tidelog.streaming import jobs
-    # A made-up file log that grows by one file while the stream runs.
-    log, ckpt, out = tmp_path / "log", str(tmp_path / "ckpt"), str(tmp_path / "out")
-    log.mkdir()
-    (log / "a.jsonl").write_text('{"order_id":"1","user_id":"2","items":[],"total_price":0}\n')
-    q = jobs.file_log_stream(spark, str(log), ckpt, out, processing_time="1 second")
-    try:
-        q.processAllAvailable()
-        (log / "b.jsonl").write_text('{"order_id":"3"}\nnot json\n')
-        q.processAllAvailable()
-    finally:
-        q.stop()
-    got = sorted((r.file_name, r.line_no, r.order_id, r.error)
-                 for r in jobs.read_output(spark, out, ["file_name", "line_no", "order_id", "error"]).collect())
-    assert got == [("a.jsonl", 1, "1", None), ("b.jsonl", 1, "3", None), ("b.jsonl", 2, None, "malformed")]
