@@ -1,7 +1,7 @@
 """Small worked examples with known answers.
 
-All rows here are made up for the tests: three Avro users, three orders,
-keyless order copies and irregular JSON documents.
+Three Avro users and three orders serve as examples with known encodings,
+totals and positions; the other rows are made up for the tests.
 """
 
 import datetime as dt
@@ -10,13 +10,14 @@ import json
 from pyspark.sql import functions as F
 
 from tidelog.functions.order_json import decode_order_values, items_total
-from tidelog.functions.registry import WriterSchema, decode_frames, frame
+from tidelog.functions.registry import decode_frames, frame
 from tidelog.functions.hashing import crc32_partition
 from tidelog.operators import log_ops, orders, positions, users
 from tidelog.schemas import ENVELOPE
 
 USER_SCHEMA = ('{"type":"record","name":"User","fields":[{"name":"name","type":"string"},'
                '{"name":"favorite_number","type":"long"},{"name":"favorite_color","type":"string"}]}')
+REGISTRY = "schema_id int, subject string, version int, schema_json string"
 T0 = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
 HEADER = [("Course", b"Kafka")]
 
@@ -30,7 +31,7 @@ def _users(spark):
 
 def test_users_decode_commit_and_compact(spark):
     recs = _users(spark)
-    dec = decode_frames(recs, [WriterSchema(1, "users-value", 1, USER_SCHEMA)]).orderBy("offset").collect()
+    dec = decode_frames(recs, spark.createDataFrame([(1, "users-value", 1, USER_SCHEMA)], REGISTRY)).orderBy("offset").collect()
     assert [(r.name, r.favorite_number, r.favorite_color, r.reason) for r in dec] == [
         ("Alex", 55, "black", None), ("alex", 12, "blue", None), ("alex", 55, "black", None)]
     assert spark.range(1).select(crc32_partition(F.lit(b"53"), 3)).first()[0] == 0
@@ -113,8 +114,8 @@ def test_bad_frames_and_writer_schemas(spark):
     small = ('{"type":"record","name":"User","fields":[{"name":"name","type":"string"},'
              '{"name":"favorite_number","type":"int"},{"name":"favorite_color","type":"string"}]}')
     legacy = '{"type":"record","name":"User","fields":[{"name":"name","type":"string"},{"name":"favorite_number","type":"long"}]}'
-    schemas = [WriterSchema(1, "users-value", 1, USER_SCHEMA), WriterSchema(2, "users-value", 2, reordered),
-               WriterSchema(6, "users-value", 4, small), WriterSchema(7, "users-legacy-value", 1, legacy)]
+    schemas = spark.createDataFrame([(1, "users-value", 1, USER_SCHEMA), (2, "users-value", 2, reordered),
+                                     (6, "users-value", 4, small), (7, "users-legacy-value", 1, legacy)], REGISTRY)
     vals = ["0000", "0100000001", "0000000063", "000000000108416C6578", "000000000108416C65786E0A626C61636B00",
             "00000000010841FF65786E0A626C61636B", "00000000020A626C61636B08416C65786E",
             "000000000608416C6578FE010A626C61636B", "000000000708416C65786E"]

@@ -46,9 +46,8 @@ def test_fail_modes_abort(spark):
     assert orders.order_json_decode(recs).first().rejected
     with pytest.raises(Exception, match="undecodable order"):
         orders.order_json_decode(recs, on_error="fail").collect()
-    from tidelog.functions.registry import WriterSchema
     with pytest.raises(Exception, match="undecodable frame"):
-        users.registry_decode(recs, [WriterSchema(1, "s", 1, '{"type":"record","name":"U","fields":[]}')],
+        users.registry_decode(recs, spark.createDataFrame([(1, '{"type":"record","name":"U","fields":[]}')], "schema_id int, schema_json string"),
                               "fail").collect()
 
 

@@ -44,6 +44,13 @@ def _is_null(v: Column) -> Column:
     return v.isNull() | F.is_variant_null(v)
 
 
+def _number_in_text(v: Column) -> Column:
+    """The number that a string value holds, if it holds exactly one JSON number; else the value itself."""
+    text = F.try_variant_get(v, "$", "string")
+    return F.when((_vtype(v) == "STRING") & text.rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), F.try_parse_json(text)) \
+        .otherwise(v)
+
+
 def _string_ok(v: Column) -> Column:
     return _is_null(v) | (_vtype(v) == "STRING")
 
@@ -89,14 +96,15 @@ def _let(value: Column, fn) -> Column:
     return F.element_at(F.transform(F.array(value), fn), 1)
 
 
-def _item(e: Column, st: Column, case_insensitive: bool) -> Column:
+def _item(e: Column, st: Column, case_insensitive: bool, text_numbers: bool) -> Column:
     def fld(name):
-        return F.coalesce(st[name], _fallback(e, name, case_insensitive))
+        found = F.coalesce(st[name], _fallback(e, name, case_insensitive))
+        return _number_in_text(found) if text_numbers and name != "product_id" else found
     return F.struct(F.is_variant_null(e).alias("is_null"), st.isNotNull().alias("is_obj"),
                     fld("product_id").alias("pid"), fld("quantity").alias("qty"), fld("price").alias("price"))
 
 
-def _decode_doc(doc: Column, case_insensitive: bool) -> Column:
+def _decode_doc(doc: Column, case_insensitive: bool, text_numbers: bool) -> Column:
     """struct<status, order_id, user_id, items, total_price> of a parsed
     JSON value (status null when decoded)."""
     empty_items = F.array().cast("array<struct<product_id:string,quantity:bigint,price:double>>")
@@ -105,7 +113,7 @@ def _decode_doc(doc: Column, case_insensitive: bool) -> Column:
         def with_fields(f):
             def with_items(parts):
                 items_f = F.zip_with(parts["elems"], parts["structs"],
-                                     lambda e, st: _item(e, st, case_insensitive))
+                                     lambda e, st: _item(e, st, case_insensitive, text_numbers))
                 items_ok = (_is_null(f["items"])
                             | (parts["elems"].isNotNull()
                                & F.forall(items_f, lambda x: x["is_null"] | (
@@ -124,8 +132,10 @@ def _decode_doc(doc: Column, case_insensitive: bool) -> Column:
                                         _as_double(f["total_price"]).alias("total_price")))
             return _let(F.struct(F.try_variant_get(f["items"], "$", "array<variant>").alias("elems"),
                                  F.try_variant_get(f["items"], "$", _ITEMS).alias("structs")), with_items)
-        fields = F.struct(*[F.coalesce(top[n], _fallback(doc, n, case_insensitive)).alias(n)
-                            for n in ("order_id", "user_id", "items", "total_price")])
+        found = {n: F.coalesce(top[n], _fallback(doc, n, case_insensitive)) for n in ORDER_FIELDS}
+        if text_numbers:
+            found["total_price"] = _number_in_text(found["total_price"])
+        fields = F.struct(*[c.alias(n) for n, c in found.items()])
         return _let(fields, with_fields)
     return _let(F.try_variant_get(doc, "$", _TOP), lambda top: F.when(top.isNull(), F.struct(
         F.lit("not an object").alias("status"), *[F.lit(None).alias(n) for n in ORDER_FIELDS]))
@@ -137,16 +147,17 @@ _RESULT = ("struct<status:string,order_id:string,user_id:string,"
 
 
 def parse_order_columns(df: DataFrame, text: Column, case_insensitive: bool = True,
-                        prefix: str = "_oj") -> DataFrame:
+                        prefix: str = "_oj", text_numbers: bool = False) -> DataFrame:
     """Add decoded order columns plus `<prefix>_status` to `df`.
 
     status is one of: None (decoded), 'not json', 'not an object',
     'wrong type'. Order columns are null unless decoded. Exact-case keys are
     read with one struct cast per object; other case variants are only
     searched for when a key is absent. The whole decode is one expression
-    with let-bound intermediates, evaluated once per row.
+    with let-bound intermediates, evaluated once per row. With `text_numbers`,
+    quantity, price and total_price may also be numbers written as strings.
     """
-    res = _decoder(df.sparkSession, case_insensitive)
+    res = _decoder(df.sparkSession, case_insensitive, text_numbers)
     keep = [c for c in df.columns if c not in (*ORDER_FIELDS, f"{prefix}_status")]
     return df.withColumn(_TEXT, text).select(*keep, F.inline(F.array(res.alias("r")))) \
         .withColumnRenamed("status", f"{prefix}_status")
@@ -156,23 +167,23 @@ _TEXT = "_oj_text"
 _DECODERS: dict = {}
 
 
-def _decoder(spark, case_insensitive: bool) -> Column:
+def _decoder(spark, case_insensitive: bool, text_numbers: bool) -> Column:
     """The decoding expression over column `_oj_text`, built once per Spark
     context (building it takes thousands of calls into the JVM)."""
-    key = (id(spark.sparkContext), case_insensitive)
+    key = (id(spark.sparkContext), case_insensitive, text_numbers)
     if key not in _DECODERS:
-        _DECODERS[key] = _build_decoder(F.col(_TEXT), case_insensitive)
+        _DECODERS[key] = _build_decoder(F.col(_TEXT), case_insensitive, text_numbers)
     return _DECODERS[key]
 
 
-def _build_decoder(text: Column, case_insensitive: bool) -> Column:
+def _build_decoder(text: Column, case_insensitive: bool, text_numbers: bool) -> Column:
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit('\n,"' + _SENTINEL + '"]')))
 
     def on_arr(arr):
         is_json = _is_single(arr)
         return F.when(~F.coalesce(is_json, F.lit(False)), F.struct(
             F.lit("not json").alias("status"), *[F.lit(None).alias(n) for n in ORDER_FIELDS]).cast(_RESULT)) \
-            .otherwise(_decode_doc(F.try_element_at(arr, F.lit(1)), case_insensitive).cast(_RESULT))
+            .otherwise(_decode_doc(F.try_element_at(arr, F.lit(1)), case_insensitive, text_numbers).cast(_RESULT))
 
     return _let(F.try_variant_get(wrapped, "$", "array<variant>"), on_arr)
 
@@ -188,7 +199,8 @@ def evaluate_once(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(*keep, F.inline(F.array(F.struct(*[F.col(c) for c in cols]))))
 
 
-def decode_order_values(df: DataFrame, value_col: str = "value", case_insensitive: bool = True) -> DataFrame:
+def decode_order_values(df: DataFrame, value_col: str = "value", case_insensitive: bool = True,
+                        text_numbers: bool = False) -> DataFrame:
     """Decode a binary column of JSON orders.
 
     Adds order_id, user_id, items, total_price (null unless decoded) and
@@ -196,7 +208,7 @@ def decode_order_values(df: DataFrame, value_col: str = "value", case_insensitiv
     'wrong type', or null when decoded.
     """
     value = F.col(value_col)
-    out = parse_order_columns(df, value.cast("string"), case_insensitive)
+    out = parse_order_columns(df, value.cast("string"), case_insensitive, text_numbers=text_numbers)
     return out.withColumn("reason", F.when(value.isNull(), F.lit("tombstone")).otherwise(F.col("_oj_status"))) \
         .drop("_oj_status")
 

@@ -1,46 +1,22 @@
 """Schema-registry framing: 0x00, a 4-byte big-endian schema id, then an Avro body.
 
-Writer schemas come from a registry table. The table is small metadata (one
-row per registered schema version), so it is read once while the plan is
-built and each schema id becomes one guarded decode branch; the records
-themselves never leave the executors.
+Writer schemas come from a registry table (schema_id, subject, version,
+schema_json), which is joined to the records on the id in their frame. Each
+Python worker compiles a schema once.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import pandas as pd
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ..operators.joins import broadcast_if_small
 from ..schemas import USER_AVRO_FIELDS
 from ..session import ship_package
 from .avro import BadBody, encode_record, parse_record_schema, read_record, resolve_fields
 from .bytes import be_uint32
 
-MAX_REGISTRY_ROWS = 100_000
-
-
-@dataclass(frozen=True)
-class WriterSchema:
-    schema_id: int
-    subject: str
-    version: int
-    schema_json: str
-
-    @property
-    def fields(self):
-        return parse_record_schema(self.schema_json)
-
-
-def load_writer_schemas(registry: DataFrame) -> list[WriterSchema]:
-    """Read the registry table (bounded in size) into plan-time metadata."""
-    rows = registry.select("schema_id", "subject", "version", "schema_json").limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError("schema registry larger than expected for plan-time resolution")
-    return [WriterSchema(r.schema_id, r.subject, r.version, r.schema_json) for r in rows]
-
 
 def frame_body(value: Column) -> Column:
     """The Avro body after the 5 frame bytes."""
@@ -61,12 +37,12 @@ def frame(schema_id: Column | int, body: Column) -> Column:
     return F.concat(F.unhex(F.concat(F.lit("00"), F.lpad(F.hex(sid.cast("long")), 8, "0"))), body)
 
 
-def pick_schema_id(schemas: list[WriterSchema], subject: str, fields=USER_AVRO_FIELDS) -> int:
+def pick_schema_id(registry: DataFrame, subject: str, fields=USER_AVRO_FIELDS) -> int:
     """Id of the subject's latest version whose fields are exactly `fields`."""
-    matches = [s for s in schemas if s.subject == subject and s.fields == list(fields)]
-    if not matches:
-        raise ValueError(f"no schema of subject {subject} with fields {fields}")
-    return max(matches, key=lambda s: s.version).schema_id
+    for version in registry.where(F.col("subject") == subject).orderBy(F.desc("version")).toLocalIterator():
+        if parse_record_schema(version["schema_json"]) == list(fields):
+            return version["schema_id"]
+    raise ValueError(f"no schema of subject {subject} with fields {fields}")
 
 
 def encode_user_body(name: Column, number: Column, color: Column) -> Column:
@@ -84,72 +60,61 @@ def _reader_ddl(reader) -> str:
     return ", ".join(f"{n} {_SPARK_TYPES[t]}" for n, t in reader)
 
 
-def _compile(schemas: list[WriterSchema], reader):
-    plans = {}
-    for s in schemas:
-        fields = s.fields
-        if fields is None:
-            plans[s.schema_id] = (None, None)
-            continue
-        mapping, missing, mistyped = resolve_fields(fields, reader)
-        ok = not missing and not mistyped
-        plans[s.schema_id] = (fields, {r: fields[i][0] for r, i in mapping.items()} if ok else None)
-    return plans
-
-
-def frame_decoder(schemas: list[WriterSchema], reader=USER_AVRO_FIELDS):
-    """Arrow-batched decoder of framed values: returns a struct column of
-    schema_id, the reader fields and reason."""
-    plans = _compile(schemas, reader)
+def _compile(schema_json: str, reader):
+    """Writer fields and reader name -> writer name; None for what cannot be read."""
+    fields = parse_record_schema(schema_json)
+    if fields is None:
+        return None, None
+    mapping, missing, mistyped = resolve_fields(fields, reader)
+    return fields, None if missing or mistyped else {r: fields[i][0] for r, i in mapping.items()}
+
+
+def frame_decoder(reader=USER_AVRO_FIELDS):
+    """Arrow-batched decoder of framed values with their writer schemas:
+    returns a struct column of the reader fields and reason."""
     names = [n for n, _ in reader]
-    ddl = f"schema_id int, {_reader_ddl(reader)}, reason string"
+    plans = {}
 
-    @F.pandas_udf(ddl)
-    def decode(values: pd.Series) -> pd.DataFrame:
-        sids, reasons = [], []
-        cols = {n: [] for n in names}
-        for v in values:
-            sid, reason, rec = None, None, None
-            if v is None:
-                pass
-            elif len(v) < 5:
-                reason = "short frame"
-            elif v[0] != 0:
-                reason = "bad magic byte"
-            else:
-                sid = int.from_bytes(v[1:5], "big", signed=True)
-                plan = plans.get(sid)
-                if plan is None:
+    def body(value: bytes, schema_json: str) -> tuple[str | None, dict | None]:
+        if schema_json not in plans:
+            plans[schema_json] = _compile(schema_json, reader)
+        fields, mapping = plans[schema_json]
+        if fields is None:
+            return "incompatible schema", None
+        try:
+            decoded = read_record(value[5:], fields)
+        except BadBody:
+            return "bad body", None
+        if mapping is None:
+            return "incompatible schema", None
+        return None, {r: decoded[w] for r, w in mapping.items()}
+
+    @F.pandas_udf(f"{_reader_ddl(reader)}, reason string")
+    def decode(values: pd.Series, schemas: pd.Series) -> pd.DataFrame:
+        reasons, cols = [], {n: [] for n in names}
+        for v, schema_json in zip(values, schemas):
+            reason, rec = None, None
+            if v is not None:
+                if len(v) < 5:
+                    reason = "short frame"
+                elif v[0] != 0:
+                    reason = "bad magic byte"
+                elif schema_json is None:
                     reason = "unknown schema id"
                 else:
-                    fields, mapping = plan
-                    if fields is None:
-                        reason = "incompatible schema"
-                    else:
-                        try:
-                            decoded = read_record(v[5:], fields)
-                        except BadBody:
-                            reason = "bad body"
-                        else:
-                            if mapping is None:
-                                reason = "incompatible schema"
-                            else:
-                                rec = {r: decoded[w] for r, w in mapping.items()}
-            sids.append(sid)
+                    reason, rec = body(v, schema_json)
             reasons.append(reason)
             for n in names:
                 cols[n].append(None if rec is None else rec[n])
-        out = {"schema_id": pd.array(sids, dtype="Int32")}
-        for n, t in reader:
-            out[n] = pd.array(cols[n], dtype=_PANDAS_TYPES[t]) if _PANDAS_TYPES[t] is not object \
-                else pd.Series(cols[n], dtype=object)
+        out = {n: pd.array(cols[n], dtype=_PANDAS_TYPES[t]) if _PANDAS_TYPES[t] is not object
+               else pd.Series(cols[n], dtype=object) for n, t in reader}
         out["reason"] = pd.Series(reasons, dtype=object)
         return pd.DataFrame(out)
 
     return decode
 
 
-def decode_frames(df: DataFrame, schemas: list[WriterSchema], value_col: str = "value",
+def decode_frames(df: DataFrame, registry: DataFrame, value_col: str = "value",
                   reader=USER_AVRO_FIELDS) -> DataFrame:
     """Decode registry-framed values into the reader record's fields.
 
@@ -160,11 +125,12 @@ def decode_frames(df: DataFrame, schemas: list[WriterSchema], value_col: str = "
     dropped, int widened to long; a missing reader field is incompatible.
     """
     ship_package(df.sparkSession)
-    dec = frame_decoder(schemas, reader)
     out_cols = ["schema_id"] + [n for n, _ in reader] + ["reason"]
     keep = [c for c in df.columns if c not in out_cols]
-    df = df.withColumn("_rg_dec", dec(F.col(value_col)))
-    return df.select(*keep, *[F.col("_rg_dec")[c].alias(c) for c in out_cols])
+    schemas = registry.select("schema_id", F.col("schema_json").alias("_rg_schema"))
+    df = df.select(*keep, frame_schema_id(F.col(value_col)).alias("schema_id")).join(broadcast_if_small(schemas), "schema_id", "left") \
+        .withColumn("_rg_dec", frame_decoder(reader)(F.col(value_col), F.col("_rg_schema")))
+    return df.select(*keep, "schema_id", *[F.col("_rg_dec")[c].alias(c) for c in out_cols[1:]])
 
 
 def decode_with_schema(df: DataFrame, body: Column, fields) -> DataFrame:

@@ -69,10 +69,15 @@ def text_key(col: str) -> Column:
     return F.when(F.col(col) != "", F.encode(F.col(col), "UTF-8"))
 
 
+# error, source-topic, source-partition and source-offset
+DEAD_LETTER_HEADERS = 4
+
+
 def dead_letters(rejects: DataFrame, dlq_topic: str = "orders-dlq", partition: int = 0) -> DataFrame:
-    """Route rejected records to a dead-letter topic: same key and value,
+    """Route rejected records to a dead-letter topic: same key, value and time,
     source headers (null as empty) followed by error, source-topic,
-    source-partition and source-offset headers."""
+    source-partition and source-offset headers. The offset is the source's;
+    publishing gives new ones in that order."""
     extra = F.array(header("error", F.col("reason")), header("source-topic", F.col("topic")),
                     header("source-partition", F.col("partition").cast("string")),
                     header("source-offset", F.col("offset").cast("string")))
@@ -80,4 +85,4 @@ def dead_letters(rejects: DataFrame, dlq_topic: str = "orders-dlq", partition: i
     return rejects.select(
         F.col("topic").alias("source_topic"), F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"), "key", "value", hdrs.alias("headers"),
-        F.lit(dlq_topic).alias("topic"), F.lit(partition).cast("int").alias("partition"))
+        F.lit(dlq_topic).alias("topic"), F.lit(partition).cast("int").alias("partition"), "offset", "timestamp", "timestampType")

@@ -11,8 +11,13 @@ measuring its actual size.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ..session import new_work_dir
+from ..sources.tables import write_and_read
+
 # Default bucket width in offsets; data-independent, so the number of
 # buckets (and the parallelism) grows with the log.
 OFFSET_BUCKET = 1 << 20
@@ -67,3 +72,17 @@ def running(df: DataFrame, keys: list[str], bucket: Column, order: list[str], va
 def row_numbers(df: DataFrame, keys: list[str], bucket: Column, order: list[str], out: str) -> DataFrame:
     """1-based row number within `keys` along `order`, computed by bucket."""
     return running(df, keys, bucket, order, F.lit(1).cast("long"), "sum", out)
+
+
+def running_by_range(df: DataFrame, keys: list[str], order: list[str], value: Column, how: str, out: str,
+                     inclusive: bool = True, per_range: int = 1_000_000) -> DataFrame:
+    """`running` for rows whose order has no ranges of even size, such as times with bursts.
+
+    The rows are cut into ranges of about `per_range` along keys and order, so
+    neither a hot key nor a burst ends up in one task. `df` should be a
+    written table, as it is read three times.
+    """
+    ranges = math.ceil(df.count() / per_range) or 1
+    cut = df.repartitionByRange(ranges, *keys, *order).withColumn("_range", F.spark_partition_id())
+    cut = write_and_read(cut, new_work_dir(df.sparkSession, "ranges"))
+    return running(cut, keys, F.col("_range"), order, value, how, out, inclusive=inclusive).drop("_range")

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.order_json import evaluate_once, single_json_value
-from ..functions.registry import (WriterSchema, decode_frames, decode_with_schema, encode_user_body, frame,
-                                  frame_body, frame_schema_id)
+from ..functions.registry import decode_frames, decode_with_schema, encode_user_body, frame, frame_body, frame_schema_id
 from ..schemas import RECORD_ID, USER_AVRO_FIELDS, USER_FIELDS
 
 # White space that ends a token when reading form input: ASCII white space
@@ -109,13 +108,13 @@ def avro_decode(records: DataFrame, schema_id: int = 1) -> DataFrame:
     return df.select(*RECORD_ID, *USER_FIELDS, "valid")
 
 
-def registry_decode(records: DataFrame, schemas: list[WriterSchema], mode: str = "reject") -> DataFrame:
+def registry_decode(records: DataFrame, registry: DataFrame, mode: str = "reject") -> DataFrame:
     """Decode framed values with their writer schema into the User reader.
 
     mode 'reject' returns failures with a reason; mode 'fail' aborts the job
     at the first undecodable frame.
     """
-    df = decode_frames(records.where(F.col("value").isNotNull()), schemas)
+    df = decode_frames(records.where(F.col("value").isNotNull()), registry)
     if mode == "fail":
         df = df.withColumn("reason", F.when(F.col("reason").isNotNull(), F.raise_error(
             F.concat(F.lit("undecodable frame at "), F.col("topic"), F.lit("["), F.col("partition").cast("string"),
@@ -125,13 +124,12 @@ def registry_decode(records: DataFrame, schemas: list[WriterSchema], mode: str =
     return df
 
 
-def avro_resolve(records: DataFrame, schemas: list[WriterSchema]) -> DataFrame:
+def avro_resolve(records: DataFrame, registry: DataFrame) -> DataFrame:
     """Framed records with a registered schema id, resolved into the User
     reader; resolution failures and bad bodies give valid false."""
-    ids = [s.schema_id for s in schemas]
-    framed = records.where(frame_schema_id(F.col("value")).isin(*ids))
-    df = decode_frames(framed, schemas)
-    return df.select(*RECORD_ID, "schema_id", *USER_FIELDS, F.col("reason").isNull().alias("valid"))
+    df = decode_frames(records.where(frame_schema_id(F.col("value")).isNotNull()), registry)
+    known = F.coalesce("reason", F.lit("")) != "unknown schema id"
+    return df.where(known).select(*RECORD_ID, "schema_id", *USER_FIELDS, F.col("reason").isNull().alias("valid"))
 
 
 def schema_resolution_check(registry: DataFrame, reader=USER_AVRO_FIELDS) -> DataFrame:

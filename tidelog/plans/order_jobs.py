@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.hashing import crc32_partition
-from ..functions.order_json import encode_order_json, items_total, order_struct
+from ..functions.order_json import decode_order_values, encode_order_json, order_struct
 from ..operators import envelopes, orders, positions
 from ..operators.joins import broadcast_if_small
 from ..operators.partitioning import keyed_or_round_robin
@@ -67,16 +67,15 @@ def bad_order_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(rej, new_work_dir(spark, "order-quarantine"))
 
 
+def dead_letter_envelopes(spark: SparkSession, data_dir: str, archive: str) -> DataFrame:
+    """Publish undecodable (non-tombstone) order messages to topic 'orders-dlq'
+    in `archive`, with the error and source position in headers."""
+    rejects = decode_order_values(_records(spark, data_dir).where(F.col("value").isNotNull())).where(F.col("reason").isNotNull())
+    return topics.publish_to_archive(envelopes.dead_letters(rejects), archive, keep=("source_topic", "source_partition", "source_offset"))
+
+
 def dead_letter_envelopes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish undecodable (non-tombstone) order messages to 'orders-dlq'
-    with the error and source position in headers."""
-    recs = _records(spark, data_dir)
-    from ..functions.order_json import decode_order_values
-    dec = decode_order_values(recs.where(F.col("value").isNotNull()))
-    rej = dec.where(F.col("reason").isNotNull())
-    dl = envelopes.dead_letters(rej)
-    out = new_work_dir(spark, "dlq")
-    written = write_and_read(dl, out)
+    written = dead_letter_envelopes(spark, data_dir, new_work_dir(spark, "dlq"))
     return written.select("source_topic", "source_partition", "source_offset", "key", "value", "headers")
 
 
@@ -170,7 +169,6 @@ def order_topic_consume_job(spark: SparkSession, data_dir: str, group_id: str =
     Positions are read from consumer_commits and from `commits_path`, and
     appended there, so the next run goes on where this one stopped.
     """
-    from ..functions.order_json import decode_order_values
     names, work = ["orders", "orders-backfill"], new_work_dir(spark, "order-consume")
     commits_path = commits_path or f"{work}/commits"
     recs = _records(spark, data_dir, ["value"]).where(F.col("topic").isin(*names))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import log_ops, positions
+from ..operators.joins import broadcast_if_small
 from ..session import apply_defaults, new_work_dir
+from ..sources import commits as commit_log
 from ..sources.snapshots import SnapshotTable
 from ..sources.tables import load, load_records, write_and_read
 
@@ -75,3 +77,26 @@ def positions_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_lag_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag per consumer group and topic, with the most lagging partition."""
     return positions.group_lag_overview(consumer_lag_job(spark, data_dir))
+
+
+def read_as_groups(records: DataFrame, commits: DataFrame, configs: DataFrame, state_dir: str, run: int) -> DataFrame:
+    """Let every consumer group read on from where its earlier runs stopped.
+
+    `records` are the positions (topic, partition, offset) that exist now.
+    What each group reads goes to `deliveries`, and its new positions to
+    `commits`, both under `state_dir` in a folder of the run. So a run that is
+    done again replaces its own output. Returns start_offset, records and
+    next_offset per group and partition.
+    """
+    saved = positions.current_positions(commit_log.with_runs_before(commits, f"{state_dir}/commits", run))
+    assigned = positions.group_partitions(commits, configs).select(*positions.POSITION_KEY)
+    start = write_and_read(assigned.join(saved.select(*positions.POSITION_KEY, "next_offset"), positions.POSITION_KEY, "left")
+                           .withColumnRenamed("next_offset", "start_offset"), f"{state_dir}/starts/run={run}")
+    unread = records.join(broadcast_if_small(start), ["topic", "partition"]).where("start_offset is null or offset >= start_offset")
+    read = write_and_read(unread.select(*positions.POSITION_KEY, "offset"), f"{state_dir}/deliveries/run={run}")
+    totals = read.groupBy(*positions.POSITION_KEY).agg(F.count("*").alias("records"), (F.max("offset") + 1).alias("_next"))
+    report = write_and_read(start.join(totals, positions.POSITION_KEY, "left").select(
+        F.lit(run).alias("run"), *positions.POSITION_KEY, "start_offset", F.coalesce("records", F.lit(0)).alias("records"),
+        F.coalesce("_next", "start_offset").alias("next_offset")), f"{state_dir}/reports/run={run}")
+    commit_log.save_run(report.where("records > 0").select(*positions.POSITION_KEY, "next_offset"), f"{state_dir}/commits", run)
+    return report

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.bytes import utf8_text
 from ..functions.hashing import crc32_partition
-from ..functions.registry import encode_user_body, frame, load_writer_schemas, pick_schema_id
+from ..functions.registry import encode_user_body, frame, pick_schema_id
 from ..operators import envelopes, log_ops, positions, users
 from ..operators.joins import broadcast_if_small
 from ..operators.running import row_numbers, time_bucket
@@ -21,8 +21,8 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "user_entries")
 
 
-def _schemas(spark: SparkSession, data_dir: str):
-    return load_writer_schemas(load(spark, data_dir, "schema_registry"))
+def _schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "schema_registry")
 
 
 def _user_records(spark: SparkSession, data_dir: str) -> DataFrame:

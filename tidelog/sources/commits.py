@@ -23,3 +23,17 @@ def save(positions: DataFrame, path: str) -> None:
     """Append a group's positions, committed now; earlier commits are never touched."""
     positions.withColumn("committed_at", F.current_timestamp()) \
         .withColumn("run", F.lit("r" + uuid.uuid4().hex[:12])).write.mode("append").partitionBy("run").parquet(path)
+
+
+def save_run(positions: DataFrame, path: str, run: int) -> None:
+    """Write the positions that one numbered run commits. Doing the run again replaces them."""
+    positions.withColumn("committed_at", F.current_timestamp()).write.mode("overwrite").parquet(f"{path}/run={run:06d}")
+
+
+def with_runs_before(commits: DataFrame, path: str, run: int) -> DataFrame:
+    """A commit log together with what save_run wrote in runs before `run`."""
+    spark, columns = commits.sparkSession, [c.split()[0] for c in COMMITS.split(", ")]
+    earlier = [f"{path}/{d}" for d in list_dirs(spark, path) if d.startswith("run=") and int(d[4:]) < run]
+    if not earlier:
+        return commits.select(*columns)
+    return commits.select(*columns).unionByName(spark.read.schema(COMMITS).parquet(*earlier))

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from ..operators.joins import broadcast_if_small
 from ..operators.running import offset_bucket, row_numbers
 from ..schemas import ENVELOPE, ENVELOPE_COLUMNS
+from ..session import new_work_dir
 from .snapshots import list_dirs
+from .tables import write_and_read
 
 
 def kafka_read_options(bootstrap: str, topics: list[str], starting: str = "earliest") -> dict:
@@ -66,25 +68,31 @@ def _has_table(spark: SparkSession, path: str) -> bool:
     return bool(list_dirs(spark, path))
 
 
-def publish_to_archive(envelopes: DataFrame, path: str, timestamp_type: int = 0) -> DataFrame:
+def publish_to_archive(envelopes: DataFrame, path: str, timestamp_type: int | None = 0, keep: tuple[str, ...] = (),
+                       ends: DataFrame | None = None) -> DataFrame:
     """Append envelopes to a topic archive as the broker would store them.
 
     Each (topic, partition) gets offsets continuing after the archive's
     largest offset (from 0 for a new partition) in the input's offset order;
-    timestamps are kept and stamped with `timestamp_type`. The write fails
+    `ends` (topic, partition, next_offset) may name ends that the archive does
+    not hold itself. Timestamps are kept and stamped with `timestamp_type`,
+    or keep their own type if that is None. The write fails
     the job if any record is not written; the written count is verified.
-    Returns the appended records read back.
+    Returns the appended records read back, with the columns `keep` (such as
+    the source position) stored beside them.
     """
     spark = envelopes.sparkSession
-    src = envelopes.select(*ENVELOPE_COLUMNS)
+    src = envelopes.select(*ENVELOPE_COLUMNS, *keep)
+    top = None
     if _has_table(spark, path):
         top = spark.read.schema(ENVELOPE).parquet(path).groupBy("topic", "partition") \
-            .agg((F.max("offset") + 1).alias("_base"))
-    else:
-        top = None
+            .agg((F.max("offset") + 1).alias("next_offset"))
+    if ends is not None:
+        top = ends if top is None else top.unionByName(ends)
     numbered = row_numbers(src.withColumnRenamed("offset", "_src_offset"), ["topic", "partition"],
                            offset_bucket("_src_offset"), ["_src_offset"], "_n")
     if top is not None:
+        top = write_and_read(top.groupBy("topic", "partition").agg(F.max("next_offset").alias("_base")), new_work_dir(spark, "ends"))
         numbered = numbered.join(broadcast_if_small(top), ["topic", "partition"], "left")
         base = F.coalesce(F.col("_base"), F.lit(0))
     else:
@@ -92,11 +100,12 @@ def publish_to_archive(envelopes: DataFrame, path: str, timestamp_type: int = 0)
     batch = "b" + os.urandom(8).hex()
     out = numbered.select(
         "key", "value", "topic", "partition", (base + F.col("_n") - 1).cast("long").alias("offset"),
-        "timestamp", F.lit(timestamp_type).cast("int").alias("timestampType"), "headers",
-        F.lit(batch).alias("batch"))
-    out.write.mode("append").partitionBy("batch").parquet(path)
-    written = spark.read.parquet(path).where(F.col("batch") == batch).select(*ENVELOPE_COLUMNS)
-    expected, got = src.count(), written.count()
+        "timestamp", (F.col("timestampType") if timestamp_type is None else F.lit(timestamp_type)).cast("int").alias("timestampType"),
+        "headers", *keep)
+    sent = Observation()
+    out.observe(sent, F.count(F.lit(1)).alias("records")).write.mode("append").parquet(f"{path}/batch={batch}")
+    written = spark.read.schema(out.schema).parquet(f"{path}/batch={batch}")
+    expected, got = sent.get["records"], written.count()
     if expected != got:
         raise RuntimeError(f"publish wrote {got} of {expected} records to {path}")
     return written

@@ -16,7 +16,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..functions.registry import WriterSchema
 from ..operators import log_ops, orders, users
 from ..schemas import ENVELOPE_COLUMNS, RECORD_ID, USER_FIELDS
 from ..session import apply_defaults
@@ -172,7 +171,7 @@ def compacted_view(spark: SparkSession, state: str) -> DataFrame:
     return latest.where(F.col("value").isNotNull()).select(*ENVELOPE_COLUMNS)
 
 
-def consume_users_stream(spark: SparkSession, source: str, schemas: list[WriterSchema], checkpoint: str,
+def consume_users_stream(spark: SparkSession, source: str, registry: DataFrame, checkpoint: str,
                          out: str, max_files_per_trigger: int = 1, processing_time: str | None = None):
     """Decode registry-framed user messages as they arrive, each record once
     across restarts (reject mode: failures keep their reason)."""
@@ -180,7 +179,7 @@ def consume_users_stream(spark: SparkSession, source: str, schemas: list[WriterS
     stream = unique_records(subscribe_archive_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        dec = users.registry_decode(batch.where(F.col("value").isNotNull()), schemas, "reject")
+        dec = users.registry_decode(batch.where(F.col("value").isNotNull()), registry, "reject")
         write_batch(dec.select(*RECORD_ID, *USER_FIELDS, "reason"), out, batch_id)
 
     query = stream.writeStream.foreachBatch(handle)
