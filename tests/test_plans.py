@@ -29,7 +29,7 @@ def test_unneeded_columns_are_not_read(spark, sf001):
 
 
 def test_partition_windows_are_split_by_offset_range(spark, sf001):
-    plan = _plan(log_jobs.retain_by_bytes_job(spark, sf001))
+    plan = _plan(log_jobs.retention_preview_job(spark, sf001))
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("_run_bucket" in w or "_run_total" in w for w in windows)
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from ..session import new_work_dir
+from ..sources.tables import write_and_read
+
 # Largest lookup side (rows) that is broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
 
@@ -20,3 +23,9 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
     if lookup.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(lookup)
     return lookup
+
+
+def computed_once(lookup: DataFrame) -> DataFrame:
+    """A lookup that is itself a result over large tables: written first, so
+    that neither counting nor joining it computes it again."""
+    return broadcast_if_small(write_and_read(lookup, new_work_dir(lookup.sparkSession, "lookup")))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.bytes import octets
 from ..schemas import ENVELOPE_COLUMNS
-from .joins import broadcast_if_small
+from .joins import broadcast_if_small, computed_once
 from .running import offset_bucket, row_numbers, running, time_bucket
 
 PARTITION_KEY = ["topic", "partition"]
@@ -104,10 +104,23 @@ def retain_by_bytes(records: DataFrame, max_bytes: int) -> DataFrame:
     sizes = running(sized(records), PARTITION_KEY, offset_bucket(), ["offset"], F.col("size"), "sum", "_newest",
                     descending=True)
     first = sizes.where(F.col("_newest") <= max_bytes).groupBy(*PARTITION_KEY).agg(F.min("offset").alias("_first"))
-    return records.join(broadcast_if_small(first), PARTITION_KEY).where(F.col("offset") >= F.col("_first")) \
+    return records.join(computed_once(first), PARTITION_KEY).where(F.col("offset") >= F.col("_first")) \
         .select(*records.columns, record_size().alias("size")).distinct()
 
 
+def _with_age_rule(records: DataFrame, configs: DataFrame, as_of) -> DataFrame:
+    """Add whether the topic's retention time keeps a record (_time_ok), its byte limit (_rbytes), and whether it deletes at all (_del)."""
+    cfg = configs.select(
+        "topic",
+        F.array_contains(F.transform(F.split("cleanup_policy", ","), lambda s: F.trim(s)), "delete").alias("_del"),
+        F.col("retention_ms").alias("_rms"), F.col("retention_bytes").alias("_rbytes"))
+    df = records.join(broadcast_if_small(cfg), "topic", "left").withColumn("_del", F.coalesce("_del", F.lit(False)))
+    # Compared in whole milliseconds (as_of is a whole millisecond), so large
+    # retention settings cannot overflow.
+    cutoff_ms = F.lit(to_micros(as_of) // 1000) - F.col("_rms")
+    return df.withColumn("_time_ok", ~F.col("_del") | (F.col("_rms") == -1) | (F.unix_millis("timestamp") >= cutoff_ms)).drop("_rms")
+
+
 def apply_retention(records: DataFrame, configs: DataFrame, as_of, size: Column | None = None) -> DataFrame:
     """Mark each record with `kept` under its topic's settings.
 
@@ -118,22 +131,22 @@ def apply_retention(records: DataFrame, configs: DataFrame, as_of, size: Column
     Other topics keep everything. `size` is the bytes of a record, by default
     those of its key and value.
     """
-    cfg = configs.select(
-        "topic",
-        F.array_contains(F.transform(F.split("cleanup_policy", ","), lambda s: F.trim(s)), "delete").alias("_del"),
-        F.col("retention_ms").alias("_rms"), F.col("retention_bytes").alias("_rbytes"))
-    df = records.join(broadcast_if_small(cfg), "topic", "left")
-    delete = F.coalesce(F.col("_del"), F.lit(False))
-    # Compared in whole milliseconds (as_of is a whole millisecond), so large
-    # retention settings cannot overflow.
-    cutoff_ms = F.lit(to_micros(as_of) // 1000) - F.col("_rms")
-    time_ok = ~delete | (F.col("_rms") == -1) | (F.unix_millis("timestamp") >= cutoff_ms)
-    df = df.withColumn("_time_ok", time_ok)
-    df = running(df, PARTITION_KEY, offset_bucket(), ["offset"],
+    df = running(_with_age_rule(records, configs, as_of), PARTITION_KEY, offset_bucket(), ["offset"],
                  F.when(F.col("_time_ok"), record_size() if size is None else size).otherwise(F.lit(0)).cast("long"),
                  "sum", "_newest", descending=True)
-    size_ok = ~delete | (F.col("_rbytes") == -1) | (F.col("_newest") <= F.col("_rbytes"))
-    return df.withColumn("kept", F.col("_time_ok") & size_ok).drop("_del", "_rms", "_rbytes", "_time_ok", "_newest")
+    size_ok = ~F.col("_del") | (F.col("_rbytes") == -1) | (F.col("_newest") <= F.col("_rbytes"))
+    return df.withColumn("kept", F.col("_time_ok") & size_ok).drop("_del", "_rbytes", "_time_ok", "_newest")
+
+
+def retained(archive: DataFrame, configs: DataFrame, as_of, marked: DataFrame) -> DataFrame:
+    """The messages that apply_retention keeps, given its `marked` rows without messages.
+
+    In a partition the size limit drops a record and all older ones, so the
+    smallest offset kept and the age rule select the messages.
+    """
+    first = marked.where("kept").groupBy(*PARTITION_KEY).agg(F.min("offset").alias("_first"))
+    return _with_age_rule(archive, configs, as_of).join(computed_once(first), PARTITION_KEY) \
+        .where(F.col("_time_ok") & (F.col("offset") >= F.col("_first"))).select(*archive.columns)
 
 
 def retention_preview(records: DataFrame, configs: DataFrame, as_of) -> DataFrame:
@@ -156,7 +169,7 @@ def sequence_append(existing: DataFrame, new: DataFrame) -> DataFrame:
     top = existing.groupBy("topic", "partition").agg(F.max("offset").alias("_max"))
     numbered = row_numbers(new.select("topic", "partition", F.col("offset").alias("old_offset"), "timestamp"),
                            PARTITION_KEY, time_bucket(), ["timestamp", "old_offset"], "_n")
-    out = numbered.join(broadcast_if_small(top), PARTITION_KEY, "left")
+    out = numbered.join(computed_once(top), PARTITION_KEY, "left")
     return out.select("topic", "partition", "old_offset",
                       (F.coalesce(F.col("_max") + 1, F.lit(0)) + F.col("_n") - 1).cast("long").alias("offset"))
 
@@ -174,7 +187,7 @@ def replay(records: DataFrame, topic: str, ranges: DataFrame | None = None,
     if ranges is None:
         ranges = recs.groupBy("topic", "partition").agg((F.min("offset") + skip).alias("start")) \
             .withColumn("end", F.col("start") + length)
-    sel = recs.join(broadcast_if_small(ranges), PARTITION_KEY).where(
+    sel = recs.join(computed_once(ranges), PARTITION_KEY).where(
         (F.col("offset") >= F.col("start")) & (F.col("offset") < F.col("end"))).select(*ENVELOPE_COLUMNS).distinct()
     out = row_numbers(sel, PARTITION_KEY, offset_bucket(), ["offset"], "seq")
     return out.select(*ENVELOPE_COLUMNS, F.col("seq").cast("long"))
@@ -192,7 +205,7 @@ def replay_from_time(records: DataFrame, topic: str, when) -> DataFrame:
     copies in a raw archive are dropped among the selected records."""
     recs = records.where(F.col("topic") == topic)
     starts = first_offset_at(recs, when)
-    return recs.join(broadcast_if_small(starts), PARTITION_KEY) \
+    return recs.join(computed_once(starts), PARTITION_KEY) \
         .where(F.col("offset") >= F.col("start")) \
         .select("topic", "partition", "offset", "timestamp", "value").distinct()
 

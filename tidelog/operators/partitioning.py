@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.hashing import crc32_partition, murmur2_partition
 from .joins import broadcast_if_small
-from .running import row_numbers, time_bucket
+from ..session import new_work_dir
+from ..sources.tables import write_and_read
+from .running import row_numbers_by_range
 
 
 def with_partition_count(records: DataFrame, configs: DataFrame) -> DataFrame:
@@ -42,11 +44,12 @@ def partition_keyless(records: DataFrame, n: int) -> DataFrame:
     """Keyless records numbered 0, 1, ... by (timestamp, topic, partition,
     offset), spread round-robin: target = number mod n.
 
-    The global numbering is computed per second of record time plus a prefix
-    count over seconds, so no single task numbers every row.
+    The rows are numbered in ranges of even size, so no single task numbers
+    all of them, not even when they were loaded within one second.
     """
     keyless = records.where(F.col("key").isNull()).select("topic", "partition", "offset", "timestamp")
-    numbered = row_numbers(keyless, [], time_bucket(), ["timestamp", "topic", "partition", "offset"], "_n")
+    keyless = write_and_read(keyless, new_work_dir(records.sparkSession, "keyless"))
+    numbered = row_numbers_by_range(keyless, [], ["timestamp", "topic", "partition", "offset"], "_n")
     return numbered.select("topic", "partition", "offset", (F.col("_n") - 1).cast("long").alias("row_id"),
                            F.pmod(F.col("_n") - 1, F.lit(n)).cast("int").alias("target"))
 

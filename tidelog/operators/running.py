@@ -86,3 +86,8 @@ def running_by_range(df: DataFrame, keys: list[str], order: list[str], value: Co
     cut = df.repartitionByRange(ranges, *keys, *order).withColumn("_range", F.spark_partition_id())
     cut = write_and_read(cut, new_work_dir(df.sparkSession, "ranges"))
     return running(cut, keys, F.col("_range"), order, value, how, out, inclusive=inclusive).drop("_range")
+
+
+def row_numbers_by_range(df: DataFrame, keys: list[str], order: list[str], out: str, per_range: int = 1_000_000) -> DataFrame:
+    """1-based row number within `keys` along `order`, for a written table in any order."""
+    return running_by_range(df, keys, order, F.lit(1).cast("long"), "sum", out, per_range=per_range)

@@ -74,14 +74,13 @@ def log_retention_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
     """Apply each topic's retention settings as of `as_of`: write the
     retained table and a per-partition report of deleted records; return
     the retained table."""
-    marked = log_ops.apply_retention(_both(spark, data_dir), _configs(spark, data_dir), as_of)
-    work = new_work_dir(spark, "retention")
-    marked = write_and_read(marked, f"{work}/marked")
+    archive, configs, work = _raw(spark, data_dir, "order_log", "user_log"), _configs(spark, data_dir), new_work_dir(spark, "retention")
+    marked = write_and_read(log_ops.apply_retention(log_ops.sized(archive), configs, as_of, F.col("size")), f"{work}/marked")
     report = marked.groupBy("topic", "partition").agg(
         F.sum(F.when(~F.col("kept"), 1).otherwise(0)).cast("long").alias("deleted"),
         F.count(F.lit(1)).alias("records"))
     write_table(report, f"{work}/report")
-    kept = marked.where("kept").select(*ENVELOPE_COLUMNS)
+    kept = log_ops.retained(archive, configs, as_of, marked).distinct()
     return write_and_read(kept, f"{work}/retained", ["topic"]).select(*ENVELOPE_COLUMNS)
 
 

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions.hashing import crc32_partition
 from ..functions.order_json import decode_order_values, encode_order_json, order_struct
 from ..operators import envelopes, orders, positions
-from ..operators.joins import broadcast_if_small
 from ..operators.partitioning import keyed_or_round_robin
-from ..operators.running import row_numbers
-from ..schemas import ENVELOPE_COLUMNS, ORDER_FIELDS, RECORD_ID
+from ..operators.running import row_numbers_by_range
+from ..schemas import ORDER_FIELDS, RECORD_ID
 from ..session import apply_defaults, new_work_dir
 from ..sources import commits, jsonl, topics
 from ..sources.tables import load, load_records, write_and_read, write_table
@@ -113,10 +112,16 @@ def order_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_processing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process each order once (lowest position per order id): emit its
     inventory and notification events and return stock levels per product."""
-    dec = _decoded(spark, data_dir).where(F.col("order_id") != "")
-    once = orders.counted_orders(dec)
     work = new_work_dir(spark, "order-processing")
-    write_table(orders.order_fanout(once), f"{work}/events", ["topic"])
+    once = write_and_read(orders.counted_orders(_decoded(spark, data_dir).where(F.col("order_id") != "")), f"{work}/orders")
+    events = orders.order_fanout(once).join(once.select(*[F.col(c).alias(f"source_{c}") for c in RECORD_ID], "order_id", "items", "timestamp"),
+                                            [f"source_{c}" for c in RECORD_ID])
+    items = F.when(F.col("event") == "items_ordered", F.col("items"))
+    topics.publish_to_archive(events.select(
+        "key", F.encode(F.to_json(F.struct("event", "order_id", items.alias("items"))), "UTF-8").alias("value"), "topic",
+        crc32_partition(F.col("key"), F.lit(6)).alias("partition"), F.col("source_offset").alias("offset"), "timestamp",
+        F.lit(0).alias("timestampType"), envelopes.headers_literal([("source", "order-service")]).alias("headers"),
+        *[f"source_{c}" for c in RECORD_ID]), f"{work}/events", keep=tuple(f"source_{c}" for c in RECORD_ID))
     levels = orders.stock_levels(orders.ordered_units(once), load(spark, data_dir, "stock"))
     return write_and_read(levels, f"{work}/stock")
 
@@ -189,22 +194,22 @@ def order_topic_consume_job(spark: SparkSession, data_dir: str, group_id: str =
 def jsonl_to_topic_bridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move decodable lines of the file log onto topic 'orders-from-files':
     key = order_id, partition = crc32(key) mod 6 (line sequence mod 6 when
-    keyless), offsets from 0 per partition in (file_name, line_no) order."""
+    keyless), offsets from 0 per partition in (file_name, line_no) order.
+
+    Lines are decoded once; only their names and keys are numbered.
+    """
     apply_defaults(spark)
-    lines = jsonl.decode_lines(load(spark, data_dir, "order_lines")).where(F.col("error").isNull())
-    lines = lines.withColumn("_text", jsonl.clean_line(F.col("line")))
-    # Line sequence over the decodable lines in (file_name, line_no) order,
-    # computed per file plus a prefix count over files.
-    keyed = row_numbers(lines, [], F.col("file_name"), ["file_name", "line_no"], "_seq") \
-        .withColumn("key", envelopes.text_key("order_id"))
-    part = keyed_or_round_robin(F.col("key"), F.col("_seq") - 1, 6)
-    env = keyed.select("file_name", "line_no", "key", F.encode("_text", "UTF-8").alias("value"),
-                       F.lit("orders-from-files").alias("topic"), part.alias("partition"))
-    numbered = row_numbers(env, ["topic", "partition"], F.col("file_name"), ["file_name", "line_no"], "_n")
-    out = numbered.select(F.col("file_name").alias("source_file"), F.col("line_no").alias("source_line"),
-                          "key", "value", "topic", "partition", (F.col("_n") - 1).cast("long").alias("offset"),
-                          envelopes.headers_literal([("source", "file-log")]).alias("headers"))
-    written = write_and_read(out, new_work_dir(spark, "bridge"))
+    work, place = new_work_dir(spark, "bridge"), ["file_name", "line_no"]
+    decoded = jsonl.decode_lines(load(spark, data_dir, "order_lines")).where(F.col("error").isNull())
+    lines = write_and_read(decoded.select(*place, envelopes.text_key("order_id").alias("key"), "written_at",
+                                          F.encode(jsonl.clean_line(F.col("line")), "UTF-8").alias("value")), f"{work}/lines")
+    numbered = row_numbers_by_range(lines.select(*place, "key"), [], place, "_seq")
+    routed = write_and_read(numbered.select(*place, keyed_or_round_robin(F.col("key"), F.col("_seq") - 1, 6).alias("partition")), f"{work}/routes")
+    offsets = row_numbers_by_range(routed, ["partition"], place, "_n")
+    written = write_and_read(lines.join(offsets, place).select(
+        "key", "value", F.lit("orders-from-files").alias("topic"), "partition", (F.col("_n") - 1).alias("offset"),
+        F.col("written_at").alias("timestamp"), F.lit(0).alias("timestampType"), envelopes.headers_literal([("source", "file-log")]).alias("headers"),
+        F.col("file_name").alias("source_file"), F.col("line_no").alias("source_line")), f"{work}/orders-from-files")
     return written.select("source_file", "source_line", "key", "value", "topic", "partition", "offset")
 
 

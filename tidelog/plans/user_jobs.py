@@ -106,8 +106,8 @@ def users_avro_to_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("reason").isNull())
     js = F.encode(F.to_json(F.struct("favorite_color", "favorite_number", "name")), "UTF-8")
     out = dec.select(F.col("topic").alias("source_topic"), "partition", F.col("offset").alias("source_offset"),
-                     "key", F.lit("users-json").alias("topic"), js.alias("value"), "headers", "timestamp", "timestampType")
-    written = write_and_read(out, new_work_dir(spark, "users-json"))
+                     "key", F.lit("users-json").alias("topic"), js.alias("value"), "offset", "headers", "timestamp", "timestampType")
+    written = topics.publish_to_archive(out, new_work_dir(spark, "users-json"), None, keep=("source_topic", "source_offset"))
     return written.select("source_topic", "partition", "source_offset", "key", "topic", "value")
 
 
