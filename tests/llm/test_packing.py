@@ -1,9 +1,11 @@
 import os
 import zlib
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
+from hypothesis import given, settings, strategies as st
 
 from tests.llm.made_up import documents, words
 from tidelog.llm.packing import WordEncoder, best_fit, pack, pack_documents, token_pieces
@@ -17,11 +19,30 @@ def whole(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
 
 
-def test_words_are_encoded_as_the_whole_text_is():
-    with open(PATH, encoding="utf-8") as f:
-        encoder = WordEncoder(f.read())
-    for text in TEXTS[1:]:
-        assert np.frombuffer(encoder.encode(text), dtype="<u4").tolist() == whole(encoder.tokenizer, text)[:-1]
+@cache
+def encoder(name):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+        return WordEncoder(f.read())
+
+
+def check(text, name="word_bpe_49k.json"):
+    assert np.frombuffer(encoder(name).encode(text), dtype="<u4").tolist() == whole(encoder(name).tokenizer, text)[:-1]
+
+
+@pytest.mark.parametrize("text", [*TEXTS[1:], "TARİHİ. İ! İ", "K\u212b. \u2126, \u1e9e; ǅ: \u1112\u1161\u11ab. ŉ!"])
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_are_encoded_as_the_whole_text_is(text, name):
+    check(text, name)
+
+
+LETTERS = st.text(st.characters(categories=["L"]), min_size=1, max_size=6)
+WORDS = st.one_of(LETTERS, st.text(max_size=6), st.sampled_from(["don't", "Σ", "İ", "\u0301", "ß"]))
+
+
+@settings(max_examples=2000, deadline=None)
+@given(st.lists(st.tuples(WORDS, st.sampled_from(["", ".", "!", "..", "'s", "\n", "\t", "1"])), max_size=6))
+def test_random_unicode_is_encoded_as_the_tokenizer_does(words):
+    check(" ".join(a + b for a, b in words))
 
 
 def test_every_token_has_one_place(spark):

@@ -8,6 +8,7 @@ sequence that it fits best in all of them together.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from array import array
@@ -30,6 +31,14 @@ REMEMBERED_WORDS = 150_000
 _BLOCK_CHARS = 1 << 20
 _MARKS = tuple(".,;:!?")
 
+# How a tokenizer normalises and splits texts whose words can be encoded one by one.
+WORD_RULES = [
+    {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}]
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = PIECES + ", sequence_id long, offset long"
 
@@ -39,20 +48,25 @@ _encoders: dict[int, "WordEncoder"] = {}
 class WordEncoder:
     """Token ids of texts, as little-endian 32-bit integers.
 
-    The tokenizer never joins characters across a space or a newline, nor
-    letters with other characters, and it ignores case. So each run between
-    spaces is looked up, and only runs of letters that are new in any case and
-    before any mark have to be encoded.
+    A tokenizer with WORD_RULES never joins characters across a space or a
+    newline, nor letters with other characters, and it ignores case. So each
+    run between spaces is looked up, and only runs of letters that are new in
+    any case and before any mark have to be encoded. Other tokenizers get each
+    text whole.
     """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        rules = json.loads(tokenizer_json)
+        self.by_word = [rules.get("normalizer"), rules.get("pre_tokenizer")] == WORD_RULES
         self.known: dict[str, bytes] = {"": b""}  # runs as they stand in texts
         self.parts: dict[str, bytes] = {"": b""}  # lower-case letters, marks, and all other runs
 
     def encode(self, text: str) -> bytes:
+        if not self.by_word:
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         return b"".join(self._block(b) for b in _blocks(text))
 
     def _block(self, text: str) -> bytes:
@@ -95,10 +109,13 @@ _BYTE_LETTERS = _byte_letters()
 def _parts(word: str) -> tuple[str, str]:
     """A word's lower-case letters and the mark after them; any other run as it is.
 
-    Capital sigma is left to the tokenizer: Python writes it in two ways.
+    A word goes to the tokenizer whole if its lower case has more than letters
+    (as that of a dotted capital I), or a capital sigma, which Python writes
+    in two ways.
     """
     letters, mark = (word[:-1], word[-1]) if word[-1:] in _MARKS else (word, "")
-    return (letters.lower(), mark) if letters.isalpha() and "\u03a3" not in letters else (word, "")
+    lower = letters.lower()
+    return (lower, mark) if letters.isalpha() and lower.isalpha() and "\u03a3" not in letters else (word, "")
 
 
 def _blocks(text: str) -> Iterator[str]:
