@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from heapq import heappop, heappush, nsmallest
 from itertools import count
 from math import log
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -27,9 +28,9 @@ REMEMBERED_UNITS = 1_000_000
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _YIELD_BYTES = 8 << 20
 _NEVER = float("-inf")
-_NO_BEGINNING = object()
 _MARKS = ".,;:!?"
 ENCODED = "doc_id long, rank int, score double, ids binary"
+DIGESTS = "doc_id long, rank int, score double, pieces long, ids_crc32 long, text_crc32 long"
 
 _lattices: dict[int, "Lattice"] = {}
 
@@ -39,14 +40,21 @@ class Lattice:
 
     A unigram model brings its own scores. A BPE model only keeps the order of
     its merges; pieces then get the log-probability that Zipf's law gives to
-    their place in that order. Characters without a piece fall back to bytes.
+    their place in that order, so the best segmentation is the likeliest under
+    these scores and not the one that the model's own merges lead to. Characters without a piece fall back to bytes.
     """
 
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int], byte_score: float):
         self.pieces, self.byte_ids, self.byte_score = pieces, byte_ids, byte_score
         self.longest = max(map(len, pieces), default=1)
-        # Every beginning of a piece, with the piece if it is one itself.
-        self.beginnings = {p[:n]: pieces.get(p[:n]) for p in pieces for n in range(1, len(p) + 1)}
+        # By characters: what may follow, and the score and ids of the piece that ends there.
+        self.follow: dict[str, tuple[dict, tuple | None]] = {}
+        for text in sorted(pieces, key=len):
+            node = self.follow
+            for c in text[:-1]:
+                node = node.setdefault(c, ({}, None))[0]
+            below = node[text[-1]][0] if text[-1] in node else {}
+            node[text[-1]] = below, (pieces[text][1], pieces[text][:1])
         self.neighbours = {p[i:i + 2] for p in pieces for i in range(len(p) - 1)}
         # Where no piece goes on after a word, words are lattices of their own.
         self.by_word = not any(SPACE in p.lstrip(SPACE) for p in pieces)
@@ -77,26 +85,36 @@ class Lattice:
 
     def forward(self, unit: str) -> tuple[list[float], list[float], list[tuple[int, tuple[int, ...]]]]:
         """Best and second best score of every prefix, and the start and ids of the best's last piece."""
-        size, known, pieces = len(unit), self.beginnings, self.pieces
+        size, root, pieces = len(unit), self.follow, self.pieces
         best, second, last = [0.0] + [_NEVER] * size, [_NEVER] * (size + 1), [(0, ())] * (size + 1)
+
+        def reach(end: int, start: int, score: float, ids: tuple[int, ...]) -> None:
+            total = best[start] + score
+            if total > best[end]:
+                second[end] = max(best[end], second[start] + score)
+                best[end], last[end] = total, (start, ids)
+            else:
+                second[end] = max(second[end], total)
+
         for start in range(size):
-            first, next_best, found = best[start], second[start], []
             if unit[start] not in pieces:
                 *_, (_, score, ids) = self.edges(unit, start + 1)
-                found.append((start + 1, score, ids))
-            for end in range(start + 1, size + 1):
-                piece = known.get(unit[start:end], _NO_BEGINNING)
-                if piece is _NO_BEGINNING:
+                reach(start + 1, start, score, ids)
+            first, next_best, end, following = best[start], second[start], start, root
+            for c in unit[start:start + self.longest]:
+                node = following.get(c)
+                if node is None:
                     break
+                following, piece = node
+                end += 1
                 if piece:
-                    found.append((end, piece[1], piece[:1]))
-            for end, score, ids in found:
-                total = first + score
-                if total > best[end]:
-                    second[end] = max(best[end], next_best + score)
-                    best[end], last[end] = total, (start, ids)
-                elif total > second[end]:
-                    second[end] = total
+                    total = first + piece[0]
+                    if total > best[end]:
+                        behind = next_best + piece[0]
+                        second[end] = best[end] if best[end] > behind else behind
+                        best[end], last[end] = total, (start, piece[1])
+                    elif total > second[end]:
+                        second[end] = total
         return best, second, last
 
     def n_best(self, unit: str, n: int) -> list[tuple[float, bytes]]:
@@ -171,6 +189,12 @@ def piece_bytes(pieces: list[str]) -> np.ndarray:
                      for p in pieces], dtype=object)
 
 
+def _model_bytes(model: bytes) -> np.ndarray:
+    from sentencepiece import SentencePieceProcessor
+    sp = SentencePieceProcessor(model_proto=model)
+    return piece_bytes(["" if sp.is_control(i) else sp.id_to_piece(i) for i in range(sp.get_piece_size())])
+
+
 def joined(ids: bytes, data: np.ndarray) -> str:
     """The text that ids stand for, without the space that encoding puts in front."""
     return b"".join(data[np.frombuffer(ids, dtype="<u4")].tolist()).decode("utf-8", "replace")[1:]
@@ -189,15 +213,18 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        from sentencepiece import SentencePieceProcessor
-        sp = SentencePieceProcessor(model_proto=model.value)
-        data = piece_bytes(["" if sp.is_control(i) else sp.id_to_piece(i) for i in range(sp.get_piece_size())])
+        data = _model_bytes(model.value)
         for ids in batches:
             yield ids.map(lambda x: joined(x, data), na_action="ignore")
 
     return encoded.withColumn("text", text("ids"))
 
 
+def _lattice(model: bytes) -> Lattice:
+    key = hash(model)
+    return _lattices.get(key) or _lattices.setdefault(key, Lattice.of_model(model))
+
+
 def encode_documents(docs: DataFrame, model_path: str, n: int = BEST) -> DataFrame:
     """The n best segmentations of every text (doc_id, text), fewer if there are no more.
 
@@ -209,9 +236,7 @@ def encode_documents(docs: DataFrame, model_path: str, n: int = BEST) -> DataFra
         model = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key = hash(model.value)
-        lattice = _lattices.get(key) or _lattices.setdefault(key, Lattice.of_model(model.value))
-        columns = ["doc_id", "rank", "score", "ids"]
+        lattice, columns = _lattice(model.value), ["doc_id", "rank", "score", "ids"]
         for batch in batches:
             rows, size = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -226,14 +251,33 @@ def encode_documents(docs: DataFrame, model_path: str, n: int = BEST) -> DataFra
     return docs.select("doc_id", "text").mapInPandas(encode, ENCODED)
 
 
+def digest_segmentations(docs: DataFrame, model_path: str, n: int = BEST) -> DataFrame:
+    """The n best segmentations as in encode_documents, each decoded again, with checksums in place of ids and texts.
+
+    Returns doc_id, rank, score, pieces, ids_crc32 and text_crc32, the checksum
+    of the text that comes back. Ids and texts never leave the tasks.
+    """
+    common.python_tasks(docs.sparkSession)
+    with open(model_path, "rb") as f:
+        model = docs.sparkSession.sparkContext.broadcast(f.read())
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lattice, data = _lattice(model.value), _model_bytes(model.value)
+        for batch in batches:
+            rows = []
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                for rank, (score, ids) in enumerate(lattice.encode(text or "", n), 1):
+                    rows.append((doc_id, rank, score, len(ids) // 4, crc32(ids), crc32(joined(ids, data).encode())))
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in DIGESTS.split(", ")])
+
+    return docs.select("doc_id", "text").mapInPandas(digest, DIGESTS)
+
+
 def best_segmentations(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """The 3 best segmentations of all documents, with the length and checksum of their ids.
+    """The 3 best segmentations of all documents, checked by decoding them.
 
-    Each is decoded again; text_crc32 is the checksum of the text that comes back.
     `model_path` defaults to piece_bpe_32k.model in the folder that the
     environment variable TOKENIZER_DIR names.
     """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return decode_documents(encode_documents(common.documents(spark, data_dir), path), path).select(
-        "doc_id", "rank", "score", (F.octet_length("ids") / 4).cast("long").alias("pieces"), F.crc32("ids").alias("ids_crc32"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
+    return digest_segmentations(common.documents(spark, data_dir), path)
