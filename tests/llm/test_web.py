@@ -70,6 +70,31 @@ x <b>
         assert visible_text(f"<div {attributes}>no</div>yes") == "yes"
 
 
+def test_what_browsers_hide_and_show():
+    for html, text in {
+            "<div style='visibility:hidden'>no<p style='visibility:visible'>yes</p>no</div>": "yes",
+            "<div hidden style='display:block'>yes</div>": "yes", "<dialog>no</dialog>a<dialog open>b</dialog>": "ab",
+            "<details>no<summary>sum</summary>no<p>no</p></details><details open><summary>s</summary>all</details>": "sum\ns\nall",
+            "<ruby>漢<rp>(</rp><rt>kan</rt><rp>)</rp></ruby>": "漢kan", "a<video>no</video><audio>no</audio><canvas>no</canvas>b": "ab"}.items():
+        assert visible_text(html) == text, html
+
+
+def test_spanning_cells_keep_columns_in_place():
+    assert visible_text("""<table><tr><th rowspan=2>Year<th colspan="2">Units<th>Note<tr><td>in<td>out<td>x
+      <tr><td>2024<td>10<td>7<td>y</table>""") == "\n".join([
+        "Year  Units       Note", "      in     out  x", "2024  10     7    y"])
+
+
+def test_tables_never_take_much_more_room_than_their_texts():
+    # Made-up pages: layout tables, nested ones, and spans that leave wide empty columns.
+    long_cell = "<tr><td>menu<td>" + "<p>word</p>" * 3000 + "<td>" + "x" * 2000
+    sparse = "".join(f"<tr><td colspan={i}>a<td>b" for i in range(1, 900))
+    for html in ("<table>" + long_cell + "<tr><td>a<td>b<td>c" * 1500 + "</table>", "<table>" + sparse + "</table>",
+                 "<table><tr><td>" * 40 + long_cell + "</table>" * 40, "<table>" + "<tr><td colspan=1000 rowspan=9>" * 3000 + "x</table>",
+                 "<table><tr><td>" + "y" * 5000 + "<td>b" + "<tr><td>a<td>b" * 4000 + "</table>"):
+        assert len(visible_text(html)) < 3 * len(html)
+
+
 def test_odd_pages(spark):
     assert [visible_text(h) for h in (None, "", "plain", "<p", "</p></td></table>", "<td>x<li>y")] == ["", "", "plain", "<p", "", "x\ny"]
     for deep in ("<div>" * 50_000 + "x", '<p "' * 20_000, "<table><tr><td>" * 300 + "x", "<b>" * 50_000 + "x"):

@@ -3,7 +3,9 @@
 A page is read into open elements, with the end tags that HTML lets authors
 leave out. Hidden elements give nothing; blocks start on lines of their own,
 paragraphs are set apart by an empty line, list items keep their marks and
-depth, and the cells of a table are aligned in columns. What stands in a table
+depth, and the cells of a table are aligned in columns, unless that would take
+much more room than the texts. Rows with longer contents, as in tables that
+only lay out a page, show their cells one after another. What stands in a table
 but in none of its cells is shown ahead of the table.
 """
 
@@ -12,6 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -21,11 +24,12 @@ from tidelog.sources.tables import load
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S)
 _BLANKS = re.compile(r"[ \t\r\n\f]+")
-_MAY_HIDE = re.compile("hidden|style", re.I)
+_MATTERS = re.compile("hidden|style|open|span", re.I)
+_SPAN = re.compile(r"\d{1,5}")
 _ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
 _DECLARATION = re.compile(r"(?:^|;)\s*([\w-]+)\s*:\s*([\w-]+)")
 
-NEVER_SHOWN = frozenset("head script style template noscript title iframe object datalist".split())
+NEVER_SHOWN = frozenset("head script style template noscript title iframe object datalist rp video audio canvas".split())
 NEVER_SHOWN_IN_SVG = frozenset("desc metadata defs symbol".split())
 RAW = frozenset("script style textarea title iframe".split())  # no tags inside
 NO_CONTENT = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -45,15 +49,23 @@ TABLE_PARTS = frozenset("thead tbody tfoot tr td th caption colgroup".split())
 _ENDS_PARAGRAPH = ({"p"}, {"td", "th", "li", "table", "button"})
 
 
-def hides(attributes: str) -> bool:
-    """Whether a start tag's attributes hide its element: by `hidden`, or by a style."""
-    if not _MAY_HIDE.search(attributes):
-        return False
-    found = {}
-    for name, value in _ATTRIBUTE.findall(attributes):
-        found.setdefault(name.lower(), value)  # of equal names the first counts
-    style = dict(_DECLARATION.findall(unescape(found.get("style", "").strip("\"'")).lower()))
-    return "hidden" in found or style.get("display") == "none" or style.get("visibility") == "hidden"
+def attributes_of(start_tag: str) -> dict[str, str]:
+    """Names, in lower case, and values of a start tag; of equal names the first counts."""
+    found: dict[str, str] = {}
+    for name, value in _ATTRIBUTE.findall(start_tag):
+        found.setdefault(name.lower(), unescape(value.strip("\"'")))
+    return found
+
+
+def hiding(tag: str, attributes: dict[str, str]) -> tuple[bool, bool | None]:
+    """Whether an element is left out with all it holds, and whether its own text is visible (None: as around it).
+
+    A style that shows an element outdoes the attribute `hidden` and a closed dialog.
+    """
+    style = dict(_DECLARATION.findall(attributes.get("style", "").lower()))
+    display, visibility = style.get("display"), style.get("visibility")
+    gone = display == "none" or display is None and ("hidden" in attributes or tag == "dialog" and "open" not in attributes)
+    return gone, {"visible": True, "hidden": False, "collapse": False}.get(visibility)
 
 
 class Flow:
@@ -84,27 +96,72 @@ class Flow:
         self.mark, self.gap = "", False
 
 
-def aligned(rows: list[list[list[str]]]) -> list[str]:
-    """Lines of a table whose cells (lists of lines) are padded to the width of their column."""
-    widths = [0] * max(map(len, rows), default=0)
-    for row in rows:
-        for i, cell in enumerate(row):
-            widths[i] = max([widths[i], *map(len, cell)])
-    return ["  ".join((cell[n] if n < len(cell) else "").ljust(w) for cell, w in zip(row, widths)).rstrip()
-            for row in rows for n in range(max([1, *map(len, row)]))]
+class Cell(NamedTuple):
+    lines: list[str]
+    columns: int
+    rows: int
+
+
+def in_columns(rows: list[list[Cell]]) -> list[list[tuple[int, list[str]]]]:
+    """The column in which each cell begins, counting only columns in which some cell does."""
+    placed, reaching = [], []  # reaching down: first column, column after the last, row after the last
+    for n, row in enumerate(rows):
+        reaching, at = [r for r in reaching if r[2] > n], 0
+        placed.append([])
+        for cell in row:
+            while taken := [r[1] for r in reaching if r[0] <= at < r[1]]:
+                at = max(taken)
+            placed[-1].append((at, cell.lines))
+            if cell.rows > 1:
+                reaching.append((at, at + cell.columns, n + cell.rows))
+            at += cell.columns
+    order = {c: i for i, c in enumerate(sorted({c for row in placed for c, _ in row}))}
+    return [[(order[c], lines) for c, lines in row] for row in placed]
+
+
+def table_lines(rows: list[list[Cell]]) -> list[str]:
+    """Lines of a table. Cells of one line are padded to the width of their column if that keeps the table small."""
+    placed = [[c for c in row] for row in in_columns(rows) if any(lines for _, lines in row)]
+    plain = [row for row in placed if all(len(lines) < 2 for _, lines in row)]
+    widths: dict[int, int] = {}
+    for column, lines in (c for row in plain for c in row):
+        widths[column] = max(widths.get(column, 0), *map(len, lines), 0)
+    texts, cells = sum(len(x) for row in plain for _, lines in row for x in lines), sum(map(len, plain))
+    align = len(plain) * (sum(widths.values()) + 2 * len(widths)) <= 3 * texts + 12 * cells + 200
+    found = []
+    for row in placed:
+        if any(len(lines) > 1 for _, lines in row):
+            found += [line for _, lines in row for line in lines]
+        elif align:
+            own = {column: "".join(lines) for column, lines in row}
+            found.append("  ".join(own.get(c, "").ljust(widths.get(c, 0)) for c in range(max(own) + 1)).rstrip())
+        else:
+            found.append("  ".join("".join(lines) for _, lines in row if lines))
+    return found
+
+
+class Element(NamedTuple):
+    tag: str
+    hidden: bool  # with all it holds
+    visible: bool  # its own text, and that of elements that don't say otherwise
+    closed: bool = False  # details of which only the summary shows
+    span: tuple[int, int] = (1, 1)
 
 
 class Page:
     """Open elements of a page, and the text of those that are done."""
 
     def __init__(self) -> None:
-        self.open: list[tuple[str, bool]] = []  # tag, hidden
+        self.open: list[Element] = []
         self.opened: Counter[str] = Counter()  # how many of each tag are open
         self.flows, self.tables, self.lists = [Flow()], [], []
         self.hidden, self.preformatted = 0, 0
 
     def text(self, raw: str) -> None:
-        if self.hidden or not raw or self.tables and self.open[-1][0] in AROUND_CELLS and not raw.strip(" \t\r\n\f"):
+        around = self.open[-1] if self.open else None
+        if self.hidden or not raw or around and (not around.visible or around.closed):
+            return
+        if self.tables and around.tag in AROUND_CELLS and not raw.strip(" \t\r\n\f"):
             return
         text = unescape(raw)
         if not self.preformatted:
@@ -128,8 +185,12 @@ class Page:
             if not self.hidden and tag in ("br", "hr"):
                 flow.end_line(tag == "hr")
             return
-        hidden = tag in NEVER_SHOWN or tag in NEVER_SHOWN_IN_SVG and self.opened["svg"] > 0 or hides(attributes)
-        self.open.append((tag, hidden))
+        around, found = self.open[-1] if self.open else Element("", False, True), attributes_of(attributes) if _MATTERS.search(attributes) else {}
+        gone, visible = hiding(tag, found)
+        hidden = gone or tag in NEVER_SHOWN or tag in NEVER_SHOWN_IN_SVG and self.opened["svg"] > 0 or around.closed and tag != "summary"
+        span = tuple(max(1, min(most, int(m[0]))) if (m := _SPAN.match(found.get(name, ""))) else 1
+                     for name, most in (("colspan", 1000), ("rowspan", 65534)))
+        self.open.append(Element(tag, hidden, around.visible if visible is None else visible, tag == "details" and "open" not in found, span))
         self.opened[tag] += 1
         self.hidden += hidden
         if self.hidden:
@@ -166,7 +227,7 @@ class Page:
                 return
 
     def end_innermost(self) -> None:
-        tag, hidden = self.open.pop()
+        tag, hidden, _, _, span = self.open.pop()
         self.opened[tag] -= 1
         shown, self.hidden = not self.hidden, self.hidden - hidden
         if not shown:
@@ -185,10 +246,10 @@ class Page:
             if tag == "caption":
                 self.tables[-1][1].extend(cell.lines)
             else:
-                rows[-1].append(cell.lines) if rows else rows.append([cell.lines])
+                rows[-1].append(Cell(cell.lines, *span)) if rows else rows.append([Cell(cell.lines, *span)])
         elif tag == "table":
             rows, caption = self.tables.pop()
-            for lines in (caption, aligned([r for r in rows if any(r)])):
+            for lines in (caption, table_lines(rows)):
                 self.flows[-1].put(lines) if lines else None
                 self.flows[-1].gap = True
 
