@@ -301,12 +301,20 @@ def header_key_usage(records: DataFrame) -> DataFrame:
 
 def redelivery_report(records: DataFrame) -> DataFrame:
     """Values delivered as two or more records of a topic: copies, first and
-    last (partition, offset), and the number of partitions involved."""
-    pos = F.struct("partition", "offset")
-    agg = records.where(F.col("value").isNotNull()).groupBy("topic", "value").agg(
+    last (partition, offset), and the number of partitions involved.
+
+    Values are compared by digest; each that repeats is fetched once, from
+    its first record. `records` may be a raw archive with exact copies.
+    """
+    pos, digest = F.struct("partition", "offset"), F.unhex(F.sha2("value", 256))
+    places = records.where(F.col("value").isNotNull()).select("topic", *PARTITION_KEY[1:], "offset", digest.alias("digest")).distinct()
+    agg = places.groupBy("topic", "digest").agg(
         F.count(F.lit(1)).alias("copies"), F.min(pos).alias("first"), F.max(pos).alias("last"),
-        F.countDistinct("partition").alias("partitions"))
-    return agg.where(F.col("copies") >= 2).select(
+        F.size(F.collect_set("partition")).alias("partitions")).where(F.col("copies") >= 2)
+    values = records.select("topic", F.col("partition").alias("_p"), F.col("offset").alias("_o"), "value")
+    found = agg.join(values, (values["topic"] == agg["topic"]) & (F.col("_p") == F.col("first.partition")) & (F.col("_o") == F.col("first.offset"))) \
+        .drop(values["topic"]).dropDuplicates(["topic", "digest"])
+    return found.select(
         "topic", "value", "copies", F.col("first.partition").alias("first_partition"),
         F.col("first.offset").alias("first_offset"), F.col("last.partition").alias("last_partition"),
         F.col("last.offset").alias("last_offset"), F.col("partitions").cast("long"))
@@ -328,8 +336,15 @@ def utc_day(col: str = "timestamp") -> Column:
 def merge_compacted(table: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert a batch of records into a compacted table: per (topic,
     partition, key) the highest offset wins (a batch record never replaces a
-    higher one) and a winning null value deletes the key. Idempotent."""
+    higher one). Deletes stay in the table as records without a value, so an
+    older batch that is merged later can't bring a key back; `current_state`
+    leaves them out. Idempotent."""
     both = table.select(*ENVELOPE_COLUMNS).unionByName(batch.select(*ENVELOPE_COLUMNS))
     latest = (both.where(F.col("key").isNotNull()).groupBy("topic", "partition", "key")
               .agg(F.max_by(F.struct(*ENVELOPE_COLUMNS), F.col("offset")).alias("r")))
-    return latest.select("r.*").where(F.col("value").isNotNull())
+    return latest.select("r.*")
+
+
+def current_state(table: DataFrame) -> DataFrame:
+    """A compacted table without its deleted keys."""
+    return table.where(F.col("value").isNotNull())

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from .joins import broadcast_if_small
 from .log_ops import _ts, first_offset_at, topic_partitions
-from .running import OFFSET_BUCKET, offset_bucket
+from .running import offset_bucket, running
 
 POSITION_KEY = ["group_id", "topic", "partition"]
 
@@ -68,31 +68,18 @@ def resume_from_positions(records: DataFrame, commits: DataFrame) -> DataFrame:
         .select(*POSITION_KEY, "offset")
 
 
-def _unread_stats(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """Per position row (group_id, topic, partition, next_offset): count and
-    oldest timestamp of records at or after the position (all when unset).
+def _of_unread(records: DataFrame, positions: DataFrame, value: Column, how: str, out: str) -> DataFrame:
+    """Add to each position (group_id, topic, partition, next_offset) the `how` of `value` over the records it has not read.
 
-    Records are summarised per offset range once; only the records of the
-    single range a position falls in are joined to it, so the work does not
-    multiply with the number of groups.
+    Positions are laid between the records, and one running value from the
+    end of each partition answers them all, so no group is joined with records.
     """
-    b = offset_bucket()
-    buckets = records.groupBy("topic", "partition", b.alias("bucket")).agg(
-        F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("t_min"))
-    pos = positions.withColumn("pbucket", F.floor(F.col("next_offset") / F.lit(OFFSET_BUCKET)).cast("long"))
-    # Whole ranges after the position's range (or all ranges when unset).
-    later = pos.join(buckets, ["topic", "partition"]).where(
-        F.col("next_offset").isNull() | (F.col("bucket") > F.col("pbucket"))) \
-        .groupBy(*POSITION_KEY).agg(F.sum("n").alias("n_later"), F.min("t_min").alias("t_later"))
-    # Records inside the position's own range.
-    inside = records.select("topic", "partition", "offset", "timestamp", b.alias("pbucket")) \
-        .join(broadcast_if_small(pos.where(F.col("next_offset").isNotNull())), ["topic", "partition", "pbucket"]) \
-        .where(F.col("offset") >= F.col("next_offset")) \
-        .groupBy(*POSITION_KEY).agg(F.count(F.lit(1)).alias("n_in"), F.min("timestamp").alias("t_in"))
-    return positions.join(later, POSITION_KEY, "left").join(inside, POSITION_KEY, "left").select(
-        *positions.columns,
-        (F.coalesce("n_later", F.lit(0)) + F.coalesce("n_in", F.lit(0))).cast("long").alias("unread"),
-        F.least("t_later", "t_in").alias("oldest_unread"))
+    asks = positions.select("topic", "partition", F.coalesce("next_offset", F.lit(-1)).alias("at"), F.lit(0).alias("is_record"),
+                            F.struct("group_id", "next_offset").alias("ask"))
+    line = records.select("topic", "partition", F.col("offset").alias("at"), F.lit(1).alias("is_record"), "timestamp") \
+        .unionByName(asks, allowMissingColumns=True)
+    found = running(line, ["topic", "partition"], offset_bucket("at"), ["at", "is_record"], value, how, out, descending=True)
+    return found.where("is_record = 0").select("ask.group_id", "topic", "partition", "ask.next_offset", out)
 
 
 def group_partitions(commits: DataFrame, configs: DataFrame) -> DataFrame:
@@ -108,9 +95,9 @@ def consumer_lag(records: DataFrame, commits: DataFrame, configs: DataFrame) ->
     pos = current_positions(commits).select(*POSITION_KEY, "next_offset")
     base = group_partitions(commits, configs).join(pos, POSITION_KEY, "left")
     ends = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    stats = _unread_stats(records, base)
+    stats = _of_unread(records, base, F.col("is_record").cast("long"), "sum", "lag")
     return stats.join(ends, ["topic", "partition"], "left").select(
-        *POSITION_KEY, "next_offset", "end_offset", F.col("unread").alias("lag"))
+        *POSITION_KEY, "next_offset", "end_offset", "lag")
 
 
 def consumer_time_lag(records: DataFrame, commits: DataFrame, as_of) -> DataFrame:
@@ -119,7 +106,7 @@ def consumer_time_lag(records: DataFrame, commits: DataFrame, as_of) -> DataFram
     pos = current_positions(commits).select(*POSITION_KEY, "next_offset")
     existing = records.select("topic", "partition").distinct()
     pos = pos.join(existing, ["topic", "partition"], "left_semi")
-    stats = _unread_stats(records, pos)
+    stats = _of_unread(records, pos, F.col("timestamp"), "min", "oldest_unread")
     age_us = F.unix_micros(_ts(as_of)) - F.unix_micros("oldest_unread")
     return stats.select(*POSITION_KEY, "oldest_unread",
                         F.floor(age_us / F.lit(1_000_000)).cast("long").alias("lag_seconds"))

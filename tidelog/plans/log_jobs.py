@@ -137,7 +137,7 @@ def header_key_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivery_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_ops.redelivery_report(_orders(spark, data_dir))
+    return log_ops.redelivery_report(_raw(spark, data_dir, "order_log"))
 
 
 def topic_throughput_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +215,7 @@ def compacted_table_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     older = split.where(F.col("offset") < F.col("_median")).drop("_median")
     batch = split.where(F.col("offset") >= F.col("_median")).drop("_median")
     table = SnapshotTable(spark, new_work_dir(spark, "compacted-table"))
-    table.replace(log_ops.compact_latest(older))
+    table.replace(log_ops.merge_compacted(older.limit(0), older))
     for _ in range(2):
         table.replace(log_ops.merge_compacted(table.read(), batch))
-    return table.read().select(*ENVELOPE_COLUMNS)
+    return log_ops.current_state(table.read()).select(*ENVELOPE_COLUMNS)

@@ -34,14 +34,18 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """(Re)write one micro-batch's folder; replays overwrite the same rows.
-    Empty batches write nothing, so every batch folder has the same layout."""
-    if df.isEmpty():
-        return
-    target = f"{path.rstrip('/')}/{BATCH_COL}={batch_id}"
-    w = df.write.mode("overwrite")
+
+    With `partition_by`, the folders below it are named by these columns,
+    which also stay in the files: a name like "0042" read from a folder would
+    become a number.
+    """
+    w = df
+    for c in partition_by or []:
+        w = w.withColumn(f"by_{c}", F.col(c))
+    w = w.write.mode("overwrite")
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(target)
+        w = w.partitionBy(*[f"by_{c}" for c in partition_by])
+    w.parquet(f"{path.rstrip('/')}/{BATCH_COL}={batch_id}")
 
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
