@@ -27,7 +27,7 @@ END_OF_DOCUMENT = 1
 # that is not full, so a group should fill many hundred sequences.
 PIECES_PER_GROUP = 8192
 # Words whose ids a Python worker remembers; beyond that it starts anew.
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 400_000
 _BLOCK_CHARS = 1 << 20
 _MARKS = tuple(".,;:!?")
 
