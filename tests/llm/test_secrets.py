@@ -1,6 +1,7 @@
 """All credentials here are made up for the tests."""
 
 import hashlib
+from math import log10
 
 from tests.llm.made_up import documents
 from tidelog.llm.secrets import find_spans, guess_cost, mask_secrets, masked, scan
@@ -59,3 +60,11 @@ def test_masking_leaves_the_rest(spark):
     assert mask_secrets(docs).columns == docs.columns
     assert [out[i]["text"] for i in (0, 1, 2)] == TEXTS[:3] and out[7]["text"] == "pwd: [secret]."
     assert out[7]["n_chars"] == len("pwd: [secret].") and out[2]["n_chars"] == len(TEXTS[2])
+
+
+def test_repeats_of_long_units_are_cheap():
+    # Made-up values: a unit costs what it costs once, plus a little for its length and count.
+    for unit in ("abxqz", "k7Qp!vw", "0x9fQ2mLw8Zr"):
+        once = sum(log10(10 if c.isdigit() else 26 if c.isalpha() else 33) for c in unit)
+        assert guess_cost(unit * 3, []) < once + 2 and guess_cost(unit * 40, []) < once + 3
+    assert guess_cost("k7Qp!vwz8#Lm2", []) > 12

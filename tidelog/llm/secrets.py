@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from math import log10
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -49,7 +50,7 @@ _KEY_AT = {key: (x + shift, y) for y, (row, shift) in enumerate(zip(KEY_ROWS, (-
 _DATE = re.compile(r"(?:19|20)\d\d(?:([-/._]?)(?:0?[1-9]|1[0-2])\1(?:3[01]|[12]\d|0?[1-9]))?"
                    r"|(?:3[01]|[12]\d|0?[1-9])([-/._]?)(?:1[0-2]|0?[1-9])\2(?:(?:19|20)\d\d|\d\d)")
 _SWITCH = log10(5)  # which of the five kinds of span comes next
-_LONGEST_UNIT = 4  # characters that a repeat repeats
+_LONGEST_UNIT = 32  # characters that a repeat repeats
 
 
 def _character_cost(c: str) -> float:
@@ -97,6 +98,16 @@ class _Running:
         return least
 
 
+def _repeated_units(value: str) -> list[int]:
+    """Lengths of the units that stand twice in a row somewhere in the value."""
+    codes, found = np.frombuffer(value.encode("utf-32-le", "surrogatepass"), dtype="<u4"), []
+    for unit in range(1, min(_LONGEST_UNIT, len(value) // 2) + 1):
+        breaks = np.flatnonzero(codes[unit:] != codes[:-unit])
+        if np.diff(breaks, prepend=-1, append=len(value) - unit).max() > unit:
+            found.append(unit)
+    return found
+
+
 def _repeats(value: str, best: list[float], unit: int) -> Iterator[float]:
     """For each end from 1, the cost of the text up to there if a repeat of `unit` characters ends it."""
     least, same, running = max(2 * unit, 3), 0, [_Running() for _ in range(unit)]
@@ -141,7 +152,7 @@ def guess_cost(value: str, words: list[str] = COMMON_WORDS) -> float:
     spans = _patterns(value, ranks, max(map(len, words), default=0))
     best = [0.0] + [float("inf")] * len(value)  # cost of the first i characters
     forced = float("inf")  # the same, inside a brute-forced span
-    running = zip(_walks(value, best), *(_repeats(value, best, unit) for unit in range(1, _LONGEST_UNIT + 1)))
+    running = zip(_walks(value, best), *(_repeats(value, best, unit) for unit in _repeated_units(value)))
     for i, c in enumerate(value):
         forced = min(forced, best[i] + _SWITCH) + _character_cost(c)
         for end, cost in spans[i]:
