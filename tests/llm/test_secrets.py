@@ -4,7 +4,7 @@ import hashlib
 from math import log10
 
 from tests.llm.made_up import documents
-from tidelog.llm.secrets import find_spans, guess_cost, mask_secrets, masked, scan
+from tidelog.llm.secrets import COMMON_WORDS, find_spans, guess_cost, mask_secrets, masked, scan, word_ranks
 
 KEY = "AKIA" + "Q7" * 8
 TEXTS = [None, "", "no secrets here", f'token = "{"0a1b2c3d" * 5}" and {KEY}', "secret: token: abcdefghij", "passſword=abcdefgh",
@@ -66,5 +66,34 @@ def test_repeats_of_long_units_are_cheap():
     # Made-up values: a unit costs what it costs once, plus a little for its length and count.
     for unit in ("abxqz", "k7Qp!vw", "0x9fQ2mLw8Zr"):
         once = sum(log10(10 if c.isdigit() else 26 if c.isalpha() else 33) for c in unit)
-        assert guess_cost(unit * 3, []) < once + 2 and guess_cost(unit * 40, []) < once + 3
-    assert guess_cost("k7Qp!vwz8#Lm2", []) > 12
+        assert guess_cost(unit * 3, {}) < once + 2 and guess_cost(unit * 40, {}) < once + 3
+    assert guess_cost("k7Qp!vwz8#Lm2", {}) > 12
+
+
+def test_words_of_the_documents_are_no_secrets(spark):
+    # A made-up leak that every text repeats: it must not become a common word.
+    texts = [f"wonderful straße необходимо required {'the ' * 3} secret: qzxvkwpj" for _ in range(12)] + [None, "", "seldom"]
+    docs = documents(spark, [*texts, "passphrase: wonderful", "pwd: необходимо", "pwd: gkzvwqxh"])
+    ranks = word_ranks(docs)
+    assert ranks["the"] == len(COMMON_WORDS) + 1 and {"straße", "wonderful", "required"} < set(ranks)
+    assert not {"qzxvkwpj", "seldom"} & set(ranks)
+    found = {r["doc_id"]: r["spans"] for r in scan(docs).collect()}
+    assert [found[i] for i in (12, 13, 15, 16, 17)] == ["", "", "", "", "guess:5:13"] and "guess" in found[0]
+    assert mask_secrets(docs).filter("doc_id in (15, 17)").orderBy("doc_id").collect()[0]["text"] == "passphrase: wonderful"
+    assert word_ranks(docs.limit(0)).keys() == set(COMMON_WORDS)
+
+
+def test_costs_equal_the_least_over_all_segmentations():
+    """Words and brute force only: every way to cut a value, priced one by one."""
+    ranks, plain = {"cat": 3, "cater": 40, "term": 7, "era": 900}, log10(26)
+
+    def cheapest(value):
+        best = log10(5) + plain * len(value) if value else 0.0
+        for end in range(1, len(value) + 1):
+            head = value[:end]
+            span = min(plain * end, log10(ranks[head] + 1) if head in ranks else 99)
+            best = min(best, log10(5) + span + cheapest(value[end:]))
+        return best
+
+    for value in ("caterm", "caterma", "xcatera", "catcaterm", "termera", "zkqcat", "eracatx", "mzkwq"):
+        assert abs(guess_cost(value, ranks) - cheapest(value)) < 1e-9

@@ -4,7 +4,7 @@ Three base patterns find assigned credentials, access keys and long hex runs.
 Beyond those, any value written after a credential word is priced: a dynamic
 program finds the cheapest way to guess it as a chain of common words, dates,
 repeats, keyboard walks and brute-forced characters. Values that stay costly
-are reported as well.
+are reported as well. Which words are common is counted over the documents.
 """
 
 from __future__ import annotations
@@ -28,8 +28,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 ASSIGNED_LENGTH = 8
 # Credential words of every sort, then a value: all up to the closing quote on the line, or visible characters.
-CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private|auth)[_-]?key)"""
-                     r"""["']?[\x20\t]*[:=][\x20\t]*(?:"([^"\r\n]+)"|'([^'\r\n]+)'|([^\s"'<>]+))""", re.IGNORECASE | re.ASCII)
+_CONTEXT = (r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private|auth)[_-]?key)"""
+            r"""["']?[\x20\t]*[:=][\x20\t]*(?:"([^"\r\n]+)"|'([^'\r\n]+)'|([^\s"'<>]+))""")
+CONTEXT = re.compile(_CONTEXT, re.IGNORECASE | re.ASCII)
 CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "credential", "key")
 # Values that take fewer guesses than ten to this power are no secrets.
 GUESSES_LOG10 = 9.0
@@ -43,6 +44,10 @@ phoenix matrix changeme default guest root user test demo example sample token k
 oracle mysql windows google apple samsung company office london paris berlin madrid january february march april june
 july august september october november december monday tuesday wednesday thursday friday saturday sunday correct horse
 battery staple""".split()
+PASSWORD_RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
+# Words of the documents' languages: how many, how often each must occur, and letters in one.
+DICTIONARY_WORDS, LEAST_USES = 50_000, 10
+SHORTEST_WORD, LONGEST_WORD = 3, 20
 LOOKALIKES = str.maketrans("0134578@$!", "oleastbasi")
 KEY_ROWS = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./")
 _KEY_AT = {key: (x + shift, y) for y, (row, shift) in enumerate(zip(KEY_ROWS, (-1, 0.5, 0.75, 1.25)))
@@ -57,12 +62,12 @@ def _character_cost(c: str) -> float:
     return log10(10 if c.isdigit() else 26 if c.isascii() and c.isalpha() else 33 if c.isascii() else 1000)
 
 
-def _patterns(value: str, ranks: dict[str, int], longest: int) -> list[list[tuple[int, float]]]:
+def _patterns(value: str, ranks: dict[str, int]) -> list[list[tuple[int, float]]]:
     """For each start, the ends and costs of words and dates."""
     n, low = len(value), value.lower()
     plain, spans = low.translate(LOOKALIKES), [[] for _ in value]
     for i in range(n):
-        for j in range(i + 3, min(n, i + longest) + 1):
+        for j in range(i + SHORTEST_WORD, min(n, i + LONGEST_WORD) + 1):
             rank = ranks.get(low[i:j]) or ranks.get(plain[i:j])
             if rank:
                 changed = (low[i:j] not in ranks) + (value[i:j] not in (low[i:j], low[i:j].capitalize()))
@@ -142,14 +147,14 @@ def _walks(value: str, best: list[float]) -> Iterator[float]:
         yield running.cheapest(end) + turns[end - 1] * log10(6)
 
 
-def guess_cost(value: str, words: list[str] = COMMON_WORDS) -> float:
+def guess_cost(value: str, ranks: dict[str, int] = PASSWORD_RANKS) -> float:
     """log10 of the guesses for the cheapest segmentation of `value`.
 
+    `ranks` gives the place of each common word, from 1 for the most frequent.
     Costs of neighbouring spans multiply. Time grows with the value's length,
     not its square: repeats and walks are carried along, and may end anywhere.
     """
-    ranks = {w: r for r, w in enumerate(words, 1)}
-    spans = _patterns(value, ranks, max(map(len, words), default=0))
+    spans = _patterns(value, ranks)
     best = [0.0] + [float("inf")] * len(value)  # cost of the first i characters
     forced = float("inf")  # the same, inside a brute-forced span
     running = zip(_walks(value, best), *(_repeats(value, best, unit) for unit in _repeated_units(value)))
@@ -161,14 +166,27 @@ def guess_cost(value: str, words: list[str] = COMMON_WORDS) -> float:
     return best[-1]
 
 
-def find_spans(text: str, guesses_log10: float = GUESSES_LOG10) -> list[tuple[str, int, int]]:
+def word_ranks(docs: DataFrame, words: int = DICTIONARY_WORDS, least: int = LEAST_USES) -> dict[str, int]:
+    """Ranks of common words: those of passwords first, then the most frequent of all documents.
+
+    Values written after credential words aren't counted, so a secret that many
+    documents repeat doesn't become a word. At most `words` words leave Spark.
+    """
+    prose = F.lower(F.regexp_replace("text", "(?i)" + _CONTEXT, " "))
+    counts = docs.select(F.explode(F.split(prose, r"[^\p{L}]+")).alias("word")) \
+        .filter(F.char_length("word").between(SHORTEST_WORD, LONGEST_WORD)).groupBy("word").count()
+    frequent = counts.filter(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(words).collect()
+    return {w: rank for rank, w in enumerate(dict.fromkeys([*COMMON_WORDS, *(r["word"] for r in frequent)]), 1)}
+
+
+def find_spans(text: str, ranks: dict[str, int] = PASSWORD_RANKS, guesses_log10: float = GUESSES_LOG10) -> list[tuple[str, int, int]]:
     """All (kind, start, end) of a text by start, then kind; ends are exclusive."""
     found, low = [], text.lower()
     if any(w in low for w in CONTEXT_WORDS):
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGNED_LENGTH]
         for m in CONTEXT.finditer(text):
             value = m[m.lastindex].rstrip(".,;:!?)]}|*#$&%") if m.lastindex == 3 else m[m.lastindex]
-            if guess_cost(value) >= guesses_log10:
+            if guess_cost(value, ranks) >= guesses_log10:
                 found.append(("guess", m.start(m.lastindex), m.start(m.lastindex) + len(value)))
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
@@ -188,10 +206,11 @@ def scan(docs: DataFrame) -> DataFrame:
     kind:start:end in code points, comma-joined. A null text counts as empty.
     """
     common.python_tasks(docs.sparkSession)
+    ranks = word_ranks(docs)
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [find_spans(t or "") for t in batch["text"]]
+            found = [find_spans(t or "", ranks) for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"]} | {
                 f"n_{k}": [sum(s[0] == k for s in x) for x in found] for k in KINDS} | {
                 "base_sha256": [hashlib.sha256(_listed([s for s in x if s[0] != "guess"]).encode()).hexdigest() for x in found],
@@ -201,10 +220,10 @@ def scan(docs: DataFrame) -> DataFrame:
         f"n_{k} long, " for k in KINDS) + "base_sha256 string, spans string")
 
 
-def masked(text: str, mask: str = "[secret]") -> str:
+def masked(text: str, ranks: dict[str, int] = PASSWORD_RANKS, mask: str = "[secret]") -> str:
     """The text with every secret replaced; of an assignment only the value goes."""
     out, at = [], 0
-    for kind, start, end in find_spans(text):
+    for kind, start, end in find_spans(text, ranks):
         start = ASSIGN.match(text, start).start(2) if kind == "assign" else start
         if end > at:
             out += [text[at:start], mask] if start >= at else []
@@ -218,10 +237,11 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     Texts without secrets, nulls included, and all other columns stay as they are.
     """
     common.python_tasks(docs.sparkSession)
+    ranks = word_ranks(docs)
 
     @F.pandas_udf("string")
     def mask(texts: pd.Series) -> pd.Series:
-        return texts.map(masked, na_action="ignore")
+        return texts.map(lambda text: masked(text, ranks), na_action="ignore")
 
     changed = docs.withColumn("_masked", mask("text"))
     same = F.col("text").eqNullSafe(F.col("_masked"))
