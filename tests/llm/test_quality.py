@@ -1,3 +1,5 @@
+import numpy as np
+
 from tests.llm.made_up import documents, words
 from tidelog.llm import quality
 from tidelog.llm.quality import accepted, encode_passages, held_out, train, with_scores
@@ -43,3 +45,16 @@ def test_training_sees_all_passages_of_its_documents(spark, monkeypatch):
     train(docs, labels, max_passages=100)
     assert seen[0] == sizes and max(sizes) > 20
     assert 50 < sum(seen[1]) <= 100 and set(seen[1]) < set(sizes)
+
+
+def test_words_made_of_other_letters_score_lower(spark):
+    """Gibberish that differs from prose only in its letters: each is replaced by the next one."""
+    common = "the house of a small river and its old bridge stand near where people walk to market in early morning light".split()
+    rng = np.random.default_rng(3)
+    prose = [" ".join(rng.choice(common, 60)).capitalize() + "." for _ in range(120)]
+    shifted = str.maketrans("abcdefghijklmnopqrstuvwxyzT", "bcdefghijklmnopqrstuvwxyzaU")
+    docs = documents(spark, [t if i % 2 == 0 else t.translate(shifted) for i, t in enumerate(prose)])
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(120)], "doc_id long, quality int")
+    scores = {r["doc_id"]: r["s"] for r in with_scores(docs, train(docs, labels), "s").filter(held_out()).collect()}
+    good, poor = ([s for i, s in scores.items() if i % 2 == odd] for odd in (0, 1))
+    assert min(good) > 0.7 and max(poor) < 0.3

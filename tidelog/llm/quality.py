@@ -1,7 +1,7 @@
 """A quality classifier that learns from document labels which passages matter.
 
-Every passage of a text is encoded by how its characters follow each other and
-how its words repeat. Gated attention weighs the passages of a document, and a
+Every passage of a text is encoded by its runs of three letters, by how kinds of
+characters follow each other and by how its words repeat. Gated attention weighs the passages of a document, and a
 logistic layer scores their weighted mean; both are learned together from
 labels of whole documents.
 """
@@ -35,7 +35,19 @@ _CLASS_OF = np.full(256, len(_CLASSES), dtype=np.int64)
 _CLASS_OF[128:] = len(_CLASSES) + 1
 for _n, _chars in enumerate(_CLASSES):
     _CLASS_OF[list(_chars.encode())] = _n
-FEATURES = N_CLASSES * N_CLASSES + 3
+# Runs of three lower-case letters, word ends included, share this many hashed features.
+LETTER_RUNS = 128
+_LETTER = np.zeros(256, dtype=np.uint32)
+_LETTER[128:] = np.arange(128, 256)
+for _c in range(ord("a"), ord("z") + 1):
+    _LETTER[[_c, _c - 32]] = _c
+FEATURES = N_CLASSES * N_CLASSES + LETTER_RUNS + 3
+
+
+def _shares(features: np.ndarray, passages: np.ndarray, count: int, size: int) -> np.ndarray:
+    """Square roots of how often each feature occurs in its passage, as a share."""
+    found = np.bincount(passages * size + features, minlength=count * size).reshape(count, size)
+    return np.sqrt(found / np.maximum(1, found.sum(axis=1, keepdims=True)))
 
 
 def encode_passages(text: str | None) -> np.ndarray:
@@ -44,12 +56,13 @@ def encode_passages(text: str | None) -> np.ndarray:
     parts = []
     for at in range(0, max(1, len(data)), _BLOCK):
         block = data[at:at + _BLOCK]
-        kinds = _CLASS_OF[np.frombuffer(block, dtype=np.uint8)]
-        count = max(1, -(-len(block) // PASSAGE_BYTES))
-        pairs = kinds[:-1] * N_CLASSES + kinds[1:] + np.arange(max(0, len(block) - 1)) // PASSAGE_BYTES * N_CLASSES ** 2
-        found = np.bincount(pairs, minlength=count * N_CLASSES ** 2).reshape(count, -1)
+        codes = np.frombuffer(block, dtype=np.uint8)
+        kinds, letters = _CLASS_OF[codes], _LETTER[codes]
+        count, passage = max(1, -(-len(block) // PASSAGE_BYTES)), np.arange(len(block)) // PASSAGE_BYTES
+        runs = (letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:]) * np.uint32(0x9E3779B1) >> np.uint32(25)
         rows = np.zeros((count, FEATURES), dtype=np.float32)
-        rows[:, :-3] = np.sqrt(found / np.maximum(1, found.sum(axis=1, keepdims=True)))
+        rows[:, :N_CLASSES ** 2] = _shares(kinds[:-1] * N_CLASSES + kinds[1:], passage[1:], count, N_CLASSES ** 2)
+        rows[:, N_CLASSES ** 2:-3] = _shares(runs, passage[2:], count, LETTER_RUNS)
         for i in range(count):
             words = block[i * PASSAGE_BYTES:(i + 1) * PASSAGE_BYTES].split()
             if words:
