@@ -46,3 +46,11 @@ def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (3, 2), (3, 2)]
     found = {tuple(r) for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {(i, 0) for i in range(41)} | {(i, 100) for i in range(100, 130)}
+
+
+def test_scripts_without_blanks_are_cut_into_characters():
+    for first in (0x4E00, 0x0E01):
+        text = "".join(chr(first + i * i % 40) + chr(first + i % 41) for i in range(300))
+        a, b = (set(near.shingles(t).tolist()) for t in (text, text[:299] + "x" + text[300:]))
+        assert 0.95 < len(a & b) / len(a | b) < 1
+    assert len(near.shingles("東京タワー 2020")) == 2 and len(near.shingles("tiếng việt có dấu cách")) == 1

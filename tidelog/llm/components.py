@@ -33,8 +33,14 @@ def _written(links: DataFrame) -> DataFrame:
 
 
 def _tied(seen: DataFrame, moved: DataFrame, with_self: bool = False) -> DataFrame:
-    """Tie each v of `moved` to the smallest node that its u sees, u included."""
-    least = seen.groupBy("u").agg(F.min("v").alias("least")).select("u", F.least("u", "least").alias("least"))
+    """Tie each v of `moved` to the smallest node that its u sees, u included.
+
+    The smallest nodes are written first. With its size known, the table is
+    broadcast while small; beyond that the join reads plain shuffles, of which
+    adaptive execution can split the one that holds a hub's many links.
+    """
+    least = common.materialise(seen.groupBy("u").agg(F.min("v").alias("least")).select(
+        "u", F.least("u", "least").alias("least")), "component-least")
     tied = moved.join(least, "u").select(F.col("v").alias("u"), F.col("least").alias("v"))
     if with_self:
         tied = tied.unionByName(least.withColumnRenamed("least", "v"))

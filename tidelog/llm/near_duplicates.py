@@ -14,6 +14,7 @@ table. What leaves a block is one link per entry and the number of its links.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,6 +36,10 @@ COMPARED_AT_ONCE = 32
 BLOCK = 512
 _TEXT_BLOCK = 1 << 20
 
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese put no blanks between words, so each character is one.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+                       "\U00020000-\U0003ffff]")
+_MAYBE_UNSPACED = re.compile(b"[\xe0\xe1\xe3-\xe9\xef\xf0]")  # first bytes of these characters in UTF-8
 _SEPARATORS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 _BASE = 0x9E3779B97F4A7C15
 _STEPS = BANDS * ROWS_PER_BAND
@@ -56,10 +61,15 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a text's runs of `words` words.
 
-    Words are lower-case runs of letters and digits. A text with fewer words
-    is one run; a text without words has none.
+    Words are lower-case runs of letters and digits, and single characters in
+    scripts without blanks. A text with fewer words is one run; a text without
+    words has none.
     """
-    parts = (text or "").lower().encode("utf-8", "replace").translate(_SEPARATORS).split()
+    low = (text or "").lower()
+    data = low.encode("utf-8", "replace")
+    if not low.isascii() and _MAYBE_UNSPACED.search(data):
+        data = _UNSPACED.sub(r" \g<0> ", low).encode("utf-8", "replace")
+    parts = data.translate(_SEPARATORS).split()
     if not parts:
         return np.empty(0, dtype=np.uint64)
     found, at, size = [], 0, 1 << 17  # words hashed together
