@@ -81,6 +81,7 @@ def test_words_of_the_documents_are_no_secrets(spark):
     assert [found[i] for i in (12, 13, 15, 16, 17)] == ["", "", "", "", "guess:5:13"] and "guess" in found[0]
     assert mask_secrets(docs).filter("doc_id in (15, 17)").orderBy("doc_id").collect()[0]["text"] == "passphrase: wonderful"
     assert word_ranks(docs.limit(0)).keys() == set(COMMON_WORDS)
+    assert set(word_ranks(docs, words=3)) - set(COMMON_WORDS) == {"the"}  # the next level holds more than two words
 
 
 def test_costs_equal_the_least_over_all_segmentations():

@@ -170,12 +170,21 @@ def word_ranks(docs: DataFrame, words: int = DICTIONARY_WORDS, least: int = LEAS
     """Ranks of common words: those of passwords first, then the most frequent of all documents.
 
     Values written after credential words aren't counted, so a secret that many
-    documents repeat doesn't become a word. At most `words` words leave Spark.
+    documents repeat doesn't become a word. Words are taken by whole levels of
+    frequency, as many levels as hold at most `words` words; no more leave Spark.
     """
     prose = F.lower(F.regexp_replace("text", "(?i)" + _CONTEXT, " "))
-    counts = docs.select(F.explode(F.split(prose, r"[^\p{L}]+")).alias("word")) \
-        .filter(F.char_length("word").between(SHORTEST_WORD, LONGEST_WORD)).groupBy("word").count()
-    frequent = counts.filter(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(words).collect()
+    counts = common.materialise(
+        docs.select(F.explode(F.split(prose, r"[^\p{L}]+")).alias("word"))
+        .filter(F.char_length("word").between(SHORTEST_WORD, LONGEST_WORD)).groupBy("word").agg(F.count("*").alias("uses"))
+        .filter(F.col("uses") >= least).withColumn("level", F.floor(F.log2("uses") * 16)), "word-counts")
+    taken, lowest = 0, None
+    for level, size in sorted(counts.groupBy("level").count().collect(), reverse=True):  # 1024 levels at most
+        taken += size
+        if taken > words:
+            break
+        lowest = level
+    frequent = [] if lowest is None else sorted(counts.filter(F.col("level") >= lowest).collect(), key=lambda r: (-r["uses"], r["word"]))
     return {w: rank for rank, w in enumerate(dict.fromkeys([*COMMON_WORDS, *(r["word"] for r in frequent)]), 1)}
 
 
