@@ -13,6 +13,7 @@ the RocksDB state store and in the checkpoint, so restarts keep it.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -37,15 +38,29 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
 
     With `partition_by`, the folders below it are named by these columns,
     which also stay in the files: a name like "0042" read from a folder would
-    become a number.
+    become a number. The rows of a folder are brought together first, as
+    otherwise every task writes a small file into every folder.
     """
-    w = df
-    for c in partition_by or []:
-        w = w.withColumn(f"by_{c}", F.col(c))
-    w = w.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*[f"by_{c}" for c in partition_by])
-    w.parquet(f"{path.rstrip('/')}/{BATCH_COL}={batch_id}")
+    target = f"{path.rstrip('/')}/{BATCH_COL}={batch_id}"
+    if not partition_by:
+        df.write.mode("overwrite").parquet(target)
+        return
+    folders = [f"by_{c}" for c in partition_by]
+    with _adaptive(df.sparkSession):
+        df.withColumns({f: F.col(c) for f, c in zip(folders, partition_by)}).hint("rebalance", *folders) \
+            .write.mode("overwrite").partitionBy(*folders).parquet(target)
+
+
+@contextmanager
+def _adaptive(spark: SparkSession):
+    """Let Spark size the tasks of a micro-batch's own writes by their data, so
+    that a large folder is split; streams have this switched off for their state."""
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
 
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
