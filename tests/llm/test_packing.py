@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 
 from tests.llm.made_up import documents, words
+from tidelog.llm import packing
 from tidelog.llm.packing import WordEncoder, best_fit, pack, pack_documents, token_pieces
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -35,6 +36,23 @@ def test_words_are_encoded_as_the_whole_text_is(text, name):
     check(text, name)
 
 
+def test_a_word_is_looked_up_once_for_many_texts(monkeypatch):
+    looked_up = []
+    look_up = WordEncoder._look_up
+    monkeypatch.setattr(WordEncoder, "_look_up", lambda self, words: looked_up.append(words) or look_up(self, words))
+    ids = list(encoder("word_bpe_49k.json").encode_all(["one two", "", "two one***", "one\ntwo two"]))
+    assert [sorted(words) for words in looked_up] == [["", "one", "one***", "two"]]
+    assert ids == [encoder("word_bpe_49k.json").encode(t) for t in ["one two", "", "two one***", "one two two"]]
+
+
+def test_texts_of_any_length_stay_apart(monkeypatch):
+    texts = [t or "" for t in TEXTS]
+    want = [encoder("word_bpe_49k.json").encode(t) for t in texts]
+    monkeypatch.setattr(packing, "_TOGETHER_CHARS", 50)
+    monkeypatch.setattr(packing, "_BLOCK_CHARS", 20)
+    assert list(encoder("word_bpe_49k.json").encode_all(texts)) == want
+
+
 LETTERS = st.text(st.characters(categories=["L"]), min_size=1, max_size=6)
 WORDS = st.one_of(LETTERS, st.text(max_size=6), st.sampled_from(["don't", "Σ", "İ", "\u0301", "ß"]))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -17,6 +18,8 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidelog.llm import common
@@ -29,7 +32,9 @@ PIECES_PER_GROUP = 8192
 # Words whose ids a Python worker remembers; beyond that it starts anew.
 REMEMBERED_WORDS = 400_000
 _BLOCK_CHARS = 1 << 20
-_MARKS = tuple(".,;:!?")
+# Characters of texts whose words are looked up together.
+_TOGETHER_CHARS = 1 << 23
+_MARKS = string.punctuation
 
 # How a tokenizer normalises and splits texts whose words can be encoded one by one.
 WORD_RULES = [
@@ -50,9 +55,9 @@ class WordEncoder:
 
     A tokenizer with WORD_RULES never joins characters across a space or a
     newline, nor letters with other characters, and it ignores case. So each
-    run between spaces is looked up, and only runs of letters that are new in
-    any case and before any mark have to be encoded. Other tokenizers get each
-    text whole.
+    different run between spaces is looked up once for many texts, and only
+    runs of letters that are new in any case and before any marks have to be
+    encoded. Other tokenizers get each text whole.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -65,21 +70,47 @@ class WordEncoder:
         self.parts: dict[str, bytes] = {"": b""}  # lower-case letters, marks, and all other runs
 
     def encode(self, text: str) -> bytes:
-        if not self.by_word:
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        return b"".join(self._block(b) for b in _blocks(text))
+        return next(self.encode_all([text]))
 
-    def _block(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
+    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text in turn."""
+        if not self.by_word:
+            for text in texts:
+                yield array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            return
+        together, chars = [], 0
+        for text in texts:
+            if together and chars + len(text) > _TOGETHER_CHARS:
+                yield from self._by_word(together)
+                together, chars = [], 0
+            if len(text) > _TOGETHER_CHARS:
+                yield b"".join(ids for block in _blocks(text) for ids in self._by_word([block]))
+            else:
+                together.append(text)
+                chars += len(text)
+        yield from self._by_word(together)
+
+    def _by_word(self, texts: list[str]) -> Iterator[bytes]:
+        runs = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
+        coded = runs.values.dictionary_encode()
+        ids = pa.array(self._look_up(coded.dictionary.to_pylist()), pa.large_binary()).take(coded.indices)
+        _, ends, data = ids.buffers()
+        # Arrow lays the ids of all runs end to end, so those of a text are one slice.
+        at = np.frombuffer(ends, dtype=np.int64)[runs.offsets.to_numpy()].tolist() if texts else [0]
+        data = memoryview(data or b"")
+        for start, end in zip(at, at[1:]):
+            yield bytes(data[start:end])
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
         found = [self.known.get(w) for w in words]
-        if None in found:
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known = {"": b""}
-            new = {w: _parts(w) for w in words if w not in self.known}
-            self._learn({p for parts in new.values() for p in parts})
-            self.known |= {w: self.parts[a] + self.parts[b] for w, (a, b) in new.items()}
-            found = [self.known[w] for w in words]
-        return b"".join(found)
+        new = [i for i, ids in enumerate(found) if ids is None]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {"": b""}
+        parts = [_parts(words[i]) for i in new]
+        self._learn({p for pair in parts for p in pair})
+        for i, (a, b) in zip(new, parts):
+            found[i] = self.known[words[i]] = self.parts[a] + self.parts[b]
+        return found
 
     def _learn(self, parts: set[str]) -> None:
         if len(self.parts) > REMEMBERED_WORDS:
@@ -107,15 +138,15 @@ _BYTE_LETTERS = _byte_letters()
 
 
 def _parts(word: str) -> tuple[str, str]:
-    """A word's lower-case letters and the mark after them; any other run as it is.
+    """A word's lower-case letters and the marks after them; any other run as it is.
 
     A word goes to the tokenizer whole if its lower case has more than letters
     (as that of a dotted capital I), or a capital sigma, which Python writes
     in two ways.
     """
-    letters, mark = (word[:-1], word[-1]) if word[-1:] in _MARKS else (word, "")
+    letters = word.rstrip(_MARKS)
     lower = letters.lower()
-    return (lower, mark) if letters.isalpha() and lower.isalpha() and "\u03a3" not in letters else (word, "")
+    return (lower, word[len(letters):]) if letters.isalpha() and lower.isalpha() and "\u03a3" not in letters else (word, "")
 
 
 def _blocks(text: str) -> Iterator[str]:
@@ -156,8 +187,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SE
         step = 4 * sequence_tokens
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = memoryview(encoder.encode(text or "") + end)
+            for doc_id, ids in zip(batch["doc_id"], encoder.encode_all([text or "" for text in batch["text"]])):
+                ids = memoryview(ids + end)
                 rows += [(doc_id, at // step, at // 4, len(ids[at:at + step]) // 4, zlib.crc32(ids[at:at + step]))
                          for at in range(0, len(ids), step)]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
