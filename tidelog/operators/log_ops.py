@@ -320,12 +320,13 @@ def redelivery_report(records: DataFrame) -> DataFrame:
         F.col("last.offset").alias("last_offset"), F.col("partitions").cast("long"))
 
 
-def topic_throughput_per_minute(records: DataFrame) -> DataFrame:
-    """Records and bytes per topic per UTC minute of record time."""
+def topic_throughput_per_minute(records: DataFrame, size: Column | None = None) -> DataFrame:
+    """Records and bytes per topic per UTC minute of record time. `size` is
+    the bytes of a record, if key and value are no longer at hand."""
     us = F.unix_micros("timestamp")
     minute = F.timestamp_micros(us - F.pmod(us, F.lit(60_000_000)))
     return records.groupBy("topic", minute.alias("minute")).agg(
-        F.count(F.lit(1)).alias("records"), F.sum(record_size()).cast("long").alias("bytes"))
+        F.count(F.lit(1)).alias("records"), F.sum(record_size() if size is None else size).cast("long").alias("bytes"))
 
 
 def utc_day(col: str = "timestamp") -> Column:

@@ -224,10 +224,12 @@ def throughput_stream(spark: SparkSession, source: str, checkpoint: str, out: st
                       max_files_per_trigger: int = 1, processing_time: str | None = None):
     """Records and bytes per topic per minute of record time. There is no
     watermark: a late record updates the minute it belongs to, however late
-    it arrives; each micro-batch writes the minutes it changed."""
+    it arrives; each micro-batch writes the minutes it changed. Copies are
+    dropped after a message is reduced to its size, so no message is shuffled."""
     apply_defaults(spark)
-    recs = unique_records(subscribe_archive_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
-    counts = log_ops.topic_throughput_per_minute(recs)
+    stream = subscribe_archive_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    recs = unique_records(stream.select(*RECORD_ID, "timestamp", log_ops.record_size().alias("size")))
+    counts = log_ops.topic_throughput_per_minute(recs, F.col("size"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
